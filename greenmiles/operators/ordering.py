@@ -104,6 +104,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row.
+
+    The one-row side is broadcast and matched on a constant key, so the plan
+    is a broadcast hash join, not a nested loop over row pairs.
+    """
+    key = "_one_row_key"
+    return (
+        df.withColumn(key, F.lit(0))
+        .join(F.broadcast(totals.withColumn(key, F.lit(0))), on=key, how="inner")
+        .drop(key)
+    )
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     sc = spark.sparkContext

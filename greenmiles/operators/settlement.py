@@ -164,6 +164,7 @@ class Settlement:
     requests: DataFrame
     cutoffs: DataFrame
     rounds: int
+    folded: DataFrame | None = None
 
 
 def _initial_cutoffs(rewards: DataFrame) -> DataFrame:
@@ -239,12 +240,21 @@ def settle(
     )
     openings = users.select("user_id", cents("balance").alias("opening"))
 
+    # Confirmed rows whose credits alone pass the ceiling: never stored, but
+    # replayed as probes so that their member's balance at that point is known.
+    too_big = cls.filter(
+        (F.col("late_reason") == F.lit("OVERFLOW")) & F.col("credits").isNotNull()
+    ).select("seq", "trip_id", "user_id", "confirmed", cents("credits").alias("amount"))
+
     # Members whose balance can never reach the ceiling, whatever is stored.
     reach = (
         cands.filter(F.col("confirmed")).groupBy("user_id").agg(F.sum("amount").alias("_all"))
         .join(openings, on="user_id", how="inner")
     )
-    at_risk = reach.filter(F.col("opening") + F.col("_all") > F.lit(S.MAX_BALANCE_CENTS)).select("user_id")
+    at_risk = (
+        reach.filter(F.col("opening") + F.col("_all") > F.lit(S.MAX_BALANCE_CENTS)).select("user_id")
+        .unionByName(too_big.select("user_id")).distinct()
+    )
 
     if with_requests:
         screened = materialize(screen_static(requests, users, rewards))
@@ -257,6 +267,10 @@ def settle(
         cutoffs = None
     fold_cands = cands.filter(F.col("confirmed")).join(fold_users, on="user_id", how="left_semi")
     fold_cands = materialize(fold_cands)
+    probes = too_big.join(openings, on="user_id", how="inner").select(
+        "user_id", "opening", F.lit(trip_phase).alias("phase"), "seq", F.lit(PROBE).alias("kind"),
+        "amount", F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code"),
+    )
 
     excluded = spark.createDataFrame([], "seq long")
     folded = None
@@ -277,7 +291,7 @@ def settle(
                 F.lit(-1).alias("static_code"),
             )
         )
-        events = trip_events
+        events = trip_events.unionByName(probes)
         if with_requests:
             req_events = (
                 screened.filter(F.col("known_user"))
@@ -297,6 +311,7 @@ def settle(
 
         new_excluded = materialize(
             folded.filter((F.col("kind") != REQUEST) & (F.col("code") == OVERFLOW)).select("seq")
+            .join(too_big.select("seq"), on="seq", how="left_anti")
         )
         changed = (
             new_excluded.join(excluded, on="seq", how="left_anti").count()
@@ -317,7 +332,7 @@ def settle(
 
     trips = _trip_verdicts(cls, cands, excluded)
     req_out = _request_outcomes(screened, folded, cutoffs) if with_requests else None
-    return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds)
+    return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds, folded=folded)
 
 
 def _next_cutoffs(folded: DataFrame, screened: DataFrame, rewards: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ class Ledger:
         result = settle(self.classified, self.users, self.rewards, requests, self.order)
         trips = materialize(result.trips)
         outcomes = materialize(result.requests) if result.requests is not None else None
-        return Settlement(trips=trips, requests=outcomes, cutoffs=result.cutoffs, rounds=result.rounds)
+        return Settlement(trips=trips, requests=outcomes, cutoffs=result.cutoffs, rounds=result.rounds,
+                          folded=result.folded)
 
     @property
     def trip_verdicts(self) -> DataFrame:

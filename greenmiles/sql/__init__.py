@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to
+test the Spark jobs against an independent engine over the same feeds."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL over views named after the raw feeds."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return out
