@@ -73,20 +73,24 @@ def first_claims(cands: DataFrame, id_col: str, key_cols: list[str]) -> DataFram
     from greenmiles.operators.ordering import materialize
 
     remaining = cands.select(id_col, *key_cols)
-    accepted = None
+    if len(key_cols) == 1:
+        # One key: the smallest id holding each value wins, in one aggregate.
+        return remaining.groupBy(key_cols[0]).agg(F.min(id_col).alias(id_col)).select(id_col)
+    rounds = []
     for _ in range(64):
         firsts = remaining
         for k in key_cols:
             mins = remaining.groupBy(k).agg(F.min(id_col).alias(f"_min_{k}"))
             firsts = firsts.join(mins, on=k, how="inner")
         cond = reduce(lambda a, b: a & b, [F.col(id_col) == F.col(f"_min_{k}") for k in key_cols])
-        winners = materialize(firsts.filter(cond).select(id_col, *key_cols))
-        accepted = winners if accepted is None else accepted.unionByName(winners)
+        winners = firsts.filter(cond).select(id_col, *key_cols)
+        rounds.append(winners.select(id_col))
+        left = remaining.join(winners.select(id_col), on=id_col, how="left_anti")
         for k in key_cols:
-            remaining = remaining.join(winners.select(k), on=k, how="left_anti")
-        remaining = materialize(remaining)
+            left = left.join(winners.select(k), on=k, how="left_anti")
+        remaining = materialize(left)
         if remaining.isEmpty():
-            return accepted.select(id_col)
+            return reduce(DataFrame.unionByName, rounds)
     raise RuntimeError("unique-key settlement did not finish in 64 rounds")
 
 

@@ -11,9 +11,10 @@ Members only affect each other through **the moment each reward sells out**
 re-sent trip id, through which of its rows is stored.  The engine therefore
 iterates:
 
-1. fold every member's events in seq order, all members in parallel
-   (``applyInPandas`` grouped by member), given the current cut-offs and the
-   current choice of stored trip rows;
+1. fold every member's events in seq order, all members in parallel (events
+   hash-partitioned by member and sorted inside each partition, then streamed
+   through ``mapInPandas``), given the current cut-offs and the current
+   choice of stored trip rows;
 2. mark each request *affordable* when the balance covers it, whatever the
    cut-off, and debit it only when it is also within the cut-off;
 3. reset each cut-off to the seq of the reward's k-th affordable request (k =
@@ -34,6 +35,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -95,8 +97,13 @@ FOLD_OUTPUT = StructType([
 ])
 
 
-def fold_member(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one member's events in order, in whole cents.
+def fold_events(batches):
+    """Replay members' events in order, in whole cents.
+
+    Input batches come from a partition sorted by (member, phase, seq, kind),
+    so each member's events are contiguous and in order; a member may span
+    batch boundaries, and the running balance is carried across them.  Memory
+    is bounded by one Arrow batch, however many events a member has.
 
     Trips (kind 0) add their credits unless the balance would pass the
     ceiling; probes (kind 1) only report whether they would overflow.
@@ -104,49 +111,67 @@ def fold_member(pdf: pd.DataFrame) -> pd.DataFrame:
     nothing; the others are out of stock past their cut-off, else accepted
     when the balance covers the cost.
     """
-    pdf = pdf.sort_values(["phase", "seq", "kind"], kind="stable")
-    n = len(pdf)
-    balance = int(pdf["opening"].iat[0])
-    kinds = pdf["kind"].to_numpy()
-    amounts = pdf["amount"].to_numpy()
-    seqs = pdf["seq"].to_numpy()
-    cutoffs = pdf["cutoff"].to_numpy()
-    statics = pdf["static_code"].to_numpy()
-    code = np.zeros(n, dtype=np.int32)
-    affordable = np.zeros(n, dtype=bool)
-    after = np.zeros(n, dtype=np.int64)
     ceiling = CEILING_CENTS
-    for i in range(n):
-        kind = kinds[i]
-        amount = int(amounts[i])
-        if kind == TRIP:
-            if balance + amount <= ceiling:
-                balance += amount
-                code[i] = ACCRUED
-            else:
-                code[i] = OVERFLOW
-        elif kind == PROBE:
-            code[i] = ACCRUED if balance + amount <= ceiling else OVERFLOW
-        elif statics[i] >= 0:
-            code[i] = statics[i]
-        else:
-            affordable[i] = balance >= amount
-            if seqs[i] > cutoffs[i]:
-                code[i] = OUT_OF_STOCK
-            elif affordable[i]:
-                balance -= amount
-                code[i] = ACCEPTED
+    current = None
+    balance = 0
+    for pdf in batches:
+        users = pdf["user_id"].tolist()
+        openings = pdf["opening"].tolist()
+        kinds = pdf["kind"].tolist()
+        amounts = pdf["amount"].tolist()
+        seqs = pdf["seq"].tolist()
+        cutoffs = pdf["cutoff"].tolist()
+        statics = pdf["static_code"].tolist()
+        n = len(users)
+        code = [0] * n
+        affordable = [False] * n
+        after = [0] * n
+        for i in range(n):
+            if users[i] != current:
+                current = users[i]
+                balance = openings[i]
+            kind = kinds[i]
+            amount = amounts[i]
+            if kind == TRIP:
+                if balance + amount <= ceiling:
+                    balance += amount
+                    code[i] = ACCRUED
+                else:
+                    code[i] = OVERFLOW
+            elif kind == PROBE:
+                code[i] = ACCRUED if balance + amount <= ceiling else OVERFLOW
+            elif statics[i] >= 0:
+                code[i] = statics[i]
             else:
-                code[i] = INSUFFICIENT
-        after[i] = balance
-    return pd.DataFrame({
-        "user_id": pdf["user_id"].to_numpy(),
-        "seq": seqs,
-        "kind": kinds.astype(np.int32),
-        "code": code,
-        "affordable": affordable,
-        "balance_after": after,
-    })
+                ok = balance >= amount
+                affordable[i] = ok
+                if seqs[i] > cutoffs[i]:
+                    code[i] = OUT_OF_STOCK
+                elif ok:
+                    balance -= amount
+                    code[i] = ACCEPTED
+                else:
+                    code[i] = INSUFFICIENT
+            after[i] = balance
+        yield pd.DataFrame({
+            "user_id": np.asarray(users, dtype=np.int64),
+            "seq": np.asarray(seqs, dtype=np.int64),
+            "kind": np.asarray(kinds, dtype=np.int32),
+            "code": np.asarray(code, dtype=np.int32),
+            "affordable": np.asarray(affordable, dtype=bool),
+            "balance_after": np.asarray(after, dtype=np.int64),
+        })
+
+
+def run_fold(events: DataFrame) -> DataFrame:
+    """Fold all members in parallel: hash-partition events by member, sort each
+    partition by (member, phase, seq, kind) in Spark, then stream the sorted
+    partition through :func:`fold_events`."""
+    return (
+        events.repartition("user_id")
+        .sortWithinPartitions("user_id", "phase", "seq", "kind")
+        .mapInPandas(fold_events, FOLD_OUTPUT)
+    )
 
 
 @dataclass(frozen=True)
@@ -307,25 +332,26 @@ def settle(
             )
             events = events.unionByName(req_events)
         events = events.select([F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
-        folded = materialize(events.groupBy("user_id").applyInPandas(fold_member, FOLD_OUTPUT))
+        folded = materialize(run_fold(events))
 
         new_excluded = materialize(
             folded.filter((F.col("kind") != REQUEST) & (F.col("code") == OVERFLOW)).select("seq")
             .join(too_big.select("seq"), on="seq", how="left_anti")
         )
-        changed = (
-            new_excluded.join(excluded, on="seq", how="left_anti").count()
-            + excluded.join(new_excluded, on="seq", how="left_anti").count()
-        )
+        diffs = [
+            new_excluded.join(excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
+            excluded.join(new_excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
+        ]
         if with_requests:
             new_cutoffs = materialize(_next_cutoffs(folded, screened, rewards))
-            changed += (
+            diffs.append(
                 new_cutoffs.alias("n").join(cutoffs.alias("o"), on="reward_id")
-                .filter(F.col("n.cutoff") != F.col("o.cutoff")).count()
+                .filter(F.col("n.cutoff") != F.col("o.cutoff")).select(F.lit(1).alias("_d"))
             )
             cutoffs = new_cutoffs
+        changed = not reduce(DataFrame.unionByName, diffs).isEmpty()
         excluded = new_excluded
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"settlement did not converge in {MAX_ROUNDS} rounds")
