@@ -298,8 +298,13 @@ def settle(
     )
 
     excluded = spark.createDataFrame([], "seq long")
-    folded = None
+    folded = spark.createDataFrame([], FOLD_OUTPUT)
     rounds = 0
+    if not with_requests and fold_users.isEmpty():
+        # Accrual alone and nobody can reach the ceiling: every stored row
+        # accrues and there is nothing to replay.
+        trips = _trip_verdicts(cls, cands, excluded)
+        return Settlement(trips=trips, requests=None, cutoffs=cutoffs, rounds=0, folded=folded)
     for rounds in range(1, MAX_ROUNDS + 1):
         usable = cands.join(excluded, on="seq", how="left_anti")
         primary = usable.groupBy("trip_id").agg(F.min("seq").alias("seq")).withColumn("_primary", F.lit(True))
