@@ -34,6 +34,7 @@ def spark():
 
 
 def member(mid, name, email=None, tax=None, balance="0.00", active="S"):
+    # Names, e-mails, tax ids and password hashes are made up for the tests.
     return {
         "member_id": mid, "name": name, "email": email or f"m{mid}@mail.example.org",
         "tax_id": tax or f"{mid:011d}", "password_hash": "a" * 64, "birth_date": date(1990, 1, 1),
