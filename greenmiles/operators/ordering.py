@@ -14,6 +14,7 @@ The helpers here compute the same running totals as a distributed scan:
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,26 +120,31 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate results.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``; where that is
+    unset, a folder in the warehouse, which all executors reach as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the ledger cuts lineage with reliable "
-            "checkpoints and needs a shared folder for them"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_intermediate")
+        current = sc.getCheckpointDir()
+    return current
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder and cut its lineage.
+    """Write a frame as Parquet to the shared folder and read it back.
 
-    Used where one result feeds several outputs or an iteration, so that the
-    work is done once and survives the loss of an executor.
+    Used where one result feeds several outputs or an iteration: the work is
+    done once, survives the loss of an executor, and later steps read only the
+    columns they need.  ``checkpoint()`` would keep size estimates that multiply
+    with every join of a loop.  The folder goes when the application ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
