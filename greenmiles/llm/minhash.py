@@ -12,9 +12,9 @@
 
 A group of near copies may hold a third of the corpus, so pairs within a band
 are never all listed.  First every node is compared with one node of each of
-its buckets, in rounds with fresh random choices, until a round finds no new
-link.  Only buckets that then still hold separate components are compared in
-full, in blocks, and only across components.
+its buckets, in rounds with fresh random choices, as long as rounds bring many
+nodes into groups.  Buckets that then still hold separate components are
+compared in full, in blocks, across components only.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ BATCH_VALUES = 20
 MISS = 1e-4
 #: Similarity of 0.75 or more, as a fraction, so that the test is exact.
 AT_LEAST = (75, 100)
+#: Rounds of single comparisons go on while one brings this share of the nodes into groups.
+ROUND_SHARE = 0.05
 #: Nodes of a bucket compared at once with as many others.
 BLOCK_NODES = 2048
 
@@ -104,6 +106,14 @@ def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the two sets' similarity reaches the threshold, in whole numbers."""
+    if AT_LEAST[1] * min(len(a), len(b)) < AT_LEAST[0] * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return AT_LEAST[1] * both >= AT_LEAST[0] * (len(a) + len(b) - both)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -118,26 +128,35 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         known.clear()
                     known[node] = shingle_set(texts[i].as_py())
                 sets.append(known[node])
-            both = len(np.intersect1d(*sets, assume_unique=True))
-            if AT_LEAST[1] * both >= AT_LEAST[0] * (len(sets[0]) + len(sets[1]) - both):
+            if _similar(*sets):
                 linked.append(i)
         yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
 
-def _compare_blocks(key: tuple, table: pa.Table) -> pa.Table:
-    """Candidate pairs of one block of a bucket with another, across components."""
-    low, high = key[1].as_py(), key[2].as_py()
+def _link_blocks(key: tuple, table: pa.Table) -> pa.Table:
+    """Links across components between two blocks of a bucket (or within one).
+
+    A pair is looked at only in the first band that it agrees on, so no pair is
+    compared on its full sets twice.
+    """
+    band, low, high = key[0].as_py(), key[2].as_py(), key[3].as_py()
     node, root = table.column("node").to_numpy(), table.column("root").to_numpy()
     block, signed = table.column("block").to_numpy(), _signatures(table.column("signature"))
+    texts, sets = table.column("text"), {}
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    a, b = [], []
+    links = []
     for i in left:
         others = right[(root[right] != root[i]) & ((node[right] > node[i]) if low == high else True)]
-        found = others[survivors(np.broadcast_to(signed[i], (len(others), VALUES)), signed[others])]
-        a.append(np.full(len(found), node[i]))
-        b.append(node[found])
-    none = np.empty(0, np.int64)
-    return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
+        others = others[survivors(np.broadcast_to(signed[i], (len(others), VALUES)), signed[others])]
+        agreed = (signed[others] == signed[i]).reshape(-1, BANDS, BAND_VALUES).all(axis=2).argmax(axis=1)
+        for j in others[agreed == band]:
+            for row in (i, j):
+                if row not in sets:
+                    sets[row] = shingle_set(texts[int(row)].as_py())
+            if _similar(sets[i], sets[j]):
+                links.append((node[i], node[j]))
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -166,9 +185,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         signed.filter("n_shingles > 0").groupBy("digest")
         .agg(F.min("key").alias("node"), F.min("id").alias("first_id"), F.first("signature").alias("signature"))
     )
-    band = F.explode(F.array(*[
+    band = F.posexplode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * BAND_VALUES * i, 4 * BAND_VALUES)) for i in range(BANDS)
-    ])).alias("bucket")
+    ])).alias("band", "bucket")
     banded = sets.select("node", band)
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     banded = staged(banded.join(shared, "bucket"))
@@ -186,9 +205,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         )
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    roots, turn = None, 0
+    roots, turn, in_groups = None, 0, 0
     open_rows = banded.withColumn("root", F.col("node"))
-    while True:
+    joined = nodes = texts.count()
+    while joined > ROUND_SHARE * nodes:
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("first")
         firsts = open_rows.groupBy("bucket").agg(first).select("bucket", "first.node", "first.root")
         pairs = _pairs(
@@ -199,14 +219,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
             .select("a", "b", "sa", "sb").mapInArrow(_prune, "a long, b long")
         )
-        found = linked(staged(pruned))
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
+        links = links.unionByName(linked(staged(pruned)))
         roots = connected_components(links)
+        before, in_groups = in_groups, roots.count()
+        joined = in_groups - before
         open_rows = _still_open(banded, roots)
         turn += 1
-    found = linked(staged(_all_pairs(open_rows, signatures)))
+    found = staged(_remaining_links(open_rows, signatures, texts))
     if not found.isEmpty():
         roots = connected_components(links.unionByName(found))
     return _grouped(signed, sets, roots)
@@ -216,22 +235,22 @@ def _still_open(banded: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows of the buckets that hold more than one component."""
     rows = banded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo <> hi")
-    return staged(rows.join(mixed.select("bucket"), "bucket").select("bucket", "node", "root"))
+    return staged(rows.join(mixed.select("bucket"), "bucket").select("band", "bucket", "node", "root"))
 
 
-def _all_pairs(open_rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Every candidate pair across components, from blocks of bounded size."""
+def _remaining_links(open_rows: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between components that share a bucket, found in blocks of bounded size."""
     blocks = open_rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     blocks = blocks.filter("n > 2").withColumn("n_blocks", F.ceil(F.col("n") / BLOCK_NODES).cast("int"))
     rows = (
         open_rows.join(blocks.select("bucket", "n_blocks"), "bucket")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .join(signatures, "node")
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "node", "root", "signature")
+        .join(signatures, "node").join(texts.withColumnRenamed("key", "node"), "node")
+        .select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "node", "root", "signature", "text")
     )
-    return rows.groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a long, b long").distinct()
+    return rows.groupBy("band", "bucket", "low", "high").applyInArrow(_link_blocks, "a long, b long")
 
 
 def _grouped(signed: DataFrame, sets: DataFrame, roots: DataFrame | None) -> DataFrame:
