@@ -5,8 +5,9 @@ starts as a partition with its size in one shard and nothing in the others.
 Again and again the two partitions with the largest spread are combined, the
 fullest shard of one with the emptiest of the other, until one is left.
 
-Spark tasks do this for bounded blocks of groups; what is left of each block is
-itself a partition with a small spread, and blocks are combined the same way.
+In a large corpus small groups are first bundled, so that the number of pieces
+to combine has a fixed bound.  A bundle is so small a part of a shard that this
+doesn't show in the balance, and a large group stays a piece of its own.
 """
 
 from __future__ import annotations
@@ -22,67 +23,59 @@ from pyspark.sql import functions as F
 
 from greenmiles.llm.shared import numbered, staged
 
-#: Partitions that a task combines at once.
-BLOCK_ITEMS = 50_000
+#: Pieces for each shard, about; twice as many is the most.
+PIECES = 4096
 
 Slots = list[tuple[int, object]]
 
 
-def difference(items: list[list[int]], shards: int) -> list[list[int]]:
-    """For each item, a list of amounts by slot, the shard that each slot goes to.
-
-    The slots of one item always go to different shards.
-    """
+def difference(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each piece, so that the shards' sums are nearly equal."""
     order = count()
-    heap: list[tuple[int, int, Slots]] = []
-    for i, amounts in enumerate(items):
-        slots = sorted(((a, (i, j)) for j, a in enumerate(amounts)), key=lambda s: -s[0])
-        slots += [(0, None)] * (shards - len(slots))
-        heap.append((slots[-1][0] - slots[0][0], next(order), slots))
+    heap: list[tuple[int, int, Slots]] = [
+        (-size, next(order), [(size, i), *[(0, None)] * (shards - 1)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, a = heapq.heappop(heap)
         _, _, b = heap[0]
-        slots = [(x + y, (s, t) if s and t else s or t) for (x, s), (y, t) in zip(a, reversed(b), strict=True)]
+        slots = [(x + y, t if s is None else s if t is None else (s, t))
+                 for (x, s), (y, t) in zip(a, reversed(b), strict=True)]
         slots.sort(key=lambda s: -s[0])
         heapq.heapreplace(heap, (slots[-1][0] - slots[0][0], next(order), slots))
-    placed = [[0] * len(amounts) for amounts in items]
+    placed = [0] * len(sizes)
     for shard, (_, held) in enumerate(heap[0][2] if heap else []):
-        left = [held] if held else []
+        left = [] if held is None else [held]
         while left:
-            a, b = left.pop()
-            if isinstance(a, int):
-                placed[a][b] = shard
+            piece = left.pop()
+            if isinstance(piece, tuple):
+                left += piece
             else:
-                left += [a, b]
+                placed[piece] = shard
     return placed
 
 
-def _combined(items: DataFrame, shards: int) -> DataFrame:
-    """``items`` (``item``, ``amounts``) with ``block`` and ``places``: the slot of the
-    block that each slot of the item went to."""
+def _bundled(groups: DataFrame, largest: int) -> DataFrame:
+    """``groups`` with the number of the ``bundle`` that each one is in; bundles of
+    several groups hold at most ``largest`` bytes."""
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        ids: list = []
-        amounts: list = []
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_one = last = TaskContext.get().partitionId() << 32
+        held = 0
         for batch in batches:
-            ids += batch.column(0).to_pylist()
-            amounts += batch.column(1).to_pylist()
-            while len(ids) >= BLOCK_ITEMS:
-                yield one(number, ids[:BLOCK_ITEMS], amounts[:BLOCK_ITEMS])
-                del ids[:BLOCK_ITEMS], amounts[:BLOCK_ITEMS]
-                number += 1
-        if ids:
-            yield one(number, ids, amounts)
-
-    def one(number: int, ids: list, amounts: list) -> pa.RecordBatch:
-        places = pa.array(difference(amounts, shards), pa.list_(pa.int32()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(amounts, pa.list_(pa.int64())), pa.array([number] * len(ids), pa.int64()), places],
-            ["item", "amounts", "block", "places"])
-
-    return staged(items.mapInArrow(blocks, "item long, amounts array<long>, block long, places array<int>"))
+            numbers = []
+            for size in batch.column("size").to_pylist():
+                if size > largest // 2:
+                    last += 1
+                    numbers.append(last)
+                    continue
+                if held + size > largest:
+                    last += 1
+                    open_one, held = last, 0
+                held += size
+                numbers.append(open_one)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], ["item", "size", "bundle"])
+
+    return staged(groups.mapInArrow(bundle, "item long, size long, bundle long"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,25 +93,18 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     rows = staged(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text, F.crc32(text), F.octet_length(text)).alias("item")))
-    groups = rows.groupBy("item").agg(F.array(F.sum("size")).alias("amounts"))
-    level = _combined(groups, shards)
-    placed = level.select("item", "block", F.col("places")[0].alias("place"))
-    while True:
-        blocks = (
-            level.select("block", F.explode(F.arrays_zip("amounts", "places")).alias("s"))
-            .groupBy("block", "s.places").agg(F.sum("s.amounts").alias("amount"))
-            .groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("places", "amount"))).alias("by"))
-            .select(F.col("block").alias("item"), F.transform(
-                F.sequence(F.lit(0), F.lit(shards - 1)), lambda k: F.coalesce(F.col("by")[k], F.lit(0).cast("long"))).alias("amounts"))
-        )
-        blocks = staged(blocks)
-        n = blocks.count()
-        if n <= 1:
-            break
-        level = _combined(blocks.coalesce(max(1, n // BLOCK_ITEMS)), shards)
-        above = level.select(F.col("item").alias("block"), F.col("block").alias("upper"), "places")
-        placed = placed.join(above, "block").select("item", F.col("upper").alias("block"), F.get("places", F.col("place")).alias("place"))
-    dealt = rows.join(placed.select("item", F.col("place").alias("shard")), "item").drop("item")
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    groups = _bundled(rows.groupBy("item").agg(F.sum("size").alias("size")), total // (shards * PIECES))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.Table.from_batches(batches, pa.schema([("bundle", pa.int64()), ("size", pa.int64())]))
+        placed = difference(pieces.column("size").to_pylist(), shards)
+        yield pa.RecordBatch.from_arrays(
+            [pieces.column("bundle").combine_chunks(), pa.array(placed, pa.int32())], ["bundle", "shard"])
+
+    pieces = groups.groupBy("bundle").agg(F.sum("size").alias("size")).coalesce(1)
+    placed = staged(pieces.mapInArrow(deal, "bundle long, shard int"))
+    dealt = rows.join(groups.join(placed, "bundle").select("item", "shard"), "item").drop("item")
     return numbered(dealt, ["doc_id", "text_crc32"], ["shard"], out="slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -31,7 +31,12 @@ COMMON_WORDS = 256
 TELLING_WORDS = 400
 #: A telling word is this many times as frequent in toxic texts.
 TELLING_ODDS = 12.0
+#: Evidence for that, as a log-likelihood ratio, that chance hardly reaches in a large vocabulary.
+EVIDENCE = 9.0
 _CODES_KEPT = 500_000
+#: Both dictionaries end with these bytes and each window starts with them: zstandard
+#: stores a window as it is if little can be saved on it, which would hide a single match.
+_OPENING = b"".join(xxhash.xxh3_64_digest(f"\0opening {i}") for i in range(8))
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -78,7 +83,7 @@ class CompressionModel:
             self._ready.extend([_compressor(self.ordinary), _compressor(self.toxic)])
         plain, toxic = self._ready
         codes = list(map(_codes.__getitem__, _words(text)))
-        windows = [b"".join(codes[i:i + WINDOW_WORDS]) for i in range(0, len(codes), WINDOW_WORDS)]
+        windows = [_OPENING + b"".join(codes[i:i + WINDOW_WORDS]) for i in range(0, len(codes), WINDOW_WORDS)]
         saved = sum(max(0, len(plain.compress(w)) - len(toxic.compress(w))) for w in windows)
         return float(np.log1p(saved)), float(np.log1p(saved / max(1, len(windows))))
 
@@ -139,12 +144,16 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000) -> Com
     counts = (
         sample.mapInArrow(distinct_words, "word string, toxic long").groupBy("word")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
-        .withColumn("odds", ((F.col("t") + 0.1) / n_toxic) / ((F.col("o") + 0.1 * n_plain / n_toxic) / n_plain))
     )
-    enough = (F.col("odds") >= TELLING_ODDS) & (F.col("t") >= max(3, 0.005 * n_toxic))
+    # Log-likelihood ratio against the word being as frequent in both classes.
+    chance_toxic, both = n_toxic / (n_toxic + n_plain), F.col("t") + F.col("o")
+    evidence = F.col("t") * F.log(F.col("t") / (both * chance_toxic)) + F.when(
+        F.col("o") > 0, F.col("o") * F.log(F.col("o") / (both * (1 - chance_toxic)))).otherwise(0.0)
+    frequent = F.col("t") / n_toxic >= TELLING_ODDS * F.col("o") / n_plain
+    enough = (F.col("t") > 0) & frequent & (F.coalesce(evidence, F.lit(0.0)) >= EVIDENCE)
     telling = [r.word for r in counts.filter(enough).orderBy(F.desc("t"), "word").limit(TELLING_WORDS).collect()]
     common = [r.word for r in counts.filter(~enough).orderBy(F.desc("o"), "word").limit(COMMON_WORDS).collect()]
-    shared = b"".join(map(xxhash.xxh3_64_digest, common))
+    shared = b"".join(map(xxhash.xxh3_64_digest, common)) + _OPENING
     filler = b"".join(xxhash.xxh3_64_digest(f"\0{i}") for i in range(len(telling)))
     model = CompressionModel(filler + shared, b"".join(map(xxhash.xxh3_64_digest, telling)) + shared)
 
