@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from greenmiles import schema as S
 from greenmiles.functions import blank_to_null, byte_length
 from greenmiles.operators.loading import first_failing, with_copies
-from greenmiles.operators.ordering import bounded_broadcast
 
 # Rejection reasons of a trip row, in the order they are tested.
 TRIP_REASONS = [
@@ -47,9 +46,9 @@ def rate_trips(trips: DataFrame, modes: DataFrame) -> DataFrame:
     """Attach the mode's current rates and compute CO2 and credits.
 
     ``trips`` must carry ``mode_id`` and a 2-place ``distance_km``.  The mode
-    catalogue is a small dimension and is broadcast after a size check.
+    catalogue is a small dimension; Spark broadcasts it by its size.
     """
-    rates = bounded_broadcast(
+    rates = (
         modes.select(
             F.col("mode_id").alias("_mode"), "co2_kg_per_km", "credits_per_km",
             F.col("mode_type").alias("_mode_type"),

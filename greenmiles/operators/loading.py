@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
+from greenmiles.operators.ordering import materialize, moment
 from greenmiles.functions import blank_to_null, byte_length, padded_tax_id
 
 
@@ -70,28 +71,24 @@ def first_claims(cands: DataFrame, id_col: str, key_cols: list[str]) -> DataFram
     qualifies, so every round makes progress; in practice two or three rounds
     settle all keys.  All steps are aggregates and joins on the key columns.
     """
-    from greenmiles.operators.ordering import materialize
-
     remaining = cands.select(id_col, *key_cols)
     if len(key_cols) == 1:
         # One key: the smallest id holding each value wins, in one aggregate.
         return remaining.groupBy(key_cols[0]).agg(F.min(id_col).alias(id_col)).select(id_col)
-    rounds = []
-    for _ in range(64):
+    remaining, rounds = materialize(remaining), []
+    while not remaining.isEmpty():
         firsts = remaining
         for k in key_cols:
             mins = remaining.groupBy(k).agg(F.min(id_col).alias(f"_min_{k}"))
             firsts = firsts.join(mins, on=k, how="inner")
         cond = reduce(lambda a, b: a & b, [F.col(id_col) == F.col(f"_min_{k}") for k in key_cols])
-        winners = firsts.filter(cond).select(id_col, *key_cols)
+        winners = materialize(firsts.filter(cond).select(id_col, *key_cols))
         rounds.append(winners.select(id_col))
         left = remaining.join(winners.select(id_col), on=id_col, how="left_anti")
         for k in key_cols:
             left = left.join(winners.select(k), on=k, how="left_anti")
         remaining = materialize(left)
-        if remaining.isEmpty():
-            return reduce(DataFrame.unionByName, rounds)
-    raise RuntimeError("unique-key settlement did not finish in 64 rounds")
+    return reduce(DataFrame.unionByName, rounds) if rounds else remaining.select(id_col)
 
 
 def _finish(table: str, rows: DataFrame, key: str, stored_ids: DataFrame, out_cols: list[Column]) -> Loaded:
@@ -282,6 +279,6 @@ def apply_defaults(rows: DataFrame, table: str, now: datetime) -> DataFrame:
     for col, value in S.DEFAULTS.get(table, {}).items():
         if col in rows.columns:
             continue
-        lit = F.lit(now).cast("timestamp_ntz") if value == "now" else F.lit(value)
+        lit = moment(now) if value == "now" else F.lit(value)
         out = out.withColumn(col, lit)
     return out

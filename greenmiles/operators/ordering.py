@@ -5,41 +5,26 @@ task; with one member making a tenth of all trips, or one reward drawing a
 third of all requests, that task would hold an unbounded share of the data.
 The helpers here compute the same running totals as a distributed scan:
 
-1. cut the order column into ranges (buckets) of bounded size,
-2. total each (key, bucket) with a partial aggregate (map-side combine),
-3. take a prefix sum over the few bucket totals of each key,
-4. finish with a window over (key, bucket), whose size the bucket bounds.
+1. deal the rows into ranges of the order, balanced by Spark from a sample,
+   however unevenly the order column is spread,
+2. total each (key, range) with a partial aggregate (map-side combine),
+3. take a prefix sum over the few range totals of each key,
+4. finish with a window over (key, range), whose size the range bounds.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Target number of rows per (key, bucket) window partition.
-ROWS_PER_BUCKET = 2_000_000
 
-
-def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """A bucket number that is non-decreasing in ``order_col``.
-
-    Bucket width comes from one small aggregate (min, max, count), so the
-    number of buckets grows with the data and each bucket stays bounded when
-    the order column is spread evenly, as arrival sequence numbers are.
-    """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None or n == 0:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = (hi - lo) // buckets + 1
-    return F.expr(f"(`{order_col}` - ({lo})) div {width}").cast("long")
+def moment(when: datetime) -> Column:
+    """A timestamp without zone that reads the same whatever the session's zone."""
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def running_total(
@@ -48,17 +33,19 @@ def running_total(
     order_cols: Sequence[str],
     value: Column | None = None,
     out: str = "running",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same key up to and
     including this one, in ``order_cols`` order (which must be unique per key).
 
     With ``value`` left out it is the 1-based position of the row in its key.
+    ``ranges`` fixes the number of ranges; by default Spark chooses it by size.
     """
     keys = list(keys)
-    bucket = range_bucket(df, order_cols[0], rows_per_bucket)
     val = F.lit(1).cast("long") if value is None else value
-    d = df.withColumn("_bkt", bucket).withColumn("_val", val)
+    counted = df.withColumn("_val", val)
+    dealt = counted.repartitionByRange(ranges, *order_cols) if ranges else counted.repartitionByRange(*order_cols)
+    d = materialize(dealt.withColumn("_bkt", F.spark_partition_id()))
     totals = d.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
@@ -68,9 +55,10 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        d.join(offsets, on=[*keys, "_bkt"], how="inner")
-        .withColumn(out, F.col("_off") + F.sum("_val").over(inside))
-        .drop("_bkt", "_val", "_off")
+        d.withColumn("_sum", F.sum("_val").over(inside))
+        .join(offsets, on=[*keys, "_bkt"], how="inner")
+        .withColumn(out, F.col("_off") + F.col("_sum"))
+        .drop("_bkt", "_val", "_off", "_sum")
     )
 
 
@@ -80,7 +68,7 @@ def assign_ids(
     after: int = 0,
     id_col: str = "new_id",
     keep: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Give rows increasing ids ``after + 1, after + 2, ...`` in ``order_cols``
     order, with no gaps and without one big partition.
@@ -89,22 +77,13 @@ def assign_ids(
     not use up a number.
     """
     if keep is None:
-        ranked = running_total(df, [], order_cols, out="_pos", rows_per_bucket=rows_per_bucket)
+        ranked = running_total(df, [], order_cols, out="_pos", ranges=ranges)
         return ranked.withColumn(id_col, F.col("_pos") + F.lit(after)).drop("_pos")
     supplied = df.filter(F.col(keep).isNotNull()).withColumn(id_col, F.col(keep))
-    fresh = assign_ids(df.filter(F.col(keep).isNull()), order_cols, after, id_col, None, rows_per_bucket)
+    fresh = assign_ids(df.filter(F.col(keep).isNull()), order_cols, after, id_col, None, ranges)
     return supplied.unionByName(fresh)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small.
-
-    The check is one count of the (already filtered) dimension.  Above the
-    bound the frame is returned as is and the planner picks a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 

@@ -36,6 +36,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from greenmiles import schema as S
 from greenmiles.functions import cents
 from greenmiles.operators.accrual import STORED
-from greenmiles.operators.ordering import bounded_broadcast, materialize, running_total
+from greenmiles.operators.ordering import materialize, running_total
 
 # Outcome codes written by the fold.
 ACCRUED, OVERFLOW = 0, 1
@@ -65,7 +66,6 @@ UNLIMITED = 2**63 - 1     # cut-off of a reward that does not sell out
 
 # Event kinds in the fold.
 TRIP, PROBE, REQUEST = 0, 1, 2
-MAX_ROUNDS = 40
 CEILING_CENTS = S.MAX_BALANCE_CENTS
 
 # The fold runs in Python workers; ship it by value so that workers need no
@@ -205,7 +205,7 @@ def screen_static(requests: DataFrame, users: DataFrame, rewards: DataFrame) ->
     ``static_code``: REWARD_NOT_FOUND, REWARD_INACTIVE or -1 (to be judged).
     ``known_user``: the member is stored.
     """
-    cat = bounded_broadcast(
+    cat = (
         rewards.select(
             F.col("reward_id").alias("_reward"), F.col("cost"), F.col("stock").alias("opening_stock"),
             F.col("active").alias("_reward_active"),
@@ -299,13 +299,12 @@ def settle(
 
     excluded = spark.createDataFrame([], "seq long")
     folded = spark.createDataFrame([], FOLD_OUTPUT)
-    rounds = 0
     if not with_requests and fold_users.isEmpty():
         # Accrual alone and nobody can reach the ceiling: every stored row
         # accrues and there is nothing to replay.
         trips = _trip_verdicts(cls, cands, excluded)
         return Settlement(trips=trips, requests=None, cutoffs=cutoffs, rounds=0, folded=folded)
-    for rounds in range(1, MAX_ROUNDS + 1):
+    for rounds in count(1):  # each round fixes at least the next outcome for good
         usable = cands.join(excluded, on="seq", how="left_anti")
         primary = usable.groupBy("trip_id").agg(F.min("seq").alias("seq")).withColumn("_primary", F.lit(True))
         excl_flag = excluded.withColumn("_excluded", F.lit(True))
@@ -325,7 +324,7 @@ def settle(
         if with_requests:
             req_events = (
                 screened.filter(F.col("known_user"))
-                .join(F.broadcast(cutoffs.withColumnRenamed("reward_id", "_rid")),
+                .join(cutoffs.withColumnRenamed("reward_id", "_rid"),
                       F.col("reward_id") == F.col("_rid"), "left")
                 .select(
                     "user_id", "opening", F.lit(request_phase).alias("phase"), "seq",
@@ -358,8 +357,6 @@ def settle(
         excluded = new_excluded
         if not changed:
             break
-    else:
-        raise RuntimeError(f"settlement did not converge in {MAX_ROUNDS} rounds")
 
     trips = _trip_verdicts(cls, cands, excluded)
     req_out = _request_outcomes(screened, folded, cutoffs) if with_requests else None
@@ -410,7 +407,7 @@ def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame
     fold_req = folded.filter(F.col("kind") == REQUEST).select(
         "seq", F.col("code").alias("_code"), F.col("balance_after").alias("_after")
     )
-    cut = F.broadcast(cutoffs.withColumnRenamed("reward_id", "_rid"))
+    cut = cutoffs.withColumnRenamed("reward_id", "_rid")
     j = screened.join(fold_req, on="seq", how="left").join(cut, F.col("reward_id") == F.col("_rid"), "left")
     unknown_code = (
         F.when(F.col("static_code") >= 0, F.col("static_code"))

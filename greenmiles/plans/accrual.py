@@ -7,19 +7,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmiles.functions import month_start
+from greenmiles import schema as S
+from greenmiles.functions import cents, month_start
 from greenmiles.operators.accrual import STORED, rejected_rows
 from greenmiles.operators.ordering import assign_ids
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 
 
+#: What an accrued trip changes; these land together.
+EFFECTS = ["trips", "emissions", "credits", "history", "users"]
+
+
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_folder(spark, folder, TRIPS_ONLY)
 
 
-def accrue_trips(spark: SparkSession, folder: str) -> DataFrame:
+def _stored(spark: SparkSession, folder: str, store: str | None) -> Ledger:
+    """An accrual run whose trips, effects and rejects are written to the ledger at ``store``."""
+    ledger = _ledger(spark, folder)
+    ledger.publish(store, only=EFFECTS)
+    return ledger
+
+
+def accrue_trips(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every trip accrual stores; CO2 and credits for the confirmed ones."""
-    return _ledger(spark, folder).stored_trips.select(
+    return _stored(spark, folder, store).stored_trips.select(
         "trip_id", "user_id", "status", "co2_avoided_kg", "credits"
     )
 
@@ -34,24 +46,24 @@ def rated_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def emission_entries(spark: SparkSession, folder: str) -> DataFrame:
+def emission_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The avoided-CO2 ledger accrual writes, one entry per accrued trip."""
-    return _ledger(spark, folder).emissions().drop("seq")
+    return _stored(spark, folder, store).emissions().drop("seq")
 
 
-def trip_credit_entries(spark: SparkSession, folder: str) -> DataFrame:
+def trip_credit_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The VIAGEM credits accrual writes, one per accrued trip."""
-    return _ledger(spark, folder).trip_credits().drop("seq")
+    return _stored(spark, folder, store).trip_credits().drop("seq")
 
 
-def trip_audit_messages(spark: SparkSession, folder: str) -> DataFrame:
+def trip_audit_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The history messages accrual writes, one per accrued trip."""
-    return _ledger(spark, folder).trip_history().drop("seq")
+    return _stored(spark, folder, store).trip_history().drop("seq")
 
 
-def balances_after_accrual(spark: SparkSession, folder: str) -> DataFrame:
+def balances_after_accrual(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each member's balance after all trips accrue, with the credits added."""
-    return _ledger(spark, folder).final_users().select(
+    return _stored(spark, folder, store).final_users().select(
         "user_id", "opening_balance", "credits_added", "balance"
     )
 
@@ -60,9 +72,9 @@ def trip_rejection_rows(ledger: Ledger) -> DataFrame:
     return rejected_rows(ledger.trip_verdicts)
 
 
-def trip_rejections(spark: SparkSession, folder: str) -> DataFrame:
+def trip_rejections(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every trip row accrual does not store, with the first reason that applies."""
-    return trip_rejection_rows(_ledger(spark, folder)).select(
+    return trip_rejection_rows(_stored(spark, folder, store)).select(
         "seq", F.col("occurrence").cast("int").alias("occurrence"), "trip_id", "reason"
     )
 
@@ -109,8 +121,10 @@ def balance_overflow_rejections(spark: SparkSession, folder: str) -> DataFrame:
     with the member's balance just before them."""
     ledger = _ledger(spark, folder)
     over = ledger.trip_verdicts.filter(F.col("verdict") == F.lit("OVERFLOW"))
+    # A trip may also be refused for its CO2 alone; that is no matter of the balance.
+    too_much = cents("credits") + F.coalesce(F.col("_before"), F.lit(0)) > S.MAX_BALANCE_CENTS
     folded = ledger.settlement.folded.select("seq", F.col("balance_after").alias("_before"))
-    return over.join(folded, on="seq", how="left").select(
+    return over.join(folded, on="seq", how="left").filter(too_much).select(
         "seq", "trip_id", "user_id", F.col("credits").cast("decimal(20,2)").alias("credits"),
         (F.col("_before").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("balance_before"),
     )

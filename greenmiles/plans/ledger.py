@@ -31,7 +31,7 @@ from greenmiles.operators.loading import (
     load_reward_catalog,
     load_transport_modes,
 )
-from greenmiles.operators.ordering import assign_ids, materialize
+from greenmiles.operators.ordering import assign_ids, materialize, moment
 from greenmiles.operators.settlement import (
     INTERLEAVED,
     TRIPS_FIRST,
@@ -41,6 +41,7 @@ from greenmiles.operators.settlement import (
     stock_after,
 )
 from greenmiles.sources.feeds import Feeds, read_feeds
+from greenmiles.sources.store import LedgerStore
 
 __all__ = ["Ledger", "INTERLEAVED", "TRIPS_FIRST", "TRIPS_ONLY"]
 
@@ -66,7 +67,7 @@ class Ledger:
         return cls(spark, read_feeds(spark, folder), order, now)
 
     def _now(self):
-        return F.lit(self.now).cast("timestamp_ntz")
+        return moment(self.now)
 
     # ---- loads -------------------------------------------------------------
     @cached_property
@@ -261,41 +262,53 @@ class Ledger:
             F.coalesce(F.col("taken"), F.lit(0)).cast("long").alias("taken"),
         )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The eight ledger tables this run leaves, in their stored shape."""
-        users = self.final_users().select(*[f.name for f in S.USERS.fields])
-        out = {
-            "users": users,
-            "modes": self.modes,
-            "trips": self.stored_trips.select(
-                "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"
-            ),
-            "credits": self.credits_ledger(),
-            "emissions": self.emissions().drop("seq"),
-            "history": self.history().drop("seq"),
+    def tables(self, only: list[str] | None = None) -> dict[str, DataFrame]:
+        """The eight ledger tables this run leaves, in their stored shape, or those named in ``only``."""
+        settled = self.order != TRIPS_ONLY
+        makers = {
+            "users": lambda: self.final_users().select(*[f.name for f in S.USERS.fields]),
+            "modes": lambda: self.modes,
+            "rewards": lambda: self.final_rewards().drop("opening_stock", "taken") if settled else self.rewards,
+            "trips": lambda: self.stored_trips.select(
+                "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"),
+            "credits": self.credits_ledger,
+            "emissions": lambda: self.emissions().drop("seq"),
+            "history": self.history,
         }
-        if self.order != TRIPS_ONLY:
-            out["rewards"] = self.final_rewards().drop("opening_stock", "taken")
-            out["redemptions"] = self.redemptions().drop("seq")
-        else:
-            out["rewards"] = self.rewards
-        return out
+        if settled:
+            makers["redemptions"] = lambda: self.redemptions().drop("seq")
+        return {name: make() for name, make in makers.items() if only is None or name in only}
+
+    def publish(self, root: str | None = None, batch_id: int = 1, only: list[str] | None = None) -> LedgerStore:
+        """Write the run's tables, and its rejects as ``rejects_<feed>``, as one batch.
 
-    def rejects(self) -> dict[str, DataFrame]:
+        Readers see the batch once all of it is written, and writing it again
+        changes nothing.  ``root`` is the ledger's folder, by default a new one
+        in the shared folder; ``only`` names the tables that a job is about
+        (with ``trips`` and ``redemptions`` standing for their rejects too).
+        """
+        store = LedgerStore.at(self.spark, root)
+        if not store.has(batch_id):
+            rejects = {"trips": "trips", "users": "members", "modes": "transport_modes", "rewards": "reward_catalog",
+                       "credits": "credit_grants", "redemptions": "redemption_requests"}
+            tables = self.tables(only)
+            refused = self.rejects([rejects[t] for t in tables if t in rejects])
+            store.write_batch(batch_id, tables | {f"rejects_{feed}": rows for feed, rows in refused.items()})
+        return store
+
+    def rejects(self, only: list[str] | None = None) -> dict[str, DataFrame]:
         """Quarantined input rows with their reasons."""
         from greenmiles.operators.accrual import rejected_rows
 
-        trips = rejected_rows(self.trip_verdicts).select(
-            "seq", "occurrence", "trip_id", "user_id", "mode_id", "origin", "destination",
-            F.col("raw_distance_km").alias("distance_km"), "trip_ts", "status", "received_ts", "reason",
-        )
-        out = {
-            "members": self.members_load.rejects,
-            "transport_modes": self.modes_load.rejects,
-            "reward_catalog": self.rewards_load.rejects,
-            "credit_grants": self.grants_load.rejects,
-            "trips": trips,
+        makers = {
+            "members": lambda: self.members_load.rejects,
+            "transport_modes": lambda: self.modes_load.rejects,
+            "reward_catalog": lambda: self.rewards_load.rejects,
+            "credit_grants": lambda: self.grants_load.rejects,
+            "trips": lambda: rejected_rows(self.trip_verdicts).select(
+                "seq", "occurrence", "trip_id", "user_id", "mode_id", "origin", "destination",
+                F.col("raw_distance_km").alias("distance_km"), "trip_ts", "status", "received_ts", "reason"),
         }
         if self.order != TRIPS_ONLY:
-            out["redemption_requests"] = self.outcomes.filter(F.col("outcome") != F.lit("ACCEPTED"))
-        return out
+            makers["redemption_requests"] = lambda: self.outcomes.filter(F.col("outcome") != F.lit("ACCEPTED"))
+        return {name: make() for name, make in makers.items() if only is None or name in only}

@@ -1,8 +1,8 @@
 """Load jobs: validated loads of each feed, load monitoring and value conforming.
 
 Each job takes the Spark session and the folder that holds the raw feeds and
-returns the rows a validated load stores (its quarantine is available from
-the same :class:`~greenmiles.plans.ledger.Ledger`).
+returns the rows that a validated load stores.  Stored and refused rows are
+written to a ledger, by default a new one in the shared folder.
 """
 
 from __future__ import annotations
@@ -14,38 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
+from greenmiles.operators.accrual import STORED, rejected_rows
 from greenmiles.operators.loading import apply_defaults as _apply_defaults
 from greenmiles.operators.loading import conform_trip_values
+from greenmiles.operators.ordering import materialize
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
-from greenmiles.sources.feeds import read_feeds, scan_feed
+from greenmiles.sources.feeds import scan_feed
+from greenmiles.sources.store import LedgerStore
 
 
-def load_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Members a validated load stores as the users table."""
-    return Ledger.from_folder(spark, folder, TRIPS_ONLY).members_load.stored
+def _written(spark: SparkSession, store: str | None, table: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Write a load's stored and refused rows to the ledger at ``store``; returns the stored ones."""
+    ledger = LedgerStore.at(spark, store)
+    ledger.write_batch(1, {table: rows, f"rejects_{table}": rejects})
+    return ledger.read(table).drop("batch_id")
 
 
-def load_transport_modes(spark: SparkSession, folder: str) -> DataFrame:
-    """Transport modes a validated load stores, with their CO2 and credit rates."""
-    return Ledger.from_folder(spark, folder, TRIPS_ONLY).modes_load.stored
+def load_members(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Validate members and store them as the users table."""
+    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).members_load
+    return _written(spark, store, "users", loaded.stored, loaded.rejects)
 
 
-def load_reward_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewards a validated load stores, with price and stock."""
-    return Ledger.from_folder(spark, folder, TRIPS_ONLY).rewards_load.stored
+def load_transport_modes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Validate and store transport modes with their CO2 and credit rates."""
+    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).modes_load
+    return _written(spark, store, "modes", loaded.stored, loaded.rejects)
 
 
-def load_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips a plain load stores: validated, first arrival per trip id, no accrual."""
+def load_reward_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Validate and store rewards with price and stock."""
+    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).rewards_load
+    return _written(spark, store, "rewards", loaded.stored, loaded.rejects)
+
+
+def load_trips(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store trips as a plain load does: validated, first arrival per trip id, no accrual."""
     ledger = Ledger.from_folder(spark, folder, TRIPS_ONLY)
-    return ledger.plain_trips.select(
+    verdicts = materialize(ledger.plain_verdicts)
+    rows = verdicts.filter(F.col("verdict") == STORED).select(
         "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"
     )
+    rejects = rejected_rows(verdicts).select("seq", "occurrence", "trip_id", "reason")
+    return _written(spark, store, "trips", rows, rejects)
 
 
-def load_credit_grants(spark: SparkSession, folder: str) -> DataFrame:
-    """Hand-entered credits accepted into the credits ledger (balances untouched)."""
-    return Ledger.from_folder(spark, folder, TRIPS_ONLY).grants
+def load_credit_grants(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Validate hand-entered credits and add them to the credits ledger (balances untouched)."""
+    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).grants_load
+    return _written(spark, store, "credits", loaded.stored, loaded.rejects)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,17 +113,30 @@ def conform_values(spark: SparkSession, folder: str) -> DataFrame:
     return conform_trip_values(scan_feed(spark, folder, "trips")).stored
 
 
-def apply_defaults(spark: SparkSession, folder: str, omitted: dict[str, list[str]] | None = None,
-                   now: datetime | None = None) -> DataFrame:
-    """Trip messages with the columns a sender left out filled from the ledger
-    defaults (status CONFIRMADA, trip time = processing time).
+#: The timestamp column of each feed that defaults to the processing time.
+EVENT_TIMES = {"members": "registered_ts", "trips": "trip_ts", "credit_grants": "credit_ts"}
+
 
-    ``omitted`` names, per feed, columns the sender did not send; they are
-    dropped before the defaults apply.  Explicit NULLs stay NULL.
+def apply_defaults(messages: dict[str, list[DataFrame]], now: datetime | None = None) -> DataFrame:
+    """Fill in what senders left out of their messages, and report the filled columns.
+
+    ``messages`` has frames by feed name; frames of one feed may omit different
+    columns.  An absent column gets the ledger default, one that is present
+    keeps its values, NULLs included.  One row for each message: ``table_name``,
+    ``row_key`` (its first column) and the columns that have defaults, NULL
+    where a feed has no such column; ``event_ts`` is the feed's own timestamp.
     """
-    feeds = read_feeds(spark, folder)
-    rows = feeds.trips
-    for col in (omitted or {}).get("trips", []):
-        rows = rows.drop(col)
     now = now or datetime.now().replace(microsecond=0)
-    return _apply_defaults(rows, "trips", now)
+    columns = {"balance": "decimal(10,2)", "credits_per_km": "decimal(6,2)", "stock": "int", "active": "string",
+               "status": "string", "source": "string"}
+    parts = []
+    for feed, frames in messages.items():
+        own = [f.name for f in S.RAW_FEEDS[feed].fields]
+        for frame in frames:
+            rows = _apply_defaults(frame, feed, now)
+            value = {c: F.col(c) if c in own and c in S.DEFAULTS[feed] else F.lit(None) for c in columns}
+            time = F.col(EVENT_TIMES[feed]) if feed in EVENT_TIMES else F.lit(None)
+            parts.append(rows.select(
+                F.lit(feed).alias("table_name"), F.col(own[0]).cast("long").alias("row_key"),
+                *[value[c].cast(kind).alias(c) for c, kind in columns.items()], time.cast("timestamp_ntz").alias("event_ts")))
+    return reduce(DataFrame.unionByName, parts)

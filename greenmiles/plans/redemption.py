@@ -25,13 +25,20 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_folder(spark, folder, TRIPS_FIRST)
 
 
+def _stored(spark: SparkSession, folder: str, store: str | None) -> Ledger:
+    """A settlement whose entries, snapshots and refusals are written to the ledger at ``store``."""
+    ledger = _ledger(spark, folder)
+    ledger.publish(store, only=["redemptions", "history", "users", "rewards"])
+    return ledger
+
+
 def _charged() -> F.Column:
     return F.when(F.col("outcome") == F.lit(ACCEPTED), F.col("cost")).otherwise(F.lit(0))
 
 
-def redeem_rewards(spark: SparkSession, folder: str) -> DataFrame:
+def redeem_rewards(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every request's outcome; credits_spent is the cost charged (0.00 if refused)."""
-    return _ledger(spark, folder).outcomes.select(
+    return _stored(spark, folder, store).outcomes.select(
         "seq", "user_id", "reward_id", "outcome", _charged().cast("decimal(10,2)").alias("credits_spent")
     )
 
@@ -66,9 +73,9 @@ def settle_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def balances_after_redemption(spark: SparkSession, folder: str) -> DataFrame:
+def balances_after_redemption(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each member's balance before and after the accepted requests' debits."""
-    u = _ledger(spark, folder).final_users()
+    u = _stored(spark, folder, store).final_users()
     return u.select(
         "user_id",
         (F.col("opening_balance") + F.col("credits_added")).cast("decimal(10,2)").alias("balance_before"),
@@ -76,19 +83,19 @@ def balances_after_redemption(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stock_after_redemption(spark: SparkSession, folder: str) -> DataFrame:
+def stock_after_redemption(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each reward's stock after one unit per accepted request."""
-    return _ledger(spark, folder).final_rewards().select("reward_id", "opening_stock", "taken", "stock")
+    return _stored(spark, folder, store).final_rewards().select("reward_id", "opening_stock", "taken", "stock")
 
 
-def redemption_entries(spark: SparkSession, folder: str) -> DataFrame:
+def redemption_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The redemption ledger: one completed entry per accepted request."""
-    return _ledger(spark, folder).redemptions()
+    return _stored(spark, folder, store).redemptions()
 
 
-def redemption_audit_messages(spark: SparkSession, folder: str) -> DataFrame:
+def redemption_audit_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The history messages written for accepted requests."""
-    return _ledger(spark, folder).redemption_history()
+    return _stored(spark, folder, store).redemption_history()
 
 
 def reward_sellout_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
@@ -43,9 +43,34 @@ def ledger_summary(ledger: Ledger) -> DataFrame:
     )
 
 
-def ledger_batch_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole ledger from raw feeds and publish each member's final state."""
-    return ledger_summary(_full(spark, folder))
+def ledger_batch_run(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Run the whole ledger from raw feeds, write its eight tables and all rejects to
+    the ledger at ``store``, and return each member's final state."""
+    ledger = _full(spark, folder)
+    ledger.publish(store)
+    return ledger_summary(ledger)
+
+
+def member_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly account statement per member: opening balance, credits earned by trips
+    that arrived in the month, costs of accepted requests, closing balance."""
+    ledger = _full(spark, folder)
+    earned = ledger.accrued_trips.select(
+        "user_id", month_start("received_ts").alias("month"), "credits", F.lit(0).cast("decimal(10,2)").alias("cost"))
+    spent = ledger.accepted.select(
+        "user_id", month_start("request_ts").alias("month"), F.lit(0).cast("decimal(10,2)").alias("credits"), "cost")
+    months = earned.unionByName(spent).groupBy("user_id", "month").agg(
+        F.sum("credits").cast("decimal(20,2)").alias("credits_earned"), F.sum("cost").cast("decimal(20,2)").alias("credits_spent"))
+    # One row per member and month, so the window stays short for the busiest member too.
+    so_far = Window.partitionBy("user_id").orderBy(F.col("month").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    closing = F.col("balance") + F.sum(F.col("credits_earned") - F.col("credits_spent")).over(so_far)
+    return (
+        months.join(ledger.users.select("user_id", "balance"), "user_id").withColumn("closing", closing)
+        .select("user_id", "month",
+                (F.col("closing") - F.col("credits_earned") + F.col("credits_spent")).cast("decimal(20,2)").alias("opening_balance"),
+                "credits_earned", "credits_spent", F.col("closing").cast("decimal(20,2)").alias("closing_balance"))
+    )
 
 
 def user_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,43 +195,50 @@ def usage_history(spark: SparkSession, folder: str) -> DataFrame:
     return _full(spark, folder).history()
 
 
-def ledger_invariants(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-checks of a full run: balances, stock, emissions and audit rows
-    against the entries that caused them.  A correct ledger shows 0 violations."""
+def ledger_invariants(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Cross-checks of the ledger that a full run wrote: balances, stock, emissions and
+    audit rows against the entries that caused them.  A correct ledger shows 0 violations."""
     ledger = _full(spark, folder)
-    users = ledger.final_users().select("user_id", "balance", "opening_balance")
-    credits = ledger.trip_credits().groupBy("user_id").agg(F.sum("amount").alias("_c"))
-    spent = ledger.redemptions().groupBy("user_id").agg(F.sum("credits_spent").alias("_d"))
-    bal = users.join(credits, on="user_id", how="left").join(spent, on="user_id", how="left")
-    expected = F.col("opening_balance") + F.coalesce(F.col("_c"), F.lit(0)) - F.coalesce(F.col("_d"), F.lit(0))
-    balance = bal.agg(
-        F.lit("BALANCE").alias("invariant"), F.count(F.lit(1)).alias("checked"),
-        F.sum((F.col("balance") != expected).cast("long")).alias("violations"),
-    )
-    rewards = ledger.final_rewards().select("reward_id", "stock", "opening_stock")
-    taken = ledger.redemptions().groupBy("reward_id").agg(F.count(F.lit(1)).alias("_t"))
-    stock = rewards.join(taken, on="reward_id", how="left").agg(
-        F.lit("STOCK").alias("invariant"), F.count(F.lit(1)).alias("checked"),
-        F.sum((F.col("stock") != F.col("opening_stock") - F.coalesce(F.col("_t"), F.lit(0))).cast("long"))
-        .alias("violations"),
-    )
-    accrued = ledger.accrued_trips.select("trip_id")
-    em = ledger.emissions().groupBy("trip_id").agg(F.count(F.lit(1)).alias("_e"))
-    cr = ledger.trip_credits().groupBy("trip_id").agg(F.count(F.lit(1)).alias("_k"))
-    emission = accrued.join(em, on="trip_id", how="left").join(cr, on="trip_id", how="left").agg(
-        F.lit("EMISSION").alias("invariant"), F.count(F.lit(1)).alias("checked"),
-        F.sum(((F.coalesce(F.col("_e"), F.lit(0)) != 1) | (F.coalesce(F.col("_k"), F.lit(0)) != 1)).cast("long"))
-        .alias("violations"),
+    written = ledger.publish(store)
+    return invariants_of(ledger, {name: written.read(name) for name in (
+        "users", "rewards", "credits", "emissions", "redemptions", "history")})
+
+
+def invariants_of(ledger: Ledger, stored: dict[str, DataFrame]) -> DataFrame:
+    """Compare stored tables with each other, with the opening snapshots and with what was accrued and accepted."""
+
+    def tally(name: str, rows: DataFrame, violated: Column) -> DataFrame:
+        return rows.agg(F.lit(name).alias("invariant"), F.count(F.lit(1)).alias("checked"),
+                        F.coalesce(F.sum(F.coalesce(violated, F.lit(True)).cast("long")), F.lit(0)).alias("violations"))
+
+    def known(column: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(0))
+
+    trip_credits = stored["credits"].join(ledger.grants.select("credit_id"), "credit_id", "left_anti").filter(
+        F.col("source") == S.TRIP_SOURCE)
+    earned = trip_credits.groupBy("user_id").agg(F.sum("amount").alias("earned"))
+    spent = stored["redemptions"].groupBy("user_id").agg(F.sum("credits_spent").alias("spent"))
+    members = (
+        ledger.users.select("user_id", F.col("balance").alias("opening"))
+        .join(stored["users"].select("user_id", "balance"), "user_id", "left")
+        .join(earned, "user_id", "left").join(spent, "user_id", "left")
     )
-    causes = ledger.accrued_trips.select("seq").unionByName(ledger.accepted.select("seq"))
-    hist = ledger.history().groupBy("seq").agg(F.count(F.lit(1)).alias("_h"))
-    audit = causes.join(hist, on="seq", how="left").agg(
-        F.lit("AUDIT").alias("invariant"), F.count(F.lit(1)).alias("checked"),
-        F.sum((F.coalesce(F.col("_h"), F.lit(0)) != 1).cast("long")).alias("violations"),
+    taken = stored["redemptions"].groupBy("reward_id").agg(F.count(F.lit(1)).alias("taken"))
+    rewards = (
+        ledger.rewards.select("reward_id", F.col("stock").alias("opening"))
+        .join(stored["rewards"].select("reward_id", "stock"), "reward_id", "left").join(taken, "reward_id", "left")
     )
-    out = reduce(DataFrame.unionByName, [balance, stock, emission, audit])
-    return out.select("invariant", F.col("checked").cast("long"),
-                      F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
+    per_trip = [rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias(name))
+                for name, rows in (("emissions", stored["emissions"]), ("credits", trip_credits))]
+    trips = reduce(lambda t, n: t.join(n, "trip_id", "left"), per_trip, ledger.accrued_trips.select("trip_id"))
+    messages = stored["history"].groupBy("seq").agg(F.count(F.lit(1)).alias("messages"))
+    causes = ledger.accrued_trips.select("seq").unionByName(ledger.accepted.select("seq")).join(messages, "seq", "left")
+    return reduce(DataFrame.unionByName, [
+        tally("BALANCE", members, F.col("balance") != F.col("opening") + known("earned") - known("spent")),
+        tally("STOCK", rewards, F.col("stock") != F.col("opening") - known("taken")),
+        tally("EMISSION", trips, (known("emissions") != 1) | (known("credits") != 1)),
+        tally("AUDIT", causes, known("messages") != 1),
+    ])
 
 
 def co2_by_mode_type_of(accrued: DataFrame) -> DataFrame:

@@ -8,9 +8,14 @@ committed batches only, so they never see a half-written batch.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenmiles.operators.ordering import checkpoint_dir
+
 
 class LedgerStore:
     """Batch-partitioned ledger tables under one root folder."""
@@ -19,37 +24,46 @@ class LedgerStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> LedgerStore:
+        """The ledger under ``root``, or a new one in the shared folder."""
+        return cls(spark, root or f"{checkpoint_dir(spark)}/ledgers/{uuid.uuid4().hex}")
+
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def write_batch(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write every table of one batch, then mark the batch committed."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        """Write every table of one batch, then mark the batch committed.
+
+        A batch that was committed before is left as it is.
+        """
+        if self.has(batch_id):
+            return
+        with ThreadPoolExecutor(4) as writers:
+            list(writers.map(
+                lambda t: t[1].write.mode("overwrite").parquet(f"{self._path(t[0])}/batch_id={batch_id}"), tables.items()))
+        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("committed"))
         marker.write.mode("overwrite").parquet(f"{self._path('_commits')}/at={batch_id}")
 
-    def committed(self) -> list[int]:
-        """Ids of committed batches (a small list: one row per batch)."""
-        try:
-            rows = self.spark.read.parquet(self._path("_commits")).select("batch_id").collect()
-        except Exception as err:  # no batch committed yet
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return sorted({r.batch_id for r in rows})
+    def _exists(self, path: str) -> bool:
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch is committed."""
+        return self._exists(f"{self._path('_commits')}/at={batch_id}/_SUCCESS")
 
     def read(self, table: str, schema: str | None = None, upto: int | None = None) -> DataFrame:
-        """All committed partitions of a table (up to batch ``upto``), as one frame."""
-        ids = [b for b in self.committed() if upto is None or b <= upto]
-        if not ids:
+        """All committed partitions of a table (up to batch ``upto``), as one frame.
+
+        ``schema`` describes the table where no batch has written it yet.
+        """
+        if not (self._exists(self._path("_commits")) and self._exists(self._path(table))):
             if schema is None:
                 raise ValueError(f"table {table!r} has no committed batch")
             return self.spark.createDataFrame([], schema)
-        try:
-            df = self.spark.read.parquet(self._path(table))
-        except Exception as err:  # no committed batch wrote this table
-            if schema is not None and ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
-                return self.spark.createDataFrame([], schema)
-            raise
-        return df.filter(F.col("batch_id").isin(ids))
+        commits = self.spark.read.parquet(self._path("_commits")).select("committed")
+        rows = self.spark.read.parquet(self._path(table))
+        if upto is not None:
+            rows = rows.filter(F.col("batch_id") <= upto)
+        return rows.join(commits, rows["batch_id"] == commits["committed"], "left_semi")

@@ -31,9 +31,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from greenmiles import schema as S
 from greenmiles.functions import cents, month_start, trip_audit_text
 from greenmiles.operators.accrual import STORED, classify_trips, rejected_rows
-from greenmiles.operators.ordering import checkpoint_dir
+from greenmiles.operators.ordering import checkpoint_dir, materialize, moment
 from greenmiles.operators.settlement import INTERLEAVED, TRIPS_ONLY, settle
-from greenmiles.plans.ledger import Ledger
+from greenmiles.plans.ledger import Ledger, processing_time
 from greenmiles.sources.feeds import read_feeds
 from greenmiles.sources.store import LedgerStore
 
@@ -65,30 +65,15 @@ def activity_rows(trips: DataFrame, requests: DataFrame | None) -> DataFrame:
     return t.unionByName(r)
 
 
-def stage_activity(activity: DataFrame, landing: str, files: int) -> list[str]:
-    """Deliver activity rows into a landing folder as parquet files, one per
-    seq range, so that a file stream reads them in arrival order.
+def stage_activity(activity: DataFrame, staging: str, files: int) -> list[str]:
+    """Write activity as about ``files`` Parquet files, one for each range of ``seq``.
 
-    Ranges come from a deterministic bucket of ``seq`` (equal widths between
-    the smallest and largest seq), so every row lands in exactly one file.
-    Returns the names of the files written, in seq order.
+    All rows of a ``seq`` are in one file.  Returns the files' paths in seq order.
     """
-    lo, hi = activity.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
-        return []
-    width = (hi - lo) // files + 1
-    bucketed = activity.withColumn("_chunk", F.expr(f"(seq - ({lo})) div {width}"))
-    bucketed.write.mode("overwrite").partitionBy("_chunk").parquet(f"{landing}/_by_range")
-    present = {
-        r["_chunk"] for r in
-        activity.sparkSession.read.parquet(f"{landing}/_by_range").select("_chunk").distinct().collect()
-    }
-    written = []
-    for part in sorted(present):
-        chunk = activity.sparkSession.read.schema(ACTIVITY).parquet(f"{landing}/_by_range/_chunk={part}")
-        chunk.coalesce(1).write.mode("overwrite").parquet(f"{landing}/chunk{part:05d}")
-        written.append(f"chunk{part:05d}")
-    return written
+    activity.repartitionByRange(files, "seq").write.parquet(staging)
+    where = activity.sparkSession._jvm.org.apache.hadoop.fs.Path(staging)
+    listed = where.getFileSystem(activity.sparkSession.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return sorted(str(f.getPath()) for f in listed if f.getPath().getName().startswith("part-"))
 
 
 @dataclass
@@ -137,7 +122,7 @@ class ActivityProcessor:
         ).drop("_t")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.committed():
+        if self.store.has(batch_id):
             return
         users = self._balances(batch_id)
         rewards = self._rewards(batch_id)
@@ -149,7 +134,8 @@ class ActivityProcessor:
         classified = classify_trips(trips, users, self.ledger.modes)
         result = settle(classified, users, rewards, requests, INTERLEAVED if self.with_requests else TRIPS_ONLY,
                         stored_trip_ids=stored_before.select("trip_id"))
-        verdicts = result.trips
+        verdicts = materialize(result.trips)
+        now = moment(processing_time())
         stored = verdicts.filter(F.col("verdict") == F.lit(STORED))
         accrued = stored.filter(F.col("accrued"))
 
@@ -168,6 +154,11 @@ class ActivityProcessor:
                 F.when(F.col("accrued"), F.col("credits").cast("decimal(10,2)")).alias("credits"),
             ),
             "trip_rejects": rejects,
+            "emissions": accrued.select(
+                "seq", "trip_id", F.col("co2_avoided_kg").cast("decimal(10,4)").alias("co2_avoided_kg"), now.alias("computed_ts")),
+            "credits": accrued.select(
+                "seq", "user_id", "trip_id", F.col("credits").cast("decimal(10,2)").alias("amount"),
+                F.lit(S.TRIP_SOURCE).alias("source"), now.alias("credit_ts")),
             "history": accrued.select(
                 "seq", "user_id", F.lit(S.ACTION_TRIP).alias("action"),
                 trip_audit_text("trip_id", "credits", "co2_avoided_kg").alias("description"),
@@ -179,10 +170,13 @@ class ActivityProcessor:
         }
         deltas = [credit_delta]
         if self.with_requests:
-            outcomes = result.requests
+            outcomes = materialize(result.requests)
             accepted = outcomes.filter(F.col("outcome") == F.lit("ACCEPTED"))
             deltas.append(accepted.groupBy("user_id").agg((-F.sum(cents("cost"))).alias("delta")))
             tables["request_outcomes"] = outcomes.select("seq", "request_ts", "user_id", "reward_id", "outcome", "cost")
+            tables["redemptions"] = accepted.select(
+                "seq", "user_id", "reward_id", F.col("cost").alias("credits_spent"),
+                F.lit(S.REDEMPTION_DONE).alias("status"), now.alias("redeemed_ts"))
             tables["stock_changes"] = accepted.groupBy("reward_id").agg(F.count(F.lit(1)).alias("taken"))
             tables["history"] = tables["history"].unionByName(accepted.select(
                 "seq", "user_id", F.lit(S.ACTION_REDEMPTION).alias("action"),
@@ -215,7 +209,7 @@ def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamSta
     store = LedgerStore(spark, state.tables)
     processor = ActivityProcessor(spark, store, ledger, with_requests)
     source = (
-        spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", 1).parquet(f"{state.landing}/*")
+        spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", 1).parquet(state.landing)
     )
     query = (
         source.writeStream.foreachBatch(processor)
@@ -238,18 +232,27 @@ def stream_ledger(spark: SparkSession, folder: str, with_requests: bool = True,
     feeds = read_feeds(spark, folder)
     activity = activity_rows(feeds.trips, feeds.redemption_requests if with_requests else None)
     state = StreamState(new_stream_root(spark))
-    staging = f"{state.root}/staging"
-    parts = stage_activity(activity, staging, files)
-    first = parts if restart_after is None else parts[:restart_after]
-    _deliver(spark, staging, state.landing, first)
+    parts = stage_activity(activity, f"{state.root}/staging", files)
+    first = len(parts) if restart_after is None else restart_after
+    _deliver(spark, state.landing, parts, range(min(first, len(parts))))
     store = run_activity_stream(spark, folder, state, with_requests)
-    if restart_after is not None:
-        _deliver(spark, staging, state.landing, parts[restart_after:])
+    if first < len(parts):
+        _deliver(spark, state.landing, parts, range(first, len(parts)))
         store = run_activity_stream(spark, folder, state, with_requests)
     return Ledger.from_folder(spark, folder, INTERLEAVED), store
 
 
-def _deliver(spark: SparkSession, staging: str, landing: str, parts: list[str]) -> None:
-    """Copy staged files into the landing folder, one file per part, in order."""
-    for part in parts:
-        spark.read.parquet(f"{staging}/{part}").coalesce(1).write.mode("overwrite").parquet(f"{landing}/{part}")
+def _deliver(spark: SparkSession, landing: str, parts: list[str], which: range) -> None:
+    """Move staged files into the landing folder.
+
+    A file stream takes files by their modification time, so each file gets a
+    time of its own that follows the order of ``seq``.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(landing)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    for i in which:
+        part = hadoop.Path(parts[i])
+        fs.setTimes(part, 1_000_000_000_000 + i * 1000, -1)
+        fs.rename(part, hadoop.Path(f"{landing}/{i:06d}.parquet"))

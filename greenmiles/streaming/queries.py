@@ -12,19 +12,24 @@ from greenmiles.streaming.activity import stream_ledger
 TRIPS = "seq long, trip_id long, user_id long, mode_id long, mode_type string, distance_km decimal(8,2), " \
         "trip_ts timestamp_ntz, status string, accrued boolean, co2_avoided_kg decimal(10,4), " \
         "credits decimal(10,2), batch_id long"
+CHANGES = "user_id long, delta long, batch_id long"
+OUTCOMES = "seq long, request_ts timestamp_ntz, user_id long, reward_id long, outcome string, " \
+           "cost decimal(10,2), batch_id long"
+TOTALS = "mode_type string, month date, trips long, total_km decimal(18,2), co2_kg decimal(20,4), " \
+         "credits decimal(20,2), batch_id long"
 
 
 def stream_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Stream trips and requests through the ledger (stopping and resuming once)
     and publish each member's final balance, lifetime credits, spend and trips."""
     ledger, store = stream_ledger(spark, folder, with_requests=True)
-    changes = store.read("balance_changes").groupBy("user_id").agg(F.sum("delta").alias("_d"))
+    changes = store.read("balance_changes", CHANGES).groupBy("user_id").agg(F.sum("delta").alias("_d"))
     trips = store.read("stored_trips", TRIPS)
     per_trip = trips.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("trips_stored"), F.sum("credits").alias("_trip_credits")
     )
     grants = ledger.grants.groupBy("user_id").agg(F.sum("amount").alias("_grants"))
-    outcomes = store.read("request_outcomes")
+    outcomes = store.read("request_outcomes", OUTCOMES)
     spent = outcomes.filter(F.col("outcome") == "ACCEPTED").groupBy("user_id").agg(F.sum("cost").alias("_spent"))
     users = ledger.users.select("user_id", "balance")
     return (
@@ -66,14 +71,14 @@ def stream_co2_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def stream_platform_co2(spark: SparkSession, folder: str) -> DataFrame:
     """The running platform-wide CO2 total once the trip stream is consumed."""
     _, store = stream_ledger(spark, folder, with_requests=False)
-    partial = store.read("monthly_mode_totals", "co2_kg decimal(20,4), batch_id long")
+    partial = store.read("monthly_mode_totals", TOTALS)
     return partial.agg(F.round(F.sum("co2_kg"), 3).cast("decimal(20,3)").alias("co2_total_kg"))
 
 
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's outcome, decided once as the activity stream reaches it."""
     _, store = stream_ledger(spark, folder, with_requests=True)
-    return store.read("request_outcomes").select("seq", "user_id", "reward_id", "outcome")
+    return store.read("request_outcomes", OUTCOMES).select("seq", "user_id", "reward_id", "outcome")
 
 
 def stream_trip_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +93,7 @@ def stream_monthly_co2_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly CO2 per mode type, kept as per-batch partial totals and summed;
     late trips update the month they were made in."""
     _, store = stream_ledger(spark, folder, with_requests=False)
-    partial = store.read("monthly_mode_totals")
+    partial = store.read("monthly_mode_totals", TOTALS)
     return partial.groupBy("mode_type", "month").agg(
         F.sum("trips").cast("long").alias("trips"),
         F.sum("total_km").cast("decimal(18,2)").alias("total_km"),
