@@ -22,13 +22,13 @@ iterates:
    trip id's stored row among the rows the fold did not refuse for overflow;
 4. repeat until nothing changes.
 
-Every round extends the prefix of events whose outcome is final, so the fixed
-point is the one-at-a-time answer.  The number of rounds is capped and the
-engine raises rather than return an unconverged answer.
+Every round extends the prefix of events whose outcome is final, so the loop
+ends, and its fixed point is the one-at-a-time answer.
 
-Members who never ask for a reward and cannot reach the balance ceiling
-(opening balance plus all their possible trip credits fits) skip the fold:
-all their trips accrue.  That keeps the heavy trip traffic out of Python.
+Only requests, and the trips of members who might reach the balance ceiling,
+are folded.  All other trips accrue whatever happens; Spark sums their credits
+between two requests of the member, and the fold sees one gain for each.  That
+keeps the trip traffic out of Python, the busiest member's included.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -284,14 +284,17 @@ def settle(
     if with_requests:
         screened = materialize(screen_static(requests, users, rewards))
         asking = screened.filter(F.col("known_user")).select("user_id").distinct()
-        fold_users = materialize(at_risk.unionByName(asking).distinct())
         cutoffs = _initial_cutoffs(rewards)
     else:
         screened = None
-        fold_users = materialize(at_risk)
         cutoffs = None
-    fold_cands = cands.filter(F.col("confirmed")).join(fold_users, on="user_id", how="left_semi")
-    fold_cands = materialize(fold_cands)
+    at_risk = materialize(at_risk)
+    fold_cands = materialize(cands.filter(F.col("confirmed")).join(at_risk, on="user_id", how="left_semi"))
+    if with_requests:
+        # Trips of all others who ask for a reward only matter as sums between requests.
+        calm = asking.join(at_risk, on="user_id", how="left_anti")
+        calm_cands = materialize(cands.filter(F.col("confirmed")).join(calm, on="user_id", how="left_semi"))
+        calm_requests = screened.join(calm, on="user_id", how="left_semi").select("user_id", "seq")
     probes = too_big.join(openings, on="user_id", how="inner").select(
         "user_id", "opening", F.lit(trip_phase).alias("phase"), "seq", F.lit(PROBE).alias("kind"),
         "amount", F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code"),
@@ -299,11 +302,12 @@ def settle(
 
     excluded = spark.createDataFrame([], "seq long")
     folded = spark.createDataFrame([], FOLD_OUTPUT)
-    if not with_requests and fold_users.isEmpty():
+    if not with_requests and at_risk.isEmpty():
         # Accrual alone and nobody can reach the ceiling: every stored row
         # accrues and there is nothing to replay.
         trips = _trip_verdicts(cls, cands, excluded)
         return Settlement(trips=trips, requests=None, cutoffs=cutoffs, rounds=0, folded=folded)
+    gains = None
     for rounds in count(1):  # each round fixes at least the next outcome for good
         usable = cands.join(excluded, on="seq", how="left_anti")
         primary = usable.groupBy("trip_id").agg(F.min("seq").alias("seq")).withColumn("_primary", F.lit(True))
@@ -334,7 +338,12 @@ def settle(
                     "static_code",
                 )
             )
-            events = events.unionByName(req_events)
+            if gains is None:
+                stored = calm_cands.join(primary.select("seq"), on="seq", how="left_semi")
+                gains = materialize(_gains(stored, calm_requests, order))
+            events = events.unionByName(req_events).unionByName(gains.join(openings, on="user_id", how="inner").select(
+                "user_id", "opening", F.lit(0).alias("phase"), "seq", F.lit(TRIP).alias("kind"), "amount",
+                F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code")))
         events = events.select([F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
         folded = materialize(run_fold(events))
 
@@ -346,14 +355,15 @@ def settle(
             new_excluded.join(excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
             excluded.join(new_excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
         ]
+        changed = not reduce(DataFrame.unionByName, diffs).isEmpty()
         if with_requests:
+            gains = None if changed else gains
             new_cutoffs = materialize(_next_cutoffs(folded, screened, rewards))
-            diffs.append(
+            changed = changed or not (
                 new_cutoffs.alias("n").join(cutoffs.alias("o"), on="reward_id")
-                .filter(F.col("n.cutoff") != F.col("o.cutoff")).select(F.lit(1).alias("_d"))
+                .filter(F.col("n.cutoff") != F.col("o.cutoff")).isEmpty()
             )
             cutoffs = new_cutoffs
-        changed = not reduce(DataFrame.unionByName, diffs).isEmpty()
         excluded = new_excluded
         if not changed:
             break
@@ -363,6 +373,22 @@ def settle(
     return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds, folded=folded)
 
 
+def _gains(trips: DataFrame, requests: DataFrame, order: str) -> DataFrame:
+    """Credits that members gained before each of their requests and after the one before it.
+
+    One row ``user_id``, ``seq``, ``amount`` for each request, or for each member
+    if all trips come first.  A busy member's trips are summed in many tasks.
+    """
+    if order == TRIPS_FIRST:
+        return trips.groupBy("user_id").agg(F.sum("amount").alias("amount")).select(
+            "user_id", F.lit(0).cast("long").alias("seq"), "amount")
+    rows = trips.select("user_id", "seq", "amount", F.lit(False).alias("asks")).unionByName(
+        requests.select("user_id", "seq", F.lit(0).cast("long").alias("amount"), F.lit(True).alias("asks")))
+    totals = running_total(rows, ["user_id"], ["seq"], F.col("amount"), out="total").filter("asks")
+    earlier = F.lag("total", 1, 0).over(Window.partitionBy("user_id").orderBy("seq"))
+    return totals.select("user_id", "seq", (F.col("total") - earlier).alias("amount"))
+
+
 def _next_cutoffs(folded: DataFrame, screened: DataFrame, rewards: DataFrame) -> DataFrame:
     """Each reward's cut-off: the seq of its k-th affordable request (k = stock)."""
     affordable = folded.filter((F.col("kind") == REQUEST) & F.col("affordable")).select("seq").join(
