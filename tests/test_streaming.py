@@ -27,3 +27,10 @@ def test_stream_matches_batch(spark, write_feeds):
     _same(streams.stream_request_outcomes(spark, folder),
           redemption.settle_requests(spark, folder).select("seq", "user_id", "reward_id", "outcome"))
     _same(streams.stream_trip_quarantine(spark, folder), accrual.trip_rejections(spark, folder))
+
+
+def test_stream_without_activity_keeps_opening_balances(spark, write_feeds):
+    folder = write_feeds(members=[member(1, "Ana", balance="7.00")])
+    rows = streams.stream_activity(spark, folder).collect()
+    assert [(r.user_id, float(r.balance), r.trips_stored) for r in rows] == [(1, 7.0, 0)]
+    assert streams.stream_monthly_co2_by_mode(spark, folder).count() == 0
