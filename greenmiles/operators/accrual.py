@@ -46,15 +46,21 @@ def rate_trips(trips: DataFrame, modes: DataFrame) -> DataFrame:
     """Attach the mode's current rates and compute CO2 and credits.
 
     ``trips`` must carry ``mode_id`` and a 2-place ``distance_km``.  The mode
-    catalogue is a small dimension; Spark broadcasts it by its size.
+    catalogue is a small dimension; Spark broadcasts it by its size.  Where it
+    holds several ``version`` of a mode, a trip gets the one in force at its
+    ``seq`` (``from_seq`` included, ``until_seq`` not).
     """
+    versions = [c for c in ("version", "from_seq", "until_seq") if c in modes.columns]
     rates = (
         modes.select(
             F.col("mode_id").alias("_mode"), "co2_kg_per_km", "credits_per_km",
-            F.col("mode_type").alias("_mode_type"),
+            F.col("mode_type").alias("_mode_type"), *versions,
         )
     )
-    rated = trips.join(rates, trips["mode_id"] == rates["_mode"], "left")
+    same = trips["mode_id"] == rates["_mode"]
+    if versions:
+        same &= (trips["seq"] >= rates["from_seq"]) & (trips["seq"] < rates["until_seq"])
+    rated = trips.join(rates, same, "left").drop("from_seq", "until_seq")
     return rated.withColumn(
         "co2_avoided_kg", trip_co2(F.col("distance_km"), F.col("co2_kg_per_km"))
     ).withColumn("credits", trip_credits(F.col("distance_km"), F.col("credits_per_km")))

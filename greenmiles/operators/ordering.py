@@ -15,7 +15,7 @@ The helpers here compute the same running totals as a distributed scan:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,24 +41,45 @@ def running_total(
     With ``value`` left out it is the 1-based position of the row in its key.
     ``ranges`` fixes the number of ranges; by default Spark chooses it by size.
     """
+    value = F.lit(1).cast("long") if value is None else value
+    return _scan(df, keys, order_cols, value, F.sum, lambda before, inside: F.coalesce(before, F.lit(0)) + inside, out, ranges)
+
+
+def running_peak(
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column, out: str = "peak", ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` of the same key up to and including this row."""
+    return _scan(df, keys, order_cols, value, F.max, F.greatest, out, ranges)
+
+
+def _scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    value: Column,
+    combine: Callable[[str], Column],
+    merge: Callable[[Column, Column], Column],
+    out: str,
+    ranges: int | None,
+) -> DataFrame:
+    """Running aggregate in ranges: ``combine`` inside each range, ``merge`` with all ranges before it."""
     keys = list(keys)
-    val = F.lit(1).cast("long") if value is None else value
-    counted = df.withColumn("_val", val)
+    counted = df.withColumn("_val", value)
     dealt = counted.repartitionByRange(ranges, *order_cols) if ranges else counted.repartitionByRange(*order_cols)
     d = materialize(dealt.withColumn("_bkt", F.spark_partition_id()))
-    totals = d.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_tot"))
+    totals = d.groupBy(*keys, "_bkt").agg(combine("_val").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    offsets = totals.withColumn("_off", combine("_tot").over(before)).drop("_tot")
     inside = (
         Window.partitionBy(*keys, "_bkt")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        d.withColumn("_sum", F.sum("_val").over(inside))
+        d.withColumn("_run", combine("_val").over(inside))
         .join(offsets, on=[*keys, "_bkt"], how="inner")
-        .withColumn(out, F.col("_off") + F.col("_sum"))
-        .drop("_bkt", "_val", "_off", "_sum")
+        .withColumn(out, merge(F.col("_off"), F.col("_run")))
+        .drop("_bkt", "_val", "_off", "_run")
     )
 
 

@@ -29,6 +29,11 @@ Only requests, and the trips of members who might reach the balance ceiling,
 are folded.  All other trips accrue whatever happens; Spark sums their credits
 between two requests of the member, and the fold sees one gain for each.  That
 keeps the trip traffic out of Python, the busiest member's included.
+
+With deliveries a reward can sell out, come back and sell out again, so each
+request has a cut-off of its own instead of one for its reward: whether stock is
+left just before it.  That needs no loop over deliveries, see
+:func:`_restocked_cutoffs`.
 """
 
 from __future__ import annotations
@@ -48,7 +53,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from greenmiles import schema as S
 from greenmiles.functions import cents
 from greenmiles.operators.accrual import STORED
-from greenmiles.operators.ordering import materialize, running_total
+from greenmiles.operators.ordering import materialize, running_peak, running_total
 
 # Outcome codes written by the fold.
 ACCRUED, OVERFLOW = 0, 1
@@ -182,7 +187,8 @@ class Settlement:
     and ``accrued`` (stored and confirmed).  ``requests``: every request with
     ``outcome``, ``cost`` and ``balance_after`` (NULL for unknown members).
     ``cutoffs``: reward_id and the seq of its last unit.  ``rounds``: fold
-    rounds used.
+    rounds used.  ``deliveries``: the deliveries given, with ``taken``: whether
+    the units fitted into the stock.
     """
 
     trips: DataFrame
@@ -190,6 +196,7 @@ class Settlement:
     cutoffs: DataFrame
     rounds: int
     folded: DataFrame | None = None
+    deliveries: DataFrame | None = None
 
 
 def _initial_cutoffs(rewards: DataFrame) -> DataFrame:
@@ -236,12 +243,15 @@ def settle(
     requests: DataFrame | None = None,
     order: str = TRIPS_ONLY,
     stored_trip_ids: DataFrame | None = None,
+    deliveries: DataFrame | None = None,
 ) -> Settlement:
     """Judge trips (and requests) as if handled one at a time in seq order.
 
     ``classified`` comes from :func:`greenmiles.operators.accrual.classify_trips`;
     ``users`` and ``rewards`` are the opening snapshots; ``stored_trip_ids``
-    holds trip ids stored by earlier batches (they make later rows duplicates).
+    holds trip ids stored by earlier batches (they make later rows duplicates);
+    ``deliveries`` (``seq``, ``reward_id``, ``units`` above 0, stored rewards only)
+    raise stock in between.
     """
     spark = classified.sparkSession
     with_requests = order != TRIPS_ONLY and requests is not None
@@ -284,7 +294,12 @@ def settle(
     if with_requests:
         screened = materialize(screen_static(requests, users, rewards))
         asking = screened.filter(F.col("known_user")).select("user_id").distinct()
-        cutoffs = _initial_cutoffs(rewards)
+        cutoff_key = "reward_id" if deliveries is None else "seq"
+        if deliveries is None:
+            cutoffs = _initial_cutoffs(rewards)
+        else:
+            cutoffs = requests.select("seq").unionByName(deliveries.select("seq")).withColumn(
+                "cutoff", F.lit(UNLIMITED).cast("long"))
     else:
         screened = None
         cutoffs = None
@@ -328,8 +343,7 @@ def settle(
         if with_requests:
             req_events = (
                 screened.filter(F.col("known_user"))
-                .join(cutoffs.withColumnRenamed("reward_id", "_rid"),
-                      F.col("reward_id") == F.col("_rid"), "left")
+                .join(cutoffs.withColumnRenamed(cutoff_key, "_cut"), F.col(cutoff_key) == F.col("_cut"), "left")
                 .select(
                     "user_id", "opening", F.lit(request_phase).alias("phase"), "seq",
                     F.lit(REQUEST).alias("kind"),
@@ -358,9 +372,11 @@ def settle(
         changed = not reduce(DataFrame.unionByName, diffs).isEmpty()
         if with_requests:
             gains = None if changed else gains
-            new_cutoffs = materialize(_next_cutoffs(folded, screened, rewards))
+            new_cutoffs = materialize(
+                _next_cutoffs(folded, screened, rewards) if deliveries is None
+                else _restocked_cutoffs(folded, screened, rewards, deliveries, cutoffs))
             changed = changed or not (
-                new_cutoffs.alias("n").join(cutoffs.alias("o"), on="reward_id")
+                new_cutoffs.alias("n").join(cutoffs.alias("o"), on=cutoff_key)
                 .filter(F.col("n.cutoff") != F.col("o.cutoff")).isEmpty()
             )
             cutoffs = new_cutoffs
@@ -369,8 +385,10 @@ def settle(
             break
 
     trips = _trip_verdicts(cls, cands, excluded)
-    req_out = _request_outcomes(screened, folded, cutoffs) if with_requests else None
-    return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds, folded=folded)
+    req_out = _request_outcomes(screened, folded, cutoffs, cutoff_key) if with_requests else None
+    if deliveries is not None:
+        deliveries = deliveries.join(cutoffs, on="seq").withColumn("taken", F.col("cutoff") == UNLIMITED).drop("cutoff")
+    return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds, folded=folded, deliveries=deliveries)
 
 
 def _gains(trips: DataFrame, requests: DataFrame, order: str) -> DataFrame:
@@ -407,6 +425,30 @@ def _next_cutoffs(folded: DataFrame, screened: DataFrame, rewards: DataFrame) ->
     )
 
 
+def _restocked_cutoffs(
+    folded: DataFrame, screened: DataFrame, rewards: DataFrame, deliveries: DataFrame, cutoffs: DataFrame,
+) -> DataFrame:
+    """Whether each request finds stock and each delivery fits: ``seq`` and a cut-off of all or nothing.
+
+    Let every affordable request take a unit, in stock or not.  Where that puts the
+    stock below zero, the deepest point so far counts the requests that went away
+    empty-handed; adding it back gives the true stock.  So two running aggregates
+    per reward replace a replay.
+    """
+    stock = rewards.select("reward_id", F.col("stock").cast("long").alias("_stock"))
+    wanted = folded.filter((F.col("kind") == REQUEST) & F.col("affordable")).select("seq", F.lit(-1).cast("long").alias("_change"))
+    asked = screened.select("seq", "reward_id").join(wanted, on="seq", how="left").withColumn("units", F.lit(0))
+    brought = deliveries.select("seq", "reward_id", "units").join(cutoffs, on="seq").withColumn(
+        "_change", F.when(F.col("cutoff") == UNLIMITED, F.col("units").cast("long"))).drop("cutoff")
+    events = asked.unionByName(brought).join(stock, on="reward_id").withColumn("_change", F.coalesce("_change", F.lit(0)))
+    free = running_total(events, ["reward_id"], ["seq"], F.col("_change"), out="_total").withColumn(
+        "_free", F.col("_stock") + F.col("_total") - F.col("_change"))
+    short = running_peak(free, ["reward_id"], ["seq"], -F.col("_free"), out="_short")
+    left = F.col("_free") + F.greatest(F.col("_short"), F.lit(0))
+    closed = F.when(F.col("units") > 0, left + F.col("units") > S.MAX_STOCK).otherwise(left <= 0)
+    return short.select("seq", F.when(closed, F.lit(NEVER)).otherwise(F.lit(UNLIMITED)).cast("long").alias("cutoff"))
+
+
 def _trip_verdicts(cls: DataFrame, cands: DataFrame, excluded: DataFrame) -> DataFrame:
     """Final verdict per distinct trip row once the iteration has settled."""
     usable = cands.join(excluded, on="seq", how="left_anti")
@@ -427,14 +469,14 @@ def _trip_verdicts(cls: DataFrame, cands: DataFrame, excluded: DataFrame) -> Dat
     )
 
 
-def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame, cutoff_key: str) -> DataFrame:
     """Outcome of every request, joining the fold (known members) with the
     stock test alone (unknown members, who can afford nothing)."""
     fold_req = folded.filter(F.col("kind") == REQUEST).select(
         "seq", F.col("code").alias("_code"), F.col("balance_after").alias("_after")
     )
-    cut = cutoffs.withColumnRenamed("reward_id", "_rid")
-    j = screened.join(fold_req, on="seq", how="left").join(cut, F.col("reward_id") == F.col("_rid"), "left")
+    cut = cutoffs.withColumnRenamed(cutoff_key, "_cut")
+    j = screened.join(fold_req, on="seq", how="left").join(cut, F.col(cutoff_key) == F.col("_cut"), "left")
     unknown_code = (
         F.when(F.col("static_code") >= 0, F.col("static_code"))
         .when(F.col("seq") > F.col("cutoff"), F.lit(OUT_OF_STOCK))
@@ -451,19 +493,20 @@ def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame
     )
 
 
-def stock_after(outcomes: DataFrame) -> DataFrame:
+def stock_after(outcomes: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Add ``stock_after``: the reward's stock right after each request.
 
     A distributed running count of accepted requests per reward, so the
-    reward that draws a third of all requests is not one task.
+    reward that draws a third of all requests is not one task.  ``deliveries``
+    are those of a :class:`Settlement`.
     """
-    found = outcomes.filter(F.col("opening_stock").isNotNull())
-    counted = running_total(
-        found, ["reward_id"], ["seq"],
-        value=F.when(F.col("outcome") == F.lit("ACCEPTED"), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        out="_taken",
-    )
-    counted = counted.withColumn("stock_after", (F.col("opening_stock") - F.col("_taken")).cast("int")).drop("_taken")
+    found = outcomes.filter(F.col("opening_stock").isNotNull()).withColumn(
+        "_change", F.when(F.col("outcome") == F.lit("ACCEPTED"), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    if deliveries is not None:
+        found = found.unionByName(deliveries.filter("taken").select(
+            "seq", "reward_id", F.col("units").cast("long").alias("_change")), allowMissingColumns=True)
+    counted = running_total(found, ["reward_id"], ["seq"], F.col("_change"), out="_total").filter(F.col("opening_stock").isNotNull())
+    counted = counted.withColumn("stock_after", (F.col("opening_stock") + F.col("_total")).cast("int")).drop("_total", "_change")
     missing = outcomes.filter(F.col("opening_stock").isNull()).withColumn("stock_after", F.lit(None).cast("int"))
     return counted.unionByName(missing)
 

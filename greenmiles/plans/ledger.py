@@ -15,8 +15,9 @@ projection or aggregate of it, so all outputs agree and none recomputes it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ from greenmiles.operators.settlement import (
     INTERLEAVED,
     TRIPS_FIRST,
     TRIPS_ONLY,
+    UNLIMITED,
     Settlement,
     settle,
     stock_after,
 )
+from greenmiles.operators.updates import mode_versions, stock_deliveries
 from greenmiles.sources.feeds import Feeds, read_feeds
 from greenmiles.sources.store import LedgerStore
 
@@ -51,11 +54,40 @@ def processing_time() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
+@dataclass(frozen=True)
+class Opening:
+    """What earlier runs stored: snapshots, the trips, and the last id of each numbered table."""
+
+    users: DataFrame
+    modes: DataFrame
+    rewards: DataFrame
+    trips: DataFrame
+    last_ids: dict[str, int]
+
+    @classmethod
+    def stored_in(cls, store: LedgerStore) -> Opening:
+        ids = {"emissions": "emission_id", "credits": "credit_id", "redemptions": "redemption_id", "history": "history_id"}
+        tops = reduce(DataFrame.unionByName, [
+            store.read(table, f"{column} long").agg(F.lit(table).alias("name"), F.max(column).alias("top"))
+            for table, column in ids.items()])
+        return cls(store.snapshot("users"), store.snapshot("modes"), store.snapshot("rewards"),
+                   store.read("trips", "trip_id long"), {r.name: r.top or 0 for r in tops.collect()})
+
+
 class Ledger:
-    """A ledger run over one delivery of raw feeds."""
+    """A ledger run over one delivery of raw feeds.
+
+    It starts from the delivered members, modes and rewards, or from the
+    ``opening`` that earlier runs stored.  On the way, ``rate_changes`` replace
+    the rates of modes and ``deliveries`` raise the stock of rewards.
+    """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, order: str = INTERLEAVED,
-                 now: datetime | None = None):
+                 now: datetime | None = None, opening: Opening | None = None,
+                 rate_changes: DataFrame | None = None, deliveries: DataFrame | None = None):
+        self.opening = opening
+        self.rate_changes = rate_changes
+        self.deliveries = deliveries
         self.spark = spark
         self.feeds = feeds
         self.order = order
@@ -85,19 +117,28 @@ class Ledger:
     @cached_property
     def users(self) -> DataFrame:
         """Opening users snapshot: members as the validated load stores them."""
-        return materialize(self.members_load.stored)
+        return self.opening.users if self.opening else materialize(self.members_load.stored)
 
     @cached_property
     def modes(self) -> DataFrame:
-        return materialize(self.modes_load.stored)
+        return self.opening.modes if self.opening else materialize(self.modes_load.stored)
 
     @cached_property
     def rewards(self) -> DataFrame:
-        return materialize(self.rewards_load.stored)
+        return self.opening.rewards if self.opening else materialize(self.rewards_load.stored)
+
+    @cached_property
+    def mode_rates(self) -> DataFrame:
+        """The modes, one row per version of their rates if these change."""
+        return self.modes if self.rate_changes is None else materialize(mode_versions(self.rate_changes, self.modes).stored)
+
+    @cached_property
+    def deliveries_load(self) -> Loaded | None:
+        return None if self.deliveries is None else stock_deliveries(self.deliveries, self.rewards)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_trips(self.feeds.trips, self.users, self.modes)
+        return classify_trips(self.feeds.trips, self.users, self.mode_rates)
 
     @cached_property
     def plain_trips(self) -> DataFrame:
@@ -120,11 +161,12 @@ class Ledger:
     @cached_property
     def settlement(self) -> Settlement:
         requests = None if self.order == TRIPS_ONLY else self.feeds.redemption_requests
-        result = settle(self.classified, self.users, self.rewards, requests, self.order)
+        result = settle(self.classified, self.users, self.rewards, requests, self.order,
+                        self.opening.trips if self.opening else None,
+                        self.deliveries_load and materialize(self.deliveries_load.stored))
         trips = materialize(result.trips)
         outcomes = materialize(result.requests) if result.requests is not None else None
-        return Settlement(trips=trips, requests=outcomes, cutoffs=result.cutoffs, rounds=result.rounds,
-                          folded=result.folded)
+        return replace(result, trips=trips, requests=outcomes)
 
     @property
     def trip_verdicts(self) -> DataFrame:
@@ -158,13 +200,16 @@ class Ledger:
         return self.outcomes.filter(F.col("outcome") == F.lit("ACCEPTED"))
 
     def outcomes_with_stock(self) -> DataFrame:
-        return stock_after(self.outcomes)
+        return stock_after(self.outcomes, self.settlement.deliveries)
 
     # ---- ledger tables -----------------------------------------------------
-    def emissions(self, after: int = 0) -> DataFrame:
-        """One emission entry per accrued trip, ids in seq order after ``after``."""
+    def _last_id(self, table: str) -> int:
+        return self.opening.last_ids[table] if self.opening else 0
+
+    def emissions(self) -> DataFrame:
+        """One emission entry per accrued trip, ids in seq order after the last stored one."""
         rows = self.accrued_trips.select("seq", "trip_id", "co2_avoided_kg")
-        return assign_ids(rows, ["seq"], after, "emission_id").select(
+        return assign_ids(rows, ["seq"], self._last_id("emissions"), "emission_id").select(
             "emission_id", "trip_id", "co2_avoided_kg", self._now().alias("computed_ts"), "seq"
         )
 
@@ -182,10 +227,10 @@ class Ledger:
             trip_audit_text("trip_id", "credits", "co2_avoided_kg").alias("description"),
         )
 
-    def redemptions(self, after: int = 0) -> DataFrame:
+    def redemptions(self) -> DataFrame:
         """One completed redemption per accepted request, at the cost charged."""
         rows = self.accepted.select("seq", "user_id", "reward_id", F.col("cost").alias("credits_spent"))
-        return assign_ids(rows, ["seq"], after, "redemption_id").select(
+        return assign_ids(rows, ["seq"], self._last_id("redemptions"), "redemption_id").select(
             "redemption_id", "seq", "user_id", "reward_id", "credits_spent",
             F.lit(S.REDEMPTION_DONE).alias("status"), self._now().alias("redeemed_ts"),
         )
@@ -196,20 +241,23 @@ class Ledger:
             redemption_audit_text("reward_id", "cost").alias("description"),
         )
 
-    def history(self, after: int = 0) -> DataFrame:
+    def history(self) -> DataFrame:
         """The usage-history log: accrued trips and accepted requests, ids in seq order."""
         rows = self.trip_history().drop("trip_id")
         if self.order != TRIPS_ONLY:
             rows = rows.unionByName(self.redemption_history())
-        return assign_ids(rows, ["seq"], after, "history_id").select(
+        return assign_ids(rows, ["seq"], self._last_id("history"), "history_id").select(
             "history_id", "seq", "user_id", "action", "description", self._now().alias("action_ts")
         )
 
     def credits_ledger(self) -> DataFrame:
         """Accrued trip credits plus accepted hand-entered grants.
 
-        Grants keep their own ids; trip credits are numbered after them.
+        Grants keep their own ids; trip credits are numbered after them.  A run
+        that continues stored ones loads no grants.
         """
+        if self.opening:
+            return self.trip_credits(self._last_id("credits")).drop("seq")
         grants = self.grants.select("credit_id", "user_id", "trip_id", "amount", "source", "credit_ts")
         top = grants.agg(F.max("credit_id")).first()[0] or 0
         trips = self.trip_credits(after=top).drop("seq")
@@ -251,10 +299,14 @@ class Ledger:
         )
 
     def final_rewards(self) -> DataFrame:
-        """Rewards snapshot after the run: opening stock minus accepted requests."""
+        """Rewards snapshot after the run: opening stock and deliveries minus accepted requests."""
         taken = self.accepted.groupBy("reward_id").agg(F.count(F.lit(1)).alias("taken"))
         r = self.rewards.join(taken, on="reward_id", how="left")
         stock = F.col("stock") - F.coalesce(F.col("taken"), F.lit(0))
+        if self.settlement.deliveries is not None:
+            came = self.settlement.deliveries.filter("taken").groupBy("reward_id").agg(F.sum("units").alias("came"))
+            r = r.join(came, on="reward_id", how="left")
+            stock += F.coalesce(F.col("came"), F.lit(0))
         guarded = F.when(stock < 0, F.raise_error(F.lit("negative stock refused"))).otherwise(stock)
         return r.select(
             "reward_id", "name", "description", "cost", guarded.cast("int").alias("stock"),
@@ -267,7 +319,8 @@ class Ledger:
         settled = self.order != TRIPS_ONLY
         makers = {
             "users": lambda: self.final_users().select(*[f.name for f in S.USERS.fields]),
-            "modes": lambda: self.modes,
+            "modes": lambda: self.modes if self.rate_changes is None else self.mode_rates.filter(
+                F.col("until_seq") == UNLIMITED).select(self.modes.columns),
             "rewards": lambda: self.final_rewards().drop("opening_stock", "taken") if settled else self.rewards,
             "trips": lambda: self.stored_trips.select(
                 "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"),
@@ -292,7 +345,7 @@ class Ledger:
             rejects = {"trips": "trips", "users": "members", "modes": "transport_modes", "rewards": "reward_catalog",
                        "credits": "credit_grants", "redemptions": "redemption_requests"}
             tables = self.tables(only)
-            refused = self.rejects([rejects[t] for t in tables if t in rejects])
+            refused = self.rejects([rejects[t] for t in tables if t in rejects] + list(S.UPDATE_FEEDS))
             store.write_batch(batch_id, tables | {f"rejects_{feed}": rows for feed, rows in refused.items()})
         return store
 
@@ -300,15 +353,22 @@ class Ledger:
         """Quarantined input rows with their reasons."""
         from greenmiles.operators.accrual import rejected_rows
 
-        makers = {
+        makers = {} if self.opening else {
             "members": lambda: self.members_load.rejects,
             "transport_modes": lambda: self.modes_load.rejects,
             "reward_catalog": lambda: self.rewards_load.rejects,
             "credit_grants": lambda: self.grants_load.rejects,
+        }
+        makers |= {
             "trips": lambda: rejected_rows(self.trip_verdicts).select(
                 "seq", "occurrence", "trip_id", "user_id", "mode_id", "origin", "destination",
                 F.col("raw_distance_km").alias("distance_km"), "trip_ts", "status", "received_ts", "reason"),
         }
         if self.order != TRIPS_ONLY:
             makers["redemption_requests"] = lambda: self.outcomes.filter(F.col("outcome") != F.lit("ACCEPTED"))
+        if self.rate_changes is not None:
+            makers["rate_changes"] = lambda: mode_versions(self.rate_changes, self.modes).rejects
+        if self.deliveries is not None:
+            makers["stock_deliveries"] = lambda: self.deliveries_load.rejects.unionByName(
+                self.settlement.deliveries.filter(~F.col("taken")).drop("taken").withColumn("reason", F.lit("STOCK_LIMIT")))
         return {name: make() for name, make in makers.items() if only is None or name in only}

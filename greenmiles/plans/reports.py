@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from greenmiles import schema as S
 from greenmiles.functions import month_start
-from greenmiles.operators.ordering import with_totals
+from greenmiles.operators.ordering import running_total, with_totals
+from greenmiles.operators.settlement import NEVER
 from greenmiles.plans.ledger import INTERLEAVED, TRIPS_ONLY, Ledger
 
 
@@ -73,6 +74,30 @@ def member_statement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def credit_liability_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """How old the credits are that members still hold: earned, spent and unspent by month of earning.
+
+    Requests use up the oldest credits first: the opening balance, then trips as they
+    arrived.  So a credit is spent as far as the member's total spending reaches past
+    all credits before it, and a running total per member replaces a replay.
+    """
+    ledger = _full(spark, folder)
+    opening = ledger.users.select("user_id", F.lit(NEVER).cast("long").alias("seq"),
+                                  month_start("registered_ts").alias("month"), F.col("balance").alias("amount"))
+    trips = ledger.accrued_trips.select("user_id", "seq", month_start("received_ts").alias("month"), F.col("credits").alias("amount"))
+    credits = running_total(opening.unionByName(trips).filter("amount > 0"), ["user_id"], ["seq"], F.col("amount"), out="so_far")
+    reach = F.coalesce(F.col("debited"), F.lit(0)) - (F.col("so_far") - F.col("amount"))
+    return (
+        credits.join(ledger.debits(), on="user_id", how="left")
+        .withColumn("used", F.greatest(F.lit(0), F.least(F.col("amount"), reach)))
+        .groupBy("month", "user_id").agg(F.sum("amount").alias("earned"), F.sum("used").alias("spent"))
+        .groupBy("month").agg(
+            F.sum("earned").cast("decimal(20,2)").alias("earned"), F.sum("spent").cast("decimal(20,2)").alias("spent"),
+            F.sum(F.col("earned") - F.col("spent")).cast("decimal(20,2)").alias("unspent"),
+            F.count_if(F.col("earned") > F.col("spent")).alias("holders"))
+    )
+
+
 def user_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's stored balance and lifetime credits, highest balance first."""
     ledger = _full(spark, folder)
@@ -108,7 +133,7 @@ def co2_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def trip_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored trip with member and mode names and the CO2 it avoided."""
     ledger = _full(spark, folder)
-    modes = F.broadcast(ledger.modes.select("mode_id", F.col("name").alias("mode_name"), "mode_type"))
+    modes = ledger.modes.select("mode_id", F.col("name").alias("mode_name"), "mode_type")
     return (
         ledger.stored_trips.drop("mode_type")
         .join(ledger.users.select("user_id", F.col("name").alias("user_name")), on="user_id", how="inner")
@@ -127,7 +152,7 @@ def list_users(spark: SparkSession, folder: str) -> DataFrame:
 def recent_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All stored trips with member and mode names, newest first."""
     ledger = _travel(spark, folder)
-    modes = F.broadcast(ledger.modes.select("mode_id", F.col("name").alias("mode_name")))
+    modes = ledger.modes.select("mode_id", F.col("name").alias("mode_name"))
     return (
         ledger.stored_trips
         .join(ledger.users.select("user_id", F.col("name").alias("user_name")), on="user_id", how="inner")

@@ -84,6 +84,23 @@ RAW_FEEDS: dict[str, StructType] = {
     ),
 }
 
+# Feeds that change stored catalogues while the ledger runs.
+UPDATE_FEEDS: dict[str, StructType] = {
+    "rate_changes": _struct(
+        ("seq", LongType()),
+        ("changed_ts", TimestampNTZType()),
+        ("mode_id", LongType()),
+        ("co2_kg_per_km", DecimalType(8, 4)),
+        ("credits_per_km", DecimalType(6, 2)),
+    ),
+    "stock_deliveries": _struct(
+        ("seq", LongType()),
+        ("delivered_ts", TimestampNTZType()),
+        ("reward_id", LongType()),
+        ("units", IntegerType()),
+    ),
+}
+
 # First column of each keyed feed: the id that identifies a row in reports.
 FEED_KEYS: dict[str, str] = {
     "members": "member_id",

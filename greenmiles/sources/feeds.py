@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from greenmiles.schema import RAW_FEEDS
+from greenmiles.schema import RAW_FEEDS, UPDATE_FEEDS
 
 
 class FeedSchemaError(ValueError):
@@ -34,7 +34,7 @@ def scan_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Only the Parquet footers are read to compare schemas; the data is then
     scanned lazily, so filters and column pruning still reach the scan.
     """
-    declared = RAW_FEEDS[name]
+    declared = (RAW_FEEDS | UPDATE_FEEDS)[name]
     path = feed_path(folder, name)
     found = spark.read.parquet(path).schema
     if _shape(found) != _shape(declared):

@@ -67,3 +67,9 @@ class LedgerStore:
         if upto is not None:
             rows = rows.filter(F.col("batch_id") <= upto)
         return rows.join(commits, rows["batch_id"] == commits["committed"], "left_semi")
+
+    def snapshot(self, table: str) -> DataFrame:
+        """A table that each batch writes whole, as the last committed batch left it."""
+        rows = self.read(table)
+        last = rows.agg(F.max("batch_id")).first()[0]
+        return rows.filter(F.col("batch_id") == last).drop("batch_id")

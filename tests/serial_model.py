@@ -141,11 +141,12 @@ def load_rewards(df: pd.DataFrame) -> dict[int, dict]:
 
 
 def run(trips: pd.DataFrame, requests: pd.DataFrame | None, users: dict, modes: dict, rewards: dict,
-        order: str = "interleaved", accrue: bool = True):
-    """Replay trips (and requests) one at a time.
+        order: str = "interleaved", accrue: bool = True, deliveries: pd.DataFrame | None = None,
+        rate_changes: pd.DataFrame | None = None):
+    """Replay trips (and requests, deliveries and rate changes) one at a time.
 
     Returns (trip_results, request_results, balances, stock): trip_results maps
-    seq to (verdict, copies, row, co2, credits); request_results maps seq to
+    seq to (verdict, copies, row, co2, credits, version of the rates); request_results maps seq to
     (outcome, balance_after, stock_after, cost).
     """
     rows, counts = _distinct(_rows(trips))
@@ -157,6 +158,10 @@ def run(trips: pd.DataFrame, requests: pd.DataFrame | None, users: dict, modes:
         phase = 1 if order == "trips_first" else 0
         for r in _rows(requests):
             events.append((phase, r["seq"], 1, "request", r, 1))
+    for kind, feed in (("delivery", deliveries), ("rates", rate_changes)):
+        if feed is not None:
+            events += [(0, r["seq"], 0, kind, r, 1) for r in _distinct(_rows(feed))[0]]
+    modes = {mid: m | {"version": 0} for mid, m in modes.items()}
     events.sort(key=lambda e: (e[0], e[1], e[2]))
     balance = {uid: u["balance"] for uid, u in users.items()}
     stock = {rid: r["stock"] for rid, r in rewards.items()}
@@ -199,7 +204,16 @@ def run(trips: pd.DataFrame, requests: pd.DataFrame | None, users: dict, modes:
                     balance[t["user_id"]] += credits
             if v == "STORED":
                 stored.add(t["trip_id"])
-            trip_out[seq] = (v, copies, t, co2 if v == "STORED" else co2, credits)
+            version = modes[t["mode_id"]]["version"] if t["mode_id"] in modes else None
+            trip_out[seq] = (v, copies, t, co2, credits, version)
+        elif kind == "delivery":
+            units = r["units"] or 0
+            if r["reward_id"] in stock and units > 0 and stock[r["reward_id"]] + units <= 999999:
+                stock[r["reward_id"]] += int(units)
+        elif kind == "rates":
+            m, rates = modes.get(r["mode_id"]), (r["co2_kg_per_km"], r["credits_per_km"])
+            if m and None not in rates and min(rates) >= 0:
+                modes[r["mode_id"]] = m | {"co2_kg_per_km": rates[0], "credits_per_km": rates[1], "version": m["version"] + 1}
         else:
             rid, uid = r["reward_id"], r["user_id"]
             rw = rewards.get(rid)
