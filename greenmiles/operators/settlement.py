@@ -53,7 +53,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from greenmiles import schema as S
 from greenmiles.functions import cents
 from greenmiles.operators.accrual import STORED
-from greenmiles.operators.ordering import materialize, running_peak, running_total
+from greenmiles.operators.ordering import materialize, materialize_all, running_peak, running_total
 
 # Outcome codes written by the fold.
 ACCRUED, OVERFLOW = 0, 1
@@ -292,7 +292,7 @@ def settle(
     )
 
     if with_requests:
-        screened = materialize(screen_static(requests, users, rewards))
+        screened, at_risk = materialize_all(screen_static(requests, users, rewards), at_risk)
         asking = screened.filter(F.col("known_user")).select("user_id").distinct()
         cutoff_key = "reward_id" if deliveries is None else "seq"
         if deliveries is None:
@@ -303,13 +303,16 @@ def settle(
     else:
         screened = None
         cutoffs = None
-    at_risk = materialize(at_risk)
-    fold_cands = materialize(cands.filter(F.col("confirmed")).join(at_risk, on="user_id", how="left_semi"))
+        at_risk = materialize(at_risk)
+    fold_cands = cands.filter(F.col("confirmed")).join(at_risk, on="user_id", how="left_semi")
     if with_requests:
         # Trips of all others who ask for a reward only matter as sums between requests.
         calm = asking.join(at_risk, on="user_id", how="left_anti")
-        calm_cands = materialize(cands.filter(F.col("confirmed")).join(calm, on="user_id", how="left_semi"))
+        fold_cands, calm_cands = materialize_all(
+            fold_cands, cands.filter(F.col("confirmed")).join(calm, on="user_id", how="left_semi"))
         calm_requests = screened.join(calm, on="user_id", how="left_semi").select("user_id", "seq")
+    else:
+        fold_cands = materialize(fold_cands)
     probes = too_big.join(openings, on="user_id", how="inner").select(
         "user_id", "opening", F.lit(trip_phase).alias("phase"), "seq", F.lit(PROBE).alias("kind"),
         "amount", F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code"),

@@ -15,6 +15,7 @@ projection or aggregate of it, so all outputs agree and none recomputes it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, reduce
@@ -32,7 +33,7 @@ from greenmiles.operators.loading import (
     load_reward_catalog,
     load_transport_modes,
 )
-from greenmiles.operators.ordering import assign_ids, materialize, moment
+from greenmiles.operators.ordering import assign_ids, materialize, materialize_all, moment
 from greenmiles.operators.settlement import (
     INTERLEAVED,
     TRIPS_FIRST,
@@ -164,8 +165,9 @@ class Ledger:
         result = settle(self.classified, self.users, self.rewards, requests, self.order,
                         self.opening.trips if self.opening else None,
                         self.deliveries_load and materialize(self.deliveries_load.stored))
-        trips = materialize(result.trips)
-        outcomes = materialize(result.requests) if result.requests is not None else None
+        if result.requests is None:
+            return replace(result, trips=materialize(result.trips))
+        trips, outcomes = materialize_all(result.trips, result.requests)
         return replace(result, trips=trips, requests=outcomes)
 
     @property
@@ -330,7 +332,11 @@ class Ledger:
         }
         if settled:
             makers["redemptions"] = lambda: self.redemptions().drop("seq")
-        return {name: make() for name, make in makers.items() if only is None or name in only}
+        chosen = [name for name in makers if only is None or name in only]
+        # Numbering runs jobs of its own; once what they share is there, they run side by side.
+        self.users, self.modes, self.rewards, self.settlement
+        with ThreadPoolExecutor(4) as pool:
+            return dict(zip(chosen, pool.map(lambda name: makers[name](), chosen)))
 
     def publish(self, root: str | None = None, batch_id: int = 1, only: list[str] | None = None) -> LedgerStore:
         """Write the run's tables, and its rejects as ``rejects_<feed>``, as one batch.

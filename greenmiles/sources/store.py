@@ -70,6 +70,12 @@ class LedgerStore:
 
     def snapshot(self, table: str) -> DataFrame:
         """A table that each batch writes whole, as the last committed batch left it."""
-        rows = self.read(table)
-        last = rows.agg(F.max("batch_id")).first()[0]
-        return rows.filter(F.col("batch_id") == last).drop("batch_id")
+        last = max(self._batches(table, "batch_id") & self._batches("_commits", "at"))
+        return self.spark.read.parquet(f"{self._path(table)}/batch_id={last}")
+
+    def _batches(self, table: str, key: str) -> set[int]:
+        """The batches that a table's folders are named for."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(table))
+        entries = where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+        names = [entry.getPath().getName() for entry in entries]
+        return {int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}=")}
