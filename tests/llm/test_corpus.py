@@ -39,7 +39,7 @@ def texts():
                 w[at] = "changed" + str(rng.random())
             found.append(" ".join(w))
     found += [" ".join(words(rng, rng.randint(1, 60))) for _ in range(40)]
-    return [*found, None, None, "", " \t\n", "one", "One", "two words", "É é", " ".join(words(rng, 30_000))]
+    return [*found, None, None, "", " \t\n", "one", "One", "two words", "É é", "end<|endoftext|> of  <|endoftext|>\n text", " ".join(words(rng, 30_000))]
 
 
 @pytest.fixture(scope="module")
@@ -214,6 +214,7 @@ def test_packing_is_a_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
+    model.encode_special_tokens = True  # written out in a text, they are ordinary text
     pieces = packing.pack(docs.filter("doc_id <> 3"), RANKS).collect()
     by, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
