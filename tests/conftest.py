@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -73,16 +74,16 @@ def grant(cid, uid, amount, source="BONUS", tid=None):
             "credit_ts": datetime(2025, 5, 1)}
 
 
-@pytest.fixture
-def write_feeds(spark, tmp_path):
-    """Write small feeds (lists of dicts) as a raw-feed folder and return its path."""
+def save_feeds(spark, folder, **tables):
+    """Write small feeds (lists of dicts; those not given are empty) as a raw-feed folder and return its path."""
+    for name, schema in RAW_FEEDS.items():
+        rows = tables.get(name, [])
+        df = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
+        df.coalesce(1).write.mode("overwrite").parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
 
-    def _write(**tables):
-        folder = tmp_path / "feeds"
-        for name, schema in RAW_FEEDS.items():
-            rows = tables.get(name, [])
-            df = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
-            df.coalesce(1).write.mode("overwrite").parquet(str(folder / f"{name}.parquet"))
-        return str(folder)
 
-    return _write
+@pytest.fixture
+def write_feeds(spark, tmp_path):
+    """:func:`save_feeds` into a folder of the test."""
+    return partial(save_feeds, spark, tmp_path / "feeds")

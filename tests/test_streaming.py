@@ -2,6 +2,7 @@
 
 from conftest import member, mode, request, reward, trip
 from greenmiles.plans import accrual, redemption, reports
+from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 from greenmiles.streaming import queries as streams
 
 
@@ -29,6 +30,13 @@ def test_stream_matches_batch(spark, write_feeds):
     _same(streams.stream_trip_quarantine(spark, folder), accrual.trip_rejections(spark, folder))
 
 
+def test_trip_stream_matches_accrual(spark, write_feeds):
+    folder = _feeds(write_feeds)
+    _same(streams.stream_trip_accrual(spark, folder), accrual.accrue_trips(spark, folder))
+    _same(streams.stream_co2_ranking(spark, folder), reports.co2_ranking_of(Ledger.from_folder(spark, folder, TRIPS_ONLY)))
+    _same(streams.stream_platform_co2(spark, folder), reports.platform_co2(spark, folder))
+
+
 def test_stream_without_activity_keeps_opening_balances(spark, write_feeds):
     folder = write_feeds(members=[member(1, "Ana", balance="7.00")])
     rows = streams.stream_activity(spark, folder).collect()
