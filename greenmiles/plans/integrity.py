@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
@@ -32,29 +32,41 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _flagged(df: DataFrame, table: str, checks: list[tuple[str, F.Column]], extra=None) -> DataFrame:
-    """Rows (table_name, row_key, column_name) for every check that fails."""
-    key = S.FEED_KEYS[table]
-    flags = F.array_compact(F.array(*[F.when(cond, F.lit(col)) for col, cond in checks]))
-    return (
-        df.select(F.col(key).alias("row_key"), F.explode(flags).alias("column_name"))
-        .select(F.lit(table).alias("table_name"), "row_key", "column_name")
-    )
+def _row_checks(table: str, types: dict[str, str]) -> list[tuple[str, str, Column]]:
+    """Rule, column and failing condition of everything a single row of the feed can break."""
+    km = F.round(F.col("distance_km"), 2)
+    ranges = {
+        "members": [("balance", F.col("balance") < 0)],
+        "transport_modes": [("co2_kg_per_km", F.col("co2_kg_per_km") < 0), ("credits_per_km", F.col("credits_per_km") < 0)],
+        "reward_catalog": [("cost", F.col("cost") <= 0), ("stock", (F.col("stock") < 0) | (F.col("stock") > S.MAX_STOCK))],
+        "trips": [("distance_km", (km <= 0) | (km > F.lit(S.MAX_DISTANCE)))],
+        "credit_grants": [("amount", F.col("amount") <= 0)],
+    }
+    checks = [("NOT_NULL", c, F.col(c).isNull() | (F.col(c) == "") if types[c] == "string" else F.col(c).isNull())
+              for c in S.REQUIRED[table]]
+    checks += [("RANGE", c, outside) for c, outside in ranges[table]]
+    checks += [("ENUM", c, ~F.col(c).isin(allowed)) for c, allowed in S.ENUM_RULES.get(table, {}).items()]
+    checks += [("LENGTH", c, byte_length(c) > limit) for c, limit in S.TEXT_LIMITS.get(table, {}).items()]
+    if table == "members":
+        checks.append(("EMAIL", "email", (F.col("email") != "") & ~F.col("email").like("%@%.%")))
+    return checks
+
 
+def row_findings(feeds: Feeds, *rules: str) -> DataFrame:
+    """Breaches that show in a single row, by rule (all of them by default), in one pass over each feed.
 
-def not_null_findings(feeds: Feeds) -> DataFrame:
+    Columns ``table_name``, ``row_key``, ``rule``, ``column_name`` and ``value`` (as text).
+    """
     parts = []
     for table in KEYED:
         df = feeds.get(table)
-        types = dict(df.dtypes)
-        checks = []
-        for col in S.REQUIRED[table]:
-            missing = F.col(col).isNull()
-            if types[col] == "string":
-                missing = missing | (F.col(col) == F.lit(""))
-            checks.append((col, missing))
-        parts.append(_flagged(df, table, checks))
-    return _union(parts).distinct()
+        found = [F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+                 for rule, c, broken in _row_checks(table, dict(df.dtypes)) if not rules or rule in rules]
+        if found:
+            parts.append(
+                df.select(F.col(S.FEED_KEYS[table]).alias("row_key"), F.explode(F.array_compact(F.array(*found))).alias("found"))
+                .select(F.lit(table).alias("table_name"), "row_key", "found.*"))
+    return _union(parts)
 
 
 def primary_key_findings(feeds: Feeds) -> DataFrame:
@@ -62,12 +74,11 @@ def primary_key_findings(feeds: Feeds) -> DataFrame:
     for table in KEYED:
         key = S.FEED_KEYS[table]
         df = feeds.get(table).filter(F.col(key).isNotNull())
-        rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-        versions = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("version_count"))
+        versions = df.groupBy(df.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
-            rows.filter(F.col("row_count") > 1).join(versions, on=key, how="inner").select(
-                F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "row_count", "version_count"
-            )
+            versions.groupBy(F.lit(table).alias("table_name"), F.col(key).alias("row_key"))
+            .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("version_count"))
+            .filter(F.col("row_count") > 1)
         )
     return _union(parts)
 
@@ -104,66 +115,9 @@ def orphan_findings(feeds: Feeds) -> DataFrame:
     return _union(parts).distinct()
 
 
-def enum_findings(feeds: Feeds) -> DataFrame:
-    parts = []
-    for table, cols in S.ENUM_RULES.items():
-        key = S.FEED_KEYS[table]
-        df = feeds.get(table)
-        for col, allowed in cols.items():
-            parts.append(
-                df.filter(F.col(col).isNotNull() & ~F.col(col).isin(allowed)).select(
-                    F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                    F.lit(col).alias("column_name"), F.col(col).alias("value"),
-                )
-            )
-    return _union(parts).distinct()
-
-
-def range_findings(feeds: Feeds) -> DataFrame:
-    dist = F.round(F.col("distance_km"), 2)
-    rules = {
-        "members": [("balance", F.col("balance") < 0)],
-        "transport_modes": [("co2_kg_per_km", F.col("co2_kg_per_km") < 0),
-                            ("credits_per_km", F.col("credits_per_km") < 0)],
-        "reward_catalog": [("cost", F.col("cost") <= 0),
-                           ("stock", (F.col("stock") < 0) | (F.col("stock") > S.MAX_STOCK))],
-        "trips": [("distance_km", (dist <= 0) | (dist > F.lit(S.MAX_DISTANCE)))],
-        "credit_grants": [("amount", F.col("amount") <= 0)],
-    }
-    parts = [_flagged(feeds.get(t), t, [(c, F.coalesce(cond, F.lit(False))) for c, cond in r])
-             for t, r in rules.items()]
-    return _union(parts).distinct()
-
-
-def email_findings(feeds: Feeds) -> DataFrame:
-    m = feeds.members
-    return (
-        m.filter(F.col("email").isNotNull() & (F.col("email") != F.lit("")) & ~F.col("email").like("%@%.%"))
-        .select("member_id", "email").distinct()
-    )
-
-
-def length_findings(feeds: Feeds) -> DataFrame:
-    parts = []
-    for table, limits in S.TEXT_LIMITS.items():
-        key = S.FEED_KEYS[table]
-        df = feeds.get(table)
-        for col, limit in limits.items():
-            parts.append(
-                df.filter(byte_length(col) > limit).select(
-                    F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                    F.lit(col).alias("column_name"), byte_length(col).cast("int").alias("byte_length"),
-                )
-            )
-    return (
-        _union(parts).groupBy("table_name", "row_key", "column_name")
-        .agg(F.max("byte_length").alias("byte_length"))
-    )
-
-
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Required ledger columns that a raw row leaves missing (NULL or empty)."""
-    return not_null_findings(read_feeds(spark, folder))
+    return row_findings(read_feeds(spark, folder), "NOT_NULL").select("table_name", "row_key", "column_name").distinct()
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,22 +137,24 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def enum_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Coded values outside their allowed lists (exact match)."""
-    return enum_findings(read_feeds(spark, folder))
+    return row_findings(read_feeds(spark, folder), "ENUM").drop("rule").distinct()
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers outside their allowed range or stored size."""
-    return range_findings(read_feeds(spark, folder))
+    return row_findings(read_feeds(spark, folder), "RANGE").select("table_name", "row_key", "column_name").distinct()
 
 
 def email_format_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Member e-mails without an @ followed somewhere later by a dot."""
-    return email_findings(read_feeds(spark, folder))
+    return row_findings(read_feeds(spark, folder), "EMAIL").select(
+        F.col("row_key").alias("member_id"), F.col("value").alias("email")).distinct()
 
 
 def text_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Text values longer in UTF-8 bytes than the ledger column that stores them."""
-    return length_findings(read_feeds(spark, folder))
+    return row_findings(read_feeds(spark, folder), "LENGTH").groupBy("table_name", "row_key", "column_name").agg(
+        F.max(byte_length("value")).cast("int").alias("byte_length"))
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,14 +162,7 @@ def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     feeds = read_feeds(spark, folder)
     cols = ["table_name", "row_key", "rule", "column_name"]
     parts = [
-        not_null_findings(feeds).withColumn("rule", F.lit("NOT_NULL")).select(*cols),
-        range_findings(feeds).withColumn("rule", F.lit("RANGE")).select(*cols),
-        enum_findings(feeds).withColumn("rule", F.lit("ENUM")).select(*cols),
-        email_findings(feeds).select(
-            F.lit("members").alias("table_name"), F.col("member_id").alias("row_key"),
-            F.lit("EMAIL").alias("rule"), F.lit("email").alias("column_name"),
-        ),
-        length_findings(feeds).withColumn("rule", F.lit("LENGTH")).select(*cols),
+        row_findings(feeds).select(*cols),
         orphan_findings(feeds).select(
             F.col("child_table").alias("table_name"), "row_key", F.lit("FOREIGN_KEY").alias("rule"),
             F.col("child_column").alias("column_name"),
