@@ -147,22 +147,21 @@ def trip_verdicts_plain(classified: DataFrame) -> DataFrame:
     return j.withColumn("verdict", verdict).drop("_stored_seq")
 
 
-def rejected_rows(verdicts: DataFrame) -> DataFrame:
-    """Expand verdicts to one row per rejected raw row: ``occurrence`` numbers
-    the rejected rows sharing a seq (only byte-identical copies share one).
+def rejections(verdicts: DataFrame) -> DataFrame:
+    """Rejected trip rows with their ``reason``; byte-identical copies are one row and counted in ``rejected``.
 
     A stored row's extra copies are duplicates of it.
     """
-    n_rejected = (
-        F.when(F.col("verdict") == F.lit(STORED), F.col("copies") - 1).otherwise(F.col("copies"))
-    )
-    reason = (
-        F.when(F.col("verdict") == F.lit(STORED), F.lit("DUPLICATE_ID")).otherwise(F.col("verdict"))
-    )
+    stored = F.col("verdict") == F.lit(STORED)
     return (
-        verdicts.withColumn("_n", n_rejected)
-        .filter(F.col("_n") > 0)
-        .withColumn("reason", reason)
-        .withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-        .drop("_n")
+        verdicts.withColumn("rejected", F.when(stored, F.col("copies") - 1).otherwise(F.col("copies")))
+        .filter(F.col("rejected") > 0)
+        .withColumn("reason", F.when(stored, F.lit("DUPLICATE_ID")).otherwise(F.col("verdict")))
     )
+
+
+def rejected_rows(verdicts: DataFrame) -> DataFrame:
+    """One row per rejected raw row: ``occurrence`` numbers the rejected rows
+    sharing a seq (only byte-identical copies share one)."""
+    return rejections(verdicts).withColumn(
+        "occurrence", F.explode(F.sequence(F.lit(1), F.col("rejected").cast("int")))).drop("rejected")

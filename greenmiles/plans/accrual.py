@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from greenmiles import schema as S
 from greenmiles.functions import cents, month_start
-from greenmiles.operators.accrual import STORED, rejected_rows
+from greenmiles.operators.accrual import STORED, rejected_rows, rejections
 from greenmiles.operators.ordering import assign_ids
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 
@@ -81,9 +81,9 @@ def trip_rejections(spark: SparkSession, folder: str, store: str | None = None)
 
 def trip_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected trip rows by arrival month and reason, each copy counted."""
-    rows = trip_rejection_rows(_ledger(spark, folder))
+    rows = rejections(_ledger(spark, folder).trip_verdicts)
     return rows.groupBy(month_start("received_ts").alias("month"), "reason").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("trip_id").alias("trip_ids")
+        F.sum("rejected").alias("rows"), F.countDistinct("trip_id").alias("trip_ids")
     )
 
 

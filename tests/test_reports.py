@@ -25,7 +25,7 @@ def folder(spark, tmp_path_factory):
             members=[member(1, "Ana"), member(2, "Bia", balance="5.00"), member(3, "Caio")],
             transport_modes=[mode(1, "ONIBUS", "0.1000", "2.00"), mode(2, "BIKE", "0.2000", "5.00")],
             reward_catalog=[reward(1, "15.00", 1), reward(2, "1.00", 9)],
-            trips=[trip(1, 10, 1, 1, "10.000"), trip(3, 11, 2, 1, "3.000"), trip(5, 12, 1, 99, "3.000"), late,
+            trips=[trip(1, 10, 1, 1, "10.000"), trip(3, 11, 2, 1, "3.000"), *[trip(5, 12, 1, 99, "3.000")] * 2, late,
                    trip(8, 14, 2, 2, "1.000", status="PENDENTE")],
             redemption_requests=[request(2, 1, 1), request(4, 2, 1), request(6, 2, 2), request(9, 3, 2), request(10, 1, 77)],
             credit_grants=[grant(7, 1, "3.00"), grant(8, 1, "-1.00")])
@@ -35,7 +35,7 @@ def folder(spark, tmp_path_factory):
 EXPECTED = {
     accrual.rated_trips: [(10, 1, 1, 10, 0.1, 2, 1, 20), (11, 2, 1, 3, 0.1, 2, 0.3, 6), (13, 1, 2, 4, 0.2, 5, 0.8, 20)],
     accrual.trip_credit_entries: [(1, 1, 10, 20, "VIAGEM"), (2, 2, 11, 6, "VIAGEM"), (3, 1, 13, 20, "VIAGEM")],
-    accrual.trip_rejection_summary: [(MARCH, "UNKNOWN_MODE", 1, 1)],
+    accrual.trip_rejection_summary: [(MARCH, "UNKNOWN_MODE", 2, 1)],
     accrual.assign_ledger_ids: [(10, 1, 1), (11, 3, 2), (13, 7, 3), (14, 8, 4)],
     redemption.redemption_entries: [(1, 2, 1, 1, 15), (2, 6, 2, 2, 1)],
     redemption.request_outcome_summary: [
@@ -52,7 +52,7 @@ EXPECTED = {
     reports.credit_source_breakdown: [("BONUS", 1, 1, 3), ("VIAGEM", 3, 2, 46)],
     reports.monthly_co2_leaders: [(MARCH, 1, 1, 1), (MARCH, 2, 2, 0.3), (APRIL, 1, 1, 0.8)],
     loads.load_reconciliation: [
-        ("credit_grants", 2, 1, 1), ("members", 3, 3, 0), ("reward_catalog", 2, 2, 0), ("transport_modes", 2, 2, 0), ("trips", 5, 4, 1)],
+        ("credit_grants", 2, 1, 1), ("members", 3, 3, 0), ("reward_catalog", 2, 2, 0), ("transport_modes", 2, 2, 0), ("trips", 6, 4, 2)],
     integrity.integrity_violations: [("credit_grants", 8, "RANGE", "amount"), ("trips", 12, "FOREIGN_KEY", "mode_id")],
     sketches.approx_distance_quantiles: [("BIKE", 1, 4, 4, 4), ("ONIBUS", 2, 3, 10, 10)],
 }
