@@ -1,17 +1,18 @@
 """Main text of web pages by the distribution of line blocks.
 
-Markup is stripped so that each block element becomes a line.  Lines of menus,
-footers, adverts, forms and the like are blanked.  The text lengths are summed
-over a sliding window of lines; where the sum surges from nothing a stretch of
-text begins, and where it dives back to nothing the stretch ends.  The stretch
-with most text is the article, widened to the whole ``article`` or ``main``
-element that it lies in, if any.
+Markup is stripped so that each block of text becomes a line.  Menus, footers,
+adverts, forms and the like leave blank lines.  The text lengths are summed over
+a sliding window of lines; where the sum surges from nothing a stretch of text
+begins, and where it dives back to nothing the stretch ends.  An ``article`` or
+``main`` element with at least as much text as the longest stretch outside such
+elements is the article; on other pages all stretches are.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,8 +21,8 @@ from pyspark.sql.types import StringType
 
 WINDOW_LINES = 3
 #: Elements whose text is never part of the article.
-SKIPPED = frozenset("head title nav footer aside form button select option textarea dialog menu noscript template "
-                    "iframe object svg canvas audio video figure map".split())
+SKIPPED = frozenset("head title nav footer aside button select option textarea dialog menu noscript template "
+                    "iframe object svg canvas audio video map".split())
 #: Elements whose content is no markup.
 RAW = "script|style|noscript|template|textarea|title|iframe|svg"
 #: Elements that stay within a line.
@@ -29,11 +30,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 WHOLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark a skipped element.
+#: Words in a class, id or role that mark an element to skip, unless the article is in it.
 CUES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                  "complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav "
                  "navbar navigation newsletter notice notices pagination popup promo promoted related replies search "
                  "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Beside these a cue tells what a page has or lacks, as in has-sidebar or ad-free.
+LAYOUT = frozenset("free has no with without".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -42,26 +45,85 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _SPLIT = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 
 
-def _is_skipped(name: str, attributes: str, inside: int) -> bool:
-    if name in SKIPPED or name == "header" and not inside:
+def _is_cued(name: str, attributes: str) -> bool:
+    if name == "form":
         return True
-    if name in WHOLE or name in ("html", "body") or "=" not in attributes:
+    if name in ("html", "body") or "=" not in attributes:
         return False
-    return any(word.lower() in CUES for m in _NAMES.finditer(attributes) for word in _SPLIT.split(m[m.lastindex]))
+    for m in _NAMES.finditer(attributes):
+        for label in m[m.lastindex].split():
+            words = {word.lower() for word in _SPLIT.split(label)}
+            if words & CUES and not words & LAYOUT:
+                return True
+    return False
+
+
+def _without_cued(lines: list[tuple[str, int]], cued: list[tuple[int, int]], wholes: list[tuple[int, int]],
+                  articles: list[tuple[int, int]]) -> list[tuple[str, int]]:
+    """The lines with those of cued elements blanked.
+
+    An element stays if it holds an article about as long as the page's main
+    one, or more than half of the text of the main one (without any, of the page).
+    """
+    if not cued:
+        return lines
+    before = [0, *accumulate(len(t) for t, _ in lines)]
+
+    def size(part: tuple[int, int]) -> int:
+        return max(0, before[part[1]] - before[part[0]])
+
+    around = max(wholes, key=size, default=(0, len(lines)))
+    main = max(articles, key=size, default=around)
+    # A main element may hold the article with longer comments, or the text beside a mere teaser.
+    if 8 * size(main) < size(around):
+        main = around
+    long = [a for a in [main, *articles] if 2 * size(a) >= size(main)]
+    blank = set()
+    for first, last in cued:
+        within = first >= main[0] and last <= main[1] and 2 * size((first, last)) > size(main)
+        if not within and not any(first <= a[0] and a[1] <= last for a in long):
+            blank.update(range(first, last))
+    kept = []
+    for i, (text, whole) in enumerate(lines):
+        kept += [("", whole)] * WINDOW_LINES if i in blank else [(text, whole)]
+    return kept
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
     """The page's lines: text with single blanks, and the number of the article or
-    main element around it (0: none).  Skipped elements leave blank lines."""
+    main element around it (0: none).  Skipped elements leave blank lines; tags
+    with no text between them leave none."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, int]] = []  # name, skipped, whole element
+    opened: list[tuple[str, bool, bool, int, int]] = []  # name, skipped, cued, whole element around it, first line
+    cued: list[tuple[int, int]] = []
+    elements: list[tuple[int, int]] = []
+    articles: list[tuple[int, int]] = []
     skipped = whole = wholes = at = 0
 
     def end_line() -> None:
-        lines.append((" ".join(unescape("".join(parts)).split()), whole))
+        text = " ".join(unescape("".join(parts)).split())
+        if text:
+            lines.append((text, whole))
         parts.clear()
 
+    def close() -> str:
+        nonlocal skipped, whole
+        name, was_skipped, was_cued, outer, first = opened.pop()
+        skipped -= was_skipped
+        if was_skipped and not skipped:
+            lines.extend([("", whole)] * WINDOW_LINES)
+        if name in WHOLE:
+            if not skipped:
+                elements.append((first, len(lines)))
+                if name == "article" and not was_cued:
+                    articles.append((first, len(lines)))
+            whole = outer
+        elif was_cued:
+            end_line()
+            cued.append((first, len(lines)))
+        return name
+
     for m in _TOKEN.finditer(html):
         if not skipped:
             parts.append(html[at:m.start()])
@@ -73,18 +135,14 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             end_line()
         if m[2]:
             if any(name == o[0] for o in opened):
-                while True:
-                    closed, was_skipped, outer = opened.pop()
-                    skipped -= was_skipped
-                    if closed in WHOLE:
-                        whole = outer
-                    if closed == name:
-                        break
+                while close() != name:
+                    pass
         elif name not in VOID and not m[4].endswith("/"):
-            skip = _is_skipped(name, m[4], whole)
-            if skip:
+            skip = name in SKIPPED or name == "header" and not whole
+            cue = not skip and not skipped and _is_cued(name, m[4])
+            if skip or cue:
                 end_line()
-            opened.append((name, skip, whole))
+            opened.append((name, skip, cue, whole, len(lines)))
             skipped += skip
             if name in WHOLE and not whole:
                 wholes += 1
@@ -92,32 +150,32 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     if not skipped:
         parts.append(html[at:])
     end_line()
-    return lines
+    while opened:
+        close()
+    return _without_cued(lines, cued, elements, articles)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by single blanks.
 
     Null, empty and textless pages give an empty string.  Of several equally
-    long stretches the first is kept.
+    long article elements the first is kept.
     """
     lines = text_lines(html or "")
-    sums = [sum(len(t) for t, _ in lines[i:i + WINDOW_LINES]) for i in range(len(lines))]
-    best, most, surge = (0, 0), 0, None
-    for i, now in enumerate([*sums, 0]):
-        if now and surge is None:
-            surge = i
-        elif not now and surge is not None:
-            total = sum(len(t) for t, _ in lines[surge:i])
-            if total > most:
-                best, most = (surge, i), total
-            surge = None
-    inside = {}
-    for t, whole in lines[slice(*best)]:
-        inside[whole] = inside.get(whole, 0) + len(t)
+    inside: dict[int, int] = {}
+    for text, whole in lines:
+        inside[whole] = inside.get(whole, 0) + len(text)
+    inside.pop(0, None)
     whole = max(inside, key=inside.get, default=0)
-    kept = [t for t, w in lines if w == whole] if whole else [t for t, _ in lines[slice(*best)]]
-    return " ".join(t for t in kept if t)
+    if whole:
+        outside = [0 if w else len(t) for t, w in lines]
+        longest = stretch = 0
+        for i, length in enumerate(outside):
+            stretch = stretch + length if sum(outside[i:i + WINDOW_LINES]) else 0
+            longest = max(longest, stretch)
+        if longest > inside[whole]:
+            whole = 0
+    return " ".join(t for t, w in lines if t and (not whole or w == whole))
 
 
 @F.pandas_udf(StringType())

@@ -252,6 +252,21 @@ def test_main_text_of_pages():
     assert [html.main_text(x) for x in (None, "", "<br>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_keeps_every_part_of_an_article():
+    a, b = "<p>First part of the article.</p>", "<p>Second part, which is longer than the first.</p>"
+    want = "First part of the article. Second part, which is longer than the first."
+    advert = "<div class=ad><p>Buy</p><p>this</p><p>now</p></div>"
+    for page in (f"<div><div>{a}</div></div><div><div>{b}</div></div>", f"<div>{a}{advert}{b}</div>",
+                 f"<div class='page has-sidebar'><div class=sidebar>Menu</div><article>{a}{b}</article></div>",
+                 f"<div class='content ad-free'>{a}</div><div class='content ad-free'>{b}</div>",
+                 f"<div class=share-page><main>{a}{b}</main></div>", f"<form><nav>Home</nav>{a}{b}</form>",
+                 f"<main><article>{a}{b}</article><div id=comments><article class=comment>{b * 4}</article></div></main>"):
+        assert html.main_text(page) == want, page
+    table = "<table><tr><td>one</td></tr><tr><td>two</td></tr></table>"
+    for page in ("<article>{}<figure>{}<figcaption>Caption</figcaption></figure>{}</article>", "<div>{}{}<p>Caption</p></div><div>{}</div>"):
+        assert html.main_text(page.format(a, table, b)) == want.replace(". S", ". one two Caption S")
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up insults, so that no real ones stand here.
