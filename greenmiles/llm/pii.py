@@ -4,8 +4,8 @@ An Aho-Corasick automaton finds anchors: at-signs, URL schemes, digits and
 words that announce an account number.  From each anchor a small parser reads
 outwards to the boundaries of the value and checks it: the dotted domain of an
 e-mail address, the range of the parts of an IP address, the check digits of a
-card or an IBAN, the number of digits of a phone number.  Text without anchors
-is never parsed.
+card or an IBAN, the number of digits of a phone number or of a plain account
+number after its cue.  Text without anchors is never parsed.
 """
 
 from __future__ import annotations
@@ -21,11 +21,17 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 #: Kinds with a fixed definition, in the order of reports.
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: Kinds found through cues; they never cover a value of the kinds above.
+#: Kinds found through cues; what is wholly a value of a kind above is no account.
 CUED_KINDS = ("account", "login")
 KINDS = BASE_KINDS + CUED_KINDS
 ACCOUNT_CUES = ("iban", "account", "acct", "konto", "compte", "cuenta")
 SCHEMES = ("://",)
+#: Characters of an IBAN by its country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMERIC = re.compile(r"[0-9+.() -]+")
@@ -34,8 +40,14 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:?#]+:[^\s/@?#]+(?=@)")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_AFTER_CUE = re.compile(r"(?:[ .:#=-]|no|nr|number)*", re.IGNORECASE)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}")
+_AFTER_CUE = re.compile(r"(?:[\s.:#=()-]|n[or°º]|num(?:ber|mer|ero)?|n[uú]m[eé]ro|is|iban)*", re.IGNORECASE)
+#: Digits that are not the start of a word or an amount.
+_RUN = r"[0-9]++(?![^\W_]|[.,][0-9])"
+#: A French account with its bank and key, a long number, or groups of digits.
+_ACCOUNT = re.compile(rf"[0-9]{{5}} ?[0-9]{{5}} ?[0-9A-Z]{{11}} ?[0-9]{{2}}(?![^\W_])"
+                      rf"|(?=[0-9]{{7}}){_RUN}(?:[/-]{_RUN})*|{_RUN}(?:[ /-]{_RUN})*")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([/-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9/-])|[0-9]{1,2}([/-])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9/-])")
 
 Span = tuple[str, int, int]
 
@@ -84,13 +96,29 @@ def _numbers(text: str, start: int, end: int) -> list[Span]:
 
 
 def _iban(text: str, start: int) -> Span | None:
-    """An account number after its cue, if the check digits fit."""
-    m = _IBAN.match(text, _AFTER_CUE.match(text, start).end())
+    """The IBAN that starts here, if its check digits fit.
+
+    Its country tells where it ends; that of an unknown country ends before a blank or mark.
+    """
+    m = _IBAN.match(text, start)
     if not m:
         return None
-    plain = m[0].replace(" ", "")
-    number = "".join(str(int(c, 36)) for c in plain[4:] + plain[:4])
-    return ("account", m.start(), m.end()) if len(plain) <= 34 and int(number) % 97 == 1 else None
+    length = IBAN_LENGTHS.get(m[0][:2])
+    for end in range(m.end(), start + 14, -1):
+        plain = re.sub("[ -]", "", text[start:end])
+        ends = len(plain) == length if length else not text[end:end + 1].isalnum()
+        if ends and text[end - 1] not in " -" and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return "account", start, end
+    return None
+
+
+def _account(text: str, start: int) -> Span | None:
+    """An account number after its cue: an IBAN, or 6 to 24 digits that are no date."""
+    start = _AFTER_CUE.match(text, start).end()
+    m = _ACCOUNT.match(text, start)
+    if m and 6 <= sum(map(str.isalnum, m[0])) <= 24 and not _DATE.match(text, start):
+        return "account", start, m.end()
+    return _iban(text, start)
 
 
 def find_personal_data(text: str | None) -> list[Span]:
@@ -117,12 +145,14 @@ def find_personal_data(text: str | None) -> list[Span]:
                 number_end = _NUMERIC.match(text, last).end()
                 found.extend(_numbers(text, start, number_end))
         elif kind == "account":
-            span = _iban(text, last + 1)
+            span = _account(text, last + 1)
         else:
             m = _LOGIN.match(text, last + 1)
             span = ("login", m.start(), m.end()) if m else None
         if span:
             found.append(span)
+    base = [s for s in found if s[0] in BASE_KINDS]
+    found = [s for s in found if s[0] != "account" or not any(b[1] <= s[1] and s[2] <= b[2] for b in base)]
     return sorted(set(found), key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -163,6 +163,24 @@ def test_cued_personal_data_and_redaction():
     assert (pii.redact(None), pii.redact(""), pii.find_personal_data(None)) == (None, "", [])
 
 
+def test_account_numbers_end_where_they_should():
+    # IBANs from public documentation examples; the other numbers are made up for the test.
+    cases = {
+        "IBAN DE89370400440532013000 BIC COBADEFFXXX": "DE89370400440532013000",
+        "IBAN DE89 3704 0044 0532 0130 00 100 EUR": "DE89 3704 0044 0532 0130 00",
+        "account number: 12345678 100 EUR": "12345678",
+        "Kontonummer 0532013000, BLZ": "0532013000",
+        "acct #12-34-56 12345678.": "12-34-56 12345678",
+        "compte n° 20041 01005 0500013M026 06": "20041 01005 0500013M026 06",
+        "cuenta: 2100 0418 45 0200051332": "2100 0418 45 0200051332",
+    }
+    for text, want in cases.items():
+        assert [text[a:b] for k, a, b in pii.find_personal_data(text) if k == "account"] == [want], text
+        assert want not in pii.redact(text)
+    for text in ("account 2024-01-05", "account 12 of 30", "account 123456.78 EUR", "IBAN DE88370400440532013000", "account 4111 1111 1111 1111"):
+        assert "account" not in [k for k, _, _ in pii.find_personal_data(text)], text
+
+
 def test_licenses_equal_plain_search(spark, nothing):
     notice = next(n for n, label in licenses.NOTICES.items() if label == "bsd")
     texts = ["Released under the MIT License. mit  LICENSE", "The GNU General Public\nLicense, general public", None, "", "license mit",
