@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-A window of text that the toxic dictionary compresses better than the ordinary
-one holds something typical of toxic text.  The bytes saved over all windows
-become a probability by a logistic curve fitted to labelled texts.
+The words that labelled texts show to be typical of toxic ones make up a
+zstandard dictionary; a second one holds filler in their place.  A window of
+text that the first compresses better holds such words.  The bytes saved over
+all windows become a probability by a logistic curve fitted to labelled texts.
+Toxic texts made only of words that are common in ordinary texts too score low.
 
 Before compression each word becomes a code of eight bytes, so that matches
 cover whole words: endings that many words share save nothing.  Both
@@ -28,7 +29,6 @@ from pyspark.sql.types import DoubleType
 
 WINDOW_WORDS = 24
 COMMON_WORDS = 256
-TELLING_WORDS = 400
 #: A telling word is this many times as frequent in toxic texts.
 TELLING_ODDS = 12.0
 #: Evidence for that, as a log-likelihood ratio, that chance hardly reaches in a large vocabulary.
@@ -37,6 +37,8 @@ _CODES_KEPT = 500_000
 #: Both dictionaries end with these bytes and each window starts with them: zstandard
 #: stores a window as it is if little can be saved on it, which would hide a single match.
 _OPENING = b"".join(xxhash.xxh3_64_digest(f"\0opening {i}") for i in range(8))
+#: zstandard looks for no match in the last bytes of what it compresses.
+_CLOSING = bytes(8)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -56,10 +58,11 @@ def _words(text: str | None) -> list[str]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Greedy search indexes every place of the dictionary, so lengths are free of chance misses."""
+    """Search trees find any place of a dictionary of any size, so lengths are free of chance misses."""
+    reach = max(14, (2 * len(content)).bit_length())
     how = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=14, chain_log=14, search_log=4, min_match=6, target_length=64,
-        strategy=zstandard.STRATEGY_GREEDY, write_content_size=0, write_checksum=0, write_dict_id=0)
+        window_log=reach, hash_log=reach, chain_log=reach, search_log=5, min_match=6, target_length=64,
+        strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0, write_checksum=0, write_dict_id=0)
     words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     words.precompute_compress(compression_params=how)
     return zstandard.ZstdCompressor(dict_data=words, compression_params=how)
@@ -83,7 +86,7 @@ class CompressionModel:
             self._ready.extend([_compressor(self.ordinary), _compressor(self.toxic)])
         plain, toxic = self._ready
         codes = list(map(_codes.__getitem__, _words(text)))
-        windows = [_OPENING + b"".join(codes[i:i + WINDOW_WORDS]) for i in range(0, len(codes), WINDOW_WORDS)]
+        windows = [_OPENING + b"".join(codes[i:i + WINDOW_WORDS]) + _CLOSING for i in range(0, len(codes), WINDOW_WORDS)]
         saved = sum(max(0, len(plain.compress(w)) - len(toxic.compress(w))) for w in windows)
         return float(np.log1p(saved)), float(np.log1p(saved / max(1, len(windows))))
 
@@ -151,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000) -> Com
         F.col("o") > 0, F.col("o") * F.log(F.col("o") / (both * (1 - chance_toxic)))).otherwise(0.0)
     frequent = F.col("t") / n_toxic >= TELLING_ODDS * F.col("o") / n_plain
     enough = (F.col("t") > 0) & frequent & (F.coalesce(evidence, F.lit(0.0)) >= EVIDENCE)
-    telling = [r.word for r in counts.filter(enough).orderBy(F.desc("t"), "word").limit(TELLING_WORDS).collect()]
+    telling = [r.word for r in counts.filter(enough).orderBy(F.desc("t"), "word").collect()]
     common = [r.word for r in counts.filter(~enough).orderBy(F.desc("o"), "word").limit(COMMON_WORDS).collect()]
     shared = b"".join(map(xxhash.xxh3_64_digest, common)) + _OPENING
     filler = b"".join(xxhash.xxh3_64_digest(f"\0{i}") for i in range(len(telling)))

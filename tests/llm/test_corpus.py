@@ -305,6 +305,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert unlabelled.probability("blorfing") < 0.01
 
 
+def test_every_telling_word_counts(spark):
+    rng = random.Random(4)
+    # Made-up insults, each in twenty toxic texts.
+    insults = [f"zz{a}{b}{c}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop" for c in "abcdefgh"]
+    rows = [(i, " ".join(words(rng, 40) + [insults[(i * 16 + k) % len(insults)] for k in range(32)] * (i < 1280)), int(i < 1280)) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    plain = words(rng, 20)
+    assert model.probability(" ".join(plain)) < 0.3
+    assert all(model.features(" ".join([*plain, word]))[0] > 0 for word in insults)
+    assert all(model.probability(" ".join([*plain, *insults[at:at + 16]])) >= 0.3 for at in range(0, len(insults), 16))
+
+
 def test_fingerprints_of_edited_texts(spark, docs, tmp_path):
     docs.filter("doc_id IS NULL OR doc_id <> 3").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in corpus.fingerprint_stability(spark, str(tmp_path)).collect()}
