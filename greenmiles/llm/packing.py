@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,17 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DIMENSIONS, BITS = 4, 10
+#: The vocabulary's own mark for the end of a text, which the rank file leaves out.
+END_MARK = {"<|endoftext|>": 50256}
 _VOCABULARY = 1 << 16
 
 
 @lru_cache(maxsize=1)
 def encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; strings that look like special tokens are ordinary text."""
+    """The tokenizer of a rank file; the end mark written out in a text is one token."""
     with open(ranks, "rb") as lines:
         known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known, special_tokens=END_MARK)
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +76,7 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def _tokenised(ranks: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, directions = encoding(ranks).encode_ordinary, _directions()
+        encode, directions = partial(encoding(ranks).encode, allowed_special="all"), _directions()
         for batch in batches:
             ids, lengths, places = [], [], []
             for text in batch.column("text").to_pylist():

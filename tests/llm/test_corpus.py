@@ -232,7 +232,6 @@ def test_packing_is_a_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
-    model.encode_special_tokens = True  # written out in a text, they are ordinary text
     pieces = packing.pack(docs.filter("doc_id <> 3"), RANKS).collect()
     by, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
