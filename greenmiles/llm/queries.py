@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles.llm import (
-    embeddings, fingerprints, html, licenses, minhash, mixture, neighbours, packing, pii, shards, toxicity,
+    bestfit, centroids, embeddings, fingerprints, html, infill, licenses, minhash, mixture, neighbours, packing, pii, shards, tokens,
+    toxicity,
 )
 
 #: Ids with this remainder are held out from every training.
@@ -119,3 +120,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return _table(spark, folder, "pages").select("page_id", "url", html.extracted("html").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components around 16 centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def tight_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in as few sequences as possible, none cut that fits into one."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS)
+    return bestfit.pack_tightly(_table(spark, folder, "documents"), ranks).drop("ids")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their middle moved to the end, as digests of the new and of the restored text."""
+    return infill.infilled(_table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(), 256).alias("restored_sha256"))
