@@ -120,6 +120,18 @@ def classify_trips(raw_trips: DataFrame, users: DataFrame, modes: DataFrame) ->
     )
 
 
+def refuse_stored(classified: DataFrame, stored_trips: DataFrame) -> DataFrame:
+    """Classified rows, those whose trip id an earlier run stored refused as duplicates."""
+    earlier = stored_trips.select("trip_id").distinct().withColumn("_earlier", F.lit(True))
+    again = F.col("basic_reason").isNull() & F.col("_earlier").isNotNull()
+    return (
+        classified.join(earlier, on="trip_id", how="left")
+        .withColumn("candidate", F.col("candidate") & F.col("_earlier").isNull())
+        .withColumn("basic_reason", F.when(again, F.lit("DUPLICATE_ID")).otherwise(F.col("basic_reason")))
+        .drop("_earlier")
+    )
+
+
 def stored_first(classified: DataFrame) -> DataFrame:
     """Trips a plain load stores: per trip id, the earliest row that passes the
     row checks.  No accrual, so zero-credit confirmed trips are stored too.

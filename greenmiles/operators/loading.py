@@ -121,14 +121,27 @@ def _prepare(raw: DataFrame, key: str, text_cols: list[str]) -> DataFrame:
     return rows
 
 
-def load_members(raw: DataFrame) -> Loaded:
+def _claimed(rows: DataFrame, stored: DataFrame | None, key: str, stored_key: str, unique: list[str]) -> DataFrame:
+    """Give valid rows whose id, or whose value of a ``unique`` column, is stored already the rule they break."""
+    if stored is None:
+        return rows
+    for rule, column, held in [("PRIMARY_KEY", key, stored_key), *[("UNIQUE", c, c) for c in unique]]:
+        taken = stored.select(F.col(held).alias(column)).distinct().withColumn("_taken", F.lit(True))
+        rows = rows.join(taken, on=column, how="left").withColumn(
+            "rule", F.when(F.col("rule").isNull() & F.col("_taken"), F.lit(rule)).otherwise(F.col("rule"))).drop("_taken")
+    return rows
+
+
+def load_members(raw: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Validate member rows; accepted members become the users table.
 
     Valid: every column present; name, email, password hash and tax id within
     120, 150, 255 and 11 bytes; an e-mail with a dot somewhere after an @; a
     balance >= 0; flag S or N; one version per id.  Then, in id order, a row is
     refused if an accepted row already holds its e-mail or its (blank-padded)
-    tax id.  Values are compared exactly: no trimming, no case folding.
+    tax id.  Values are compared exactly: no trimming, no case folding.  With the
+    ``stored`` users given, rows that claim an id, e-mail or tax id of theirs are
+    refused first.
     """
     text = ["name", "email", "tax_id", "password_hash", "active"]
     rows = _prepare(raw, "member_id", text)
@@ -144,6 +157,7 @@ def load_members(raw: DataFrame) -> Loaded:
             ("ENUM", ~F.col("active").isin(S.ACTIVE_FLAGS)),
         ]),
     ).withColumn("tax_id", padded_tax_id("tax_id"))
+    rows = _claimed(rows, stored, "member_id", "user_id", ["email", "tax_id"])
     valid = rows.filter(F.col("rule").isNull())
     accepted = first_claims(valid, "member_id", ["email", "tax_id"])
     out = [
@@ -153,12 +167,13 @@ def load_members(raw: DataFrame) -> Loaded:
     return _finish("members", rows, "member_id", accepted, out)
 
 
-def load_transport_modes(raw: DataFrame) -> Loaded:
+def load_transport_modes(raw: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Validate the transport-mode catalogue.
 
     Valid: every column present; name within 60 bytes; a known mode type
     (exact); both rates >= 0 (a zero credit rate is allowed); flag S or N; one
-    version per id.  In id order, a repeated name is refused.
+    version per id.  In id order, a repeated name is refused; with the ``stored``
+    modes given, so is an id or a name of theirs.
     """
     text = ["name", "mode_type", "active"]
     rows = _prepare(raw, "mode_id", text)
@@ -172,19 +187,21 @@ def load_transport_modes(raw: DataFrame) -> Loaded:
             ("RANGE", (F.col("co2_kg_per_km") < 0) | (F.col("credits_per_km") < 0)),
         ]),
     )
+    rows = _claimed(rows, stored, "mode_id", "mode_id", ["name"])
     valid = rows.filter(F.col("rule").isNull())
     accepted = first_claims(valid, "mode_id", ["name"])
     out = ["mode_id", "name", "mode_type", "co2_kg_per_km", "credits_per_km", "active"]
     return _finish("transport_modes", rows, "mode_id", accepted, out)
 
 
-def load_reward_catalog(raw: DataFrame) -> Loaded:
+def load_reward_catalog(raw: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Validate the reward catalogue.
 
     Valid: id, name, cost, stock and flag present; name and partner within 120
     bytes and description within 400; cost > 0; stock from 0 to 999999; flag S
     or N; one version per id.  In id order, a repeated name is refused (a
-    trailing blank makes a different name).
+    trailing blank makes a different name); with the ``stored`` rewards given, so
+    is an id or a name of theirs.
     """
     text = ["name", "description", "partner", "active"]
     rows = _prepare(raw, "reward_id", text)
@@ -199,18 +216,19 @@ def load_reward_catalog(raw: DataFrame) -> Loaded:
             ("ENUM", ~F.col("active").isin(S.ACTIVE_FLAGS)),
         ]),
     )
+    rows = _claimed(rows, stored, "reward_id", "reward_id", ["name"])
     valid = rows.filter(F.col("rule").isNull())
     accepted = first_claims(valid, "reward_id", ["name"])
     out = ["reward_id", "name", "description", "cost", "stock", "partner", "active"]
     return _finish("reward_catalog", rows, "reward_id", accepted, out)
 
 
-def load_credit_grants(raw: DataFrame, users: DataFrame, stored_trips: DataFrame) -> Loaded:
+def load_credit_grants(raw: DataFrame, users: DataFrame, stored_trips: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Validate hand-entered credits against stored members and trips.
 
     Valid: id, member, amount, source and time present; amount > 0; a known
     source (exact); a stored member; no trip or a stored trip; one version per
-    id.  Grants enter the credits ledger and raise lifetime earnings only; the
+    id, which no ``stored`` credit has.  Grants enter the credits ledger and raise lifetime earnings only; the
     stored balance is never touched by a grant.
     """
     rows = _prepare(raw, "credit_id", ["source"])
@@ -231,6 +249,7 @@ def load_credit_grants(raw: DataFrame, users: DataFrame, stored_trips: DataFrame
              | (F.col("trip_id").isNotNull() & F.col("_trip").isNull())),
         ]),
     )
+    rows = _claimed(rows, stored, "credit_id", "credit_id", [])
     accepted = rows.filter(F.col("rule").isNull()).select("credit_id")
     out = ["credit_id", "user_id", "trip_id", "amount", "source", "credit_ts"]
     return _finish("credit_grants", rows, "credit_id", accepted, out)

@@ -15,7 +15,7 @@ The helpers here compute the same running totals as a distributed scan:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -42,45 +42,50 @@ def running_total(
     With ``value`` left out it is the 1-based position of the row in its key.
     ``ranges`` fixes the number of ranges; by default Spark chooses it by size.
     """
-    value = F.lit(1).cast("long") if value is None else value
-    return _scan(df, keys, order_cols, value, F.sum, lambda before, inside: F.coalesce(before, F.lit(0)) + inside, out, ranges)
+    return running_totals(df, keys, order_cols, {out: F.lit(1).cast("long") if value is None else value}, ranges)
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], values: Mapping[str, Column], ranges: int | None = None,
+) -> DataFrame:
+    """:func:`running_total` of several values in one pass over the rows."""
+    return _scan(df, keys, order_cols, values, F.sum, lambda before, inside: F.coalesce(before, F.lit(0)) + inside, ranges)
 
 
 def running_peak(
     df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column, out: str = "peak", ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` of the same key up to and including this row."""
-    return _scan(df, keys, order_cols, value, F.max, F.greatest, out, ranges)
+    return _scan(df, keys, order_cols, {out: value}, F.max, F.greatest, ranges)
 
 
 def _scan(
     df: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
-    value: Column,
+    values: Mapping[str, Column],
     combine: Callable[[str], Column],
     merge: Callable[[Column, Column], Column],
-    out: str,
     ranges: int | None,
 ) -> DataFrame:
-    """Running aggregate in ranges: ``combine`` inside each range, ``merge`` with all ranges before it."""
+    """Running aggregates in ranges: ``combine`` inside each range, ``merge`` with all ranges before it."""
     keys = list(keys)
-    counted = df.withColumn("_val", value)
+    counted = df.withColumns({f"_val_{out}": value for out, value in values.items()})
     dealt = counted.repartitionByRange(ranges, *order_cols) if ranges else counted.repartitionByRange(*order_cols)
     d = materialize(dealt.withColumn("_bkt", F.spark_partition_id()))
-    totals = d.groupBy(*keys, "_bkt").agg(combine("_val").alias("_tot"))
+    totals = d.groupBy(*keys, "_bkt").agg(*[combine(f"_val_{out}").alias(f"_tot_{out}") for out in values])
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", combine("_tot").over(before)).drop("_tot")
+    offsets = totals.select(*keys, "_bkt", *[combine(f"_tot_{out}").over(before).alias(f"_off_{out}") for out in values])
     inside = (
         Window.partitionBy(*keys, "_bkt")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        d.withColumn("_run", combine("_val").over(inside))
+        d.withColumns({f"_run_{out}": combine(f"_val_{out}").over(inside) for out in values})
         .join(offsets, on=[*keys, "_bkt"], how="inner")
-        .withColumn(out, merge(F.col("_off"), F.col("_run")))
-        .drop("_bkt", "_val", "_off", "_run")
+        .withColumns({out: merge(F.col(f"_off_{out}"), F.col(f"_run_{out}")) for out in values})
+        .drop("_bkt", *[f"{part}_{out}" for part in ("_val", "_off", "_run") for out in values])
     )
 
 
@@ -135,23 +140,55 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the shared one, which goes when the application ends."""
+    path = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet to the shared folder and read it back.
 
     Used where one result feeds several outputs or an iteration: the work is
     done once, survives the loss of an executor, and later steps read only the
     columns they need.  ``checkpoint()`` would keep size estimates that multiply
-    with every join of a loop.  The folder goes when the application ends.
+    with every join of a loop.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/step-{uuid.uuid4().hex}"
+    path = f"{new_folder(df.sparkSession, 'step')}/rows"
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize frames that do not depend on each other side by side."""
     with ThreadPoolExecutor(len(frames)) as writers:
         return list(writers.map(materialize, frames))
+
+
+class Rounds:
+    """Rows that the rounds of a loop write, where later rounds replace the rows of some keys only."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark, self.schema = spark, schema
+        self.folder, self.done = new_folder(spark, "rounds"), 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write the rows of the next round and return them as stored."""
+        self.done += 1
+        path = f"{self.folder}/round={self.done}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def all(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, round int").parquet(self.folder)
+
+    def latest(self, replaced: Rounds, keys: list[str]) -> DataFrame:
+        """Each key's rows of the last round that wrote it; ``replaced`` has the keys that round n + 1 was to write in its round n."""
+        if self.done == 1:
+            return self.all().drop("round")
+        last = replaced.all().groupBy(*keys).agg((F.max("round") + 1).alias("_last"))
+        return self.all().join(last, on=keys, how="left").filter(F.col("round") == F.coalesce("_last", F.lit(1))).drop("round", "_last")

@@ -12,19 +12,24 @@ re-sent trip id, through which of its rows is stored.  The engine therefore
 iterates:
 
 1. fold every member's events in seq order, all members in parallel (events
-   hash-partitioned by member and sorted inside each partition, then streamed
-   through ``mapInPandas``), given the current cut-offs and the current
-   choice of stored trip rows;
+   hash-partitioned and sorted inside each partition, then streamed through
+   ``mapInArrow``), given the current cut-offs;
 2. mark each request *affordable* when the balance covers it, whatever the
    cut-off, and debit it only when it is also within the cut-off;
 3. reset each cut-off to the seq of the reward's k-th affordable request (k =
-   opening stock), found with a distributed running count, and re-pick each
-   trip id's stored row among the rows the fold did not refuse for overflow;
-4. repeat until nothing changes.
+   opening stock), found with a distributed running count;
+4. fold again only what these changes touch: members with an affordable request
+   between a reward's old and new cut-off.  Stop when nobody is left.
 
 Every round extends the prefix of events whose outcome is final, so the loop
 ends, and its fixed point is the one-at-a-time answer.
 
+A busy member's events are cut into **blocks** that are folded in parallel, each
+from a guess of the balance it opens with.  Where the block before it closes with
+another balance, the block is folded again in the next round.  The guess is right
+for a member who can afford all they ask for.  So no task holds a member's whole
+history, and the result is the same.
+
 Only requests, and the trips of members who might reach the balance ceiling,
 are folded.  All other trips accrue whatever happens; Spark sums their credits
 between two requests of the member, and the fold sees one gain for each.  That
@@ -39,39 +44,33 @@ left just before it.  That needs no loop over deliveries, see
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from greenmiles import schema as S
-from greenmiles.functions import cents
+from greenmiles.functions import cents, from_cents
 from greenmiles.operators.accrual import STORED
-from greenmiles.operators.ordering import materialize, materialize_all, running_peak, running_total
-
-# Outcome codes written by the fold.
-ACCRUED, OVERFLOW = 0, 1
-ACCEPTED, OUT_OF_STOCK, INSUFFICIENT, NOT_FOUND, INACTIVE, NO_USER = 10, 11, 12, 13, 14, 15
-REQUEST_OUTCOMES = {
-    ACCEPTED: "ACCEPTED",
-    NOT_FOUND: "REWARD_NOT_FOUND",
-    INACTIVE: "REWARD_INACTIVE",
-    OUT_OF_STOCK: "OUT_OF_STOCK",
-    NO_USER: "USER_NOT_FOUND",
-    INSUFFICIENT: "INSUFFICIENT_BALANCE",
-}
+from greenmiles.operators.ordering import Rounds, materialize, materialize_all, running_peak, running_total
+
+# Outcomes of a request.
+REQUEST_OUTCOMES = ["ACCEPTED", "REWARD_NOT_FOUND", "REWARD_INACTIVE", "OUT_OF_STOCK", "USER_NOT_FOUND", "INSUFFICIENT_BALANCE"]
+ACCEPTED, NOT_FOUND, INACTIVE, OUT_OF_STOCK, NO_USER, INSUFFICIENT = REQUEST_OUTCOMES
 NEVER = -(2**63)          # cut-off of a reward that opened with no stock
 UNLIMITED = 2**63 - 1     # cut-off of a reward that does not sell out
 
-# Event kinds in the fold.
-TRIP, PROBE, REQUEST = 0, 1, 2
+# Event kinds in the fold: a trip, a trip that is only tried, a request, and a
+# request that is refused whatever the balance.
+TRIP, PROBE, REQUEST, NOTE = 0, 1, 2, 3
 CEILING_CENTS = S.MAX_BALANCE_CENTS
+#: Events of one member that one task folds in a row.
+BLOCK_EVENTS = 200_000
 
 # The fold runs in Python workers; ship it by value so that workers need no
 # installed copy of this package.
@@ -82,100 +81,54 @@ TRIPS_ONLY = "trips_only"          # accrual alone
 TRIPS_FIRST = "trips_first"        # every trip, then every request
 INTERLEAVED = "interleaved"        # one stream in seq order
 
-FOLD_INPUT = StructType([
-    StructField("user_id", LongType()),
-    StructField("opening", LongType()),
-    StructField("phase", IntegerType()),
-    StructField("seq", LongType()),
-    StructField("kind", IntegerType()),
-    StructField("amount", LongType()),
-    StructField("cutoff", LongType()),
-    StructField("static_code", IntegerType()),
-])
-FOLD_OUTPUT = StructType([
-    StructField("user_id", LongType()),
-    StructField("seq", LongType()),
-    StructField("kind", IntegerType()),
-    StructField("code", IntegerType()),
-    StructField("affordable", BooleanType()),
-    StructField("balance_after", LongType()),
-])
-
-
-def fold_events(batches):
+EVENT = ["user_id", "block", "phase", "seq", "kind", "reward_id"]
+FOLDED = "user_id long, block int, phase int, seq long, kind int, reward_id long, fits boolean, balance_after long"
+
+
+def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replay members' events in order, in whole cents.
 
-    Input batches come from a partition sorted by (member, phase, seq, kind),
-    so each member's events are contiguous and in order; a member may span
-    batch boundaries, and the running balance is carried across them.  Memory
-    is bounded by one Arrow batch, however many events a member has.
+    Input batches come from a partition sorted by (member, block, phase, seq,
+    kind), so the events of a block are contiguous and in order; it may span
+    batches, and the running balance is carried across them.  Memory is bounded
+    by one Arrow batch.
 
-    Trips (kind 0) add their credits unless the balance would pass the
-    ceiling; probes (kind 1) only report whether they would overflow.
-    Requests (kind 2) with a static code (reward missing or inactive) change
-    nothing; the others are out of stock past their cut-off, else accepted
-    when the balance covers the cost.
+    Trips add their credits if these ``fit``, that is, unless the balance would
+    pass the ceiling; probes only report it.  A request fits if the balance covers
+    it, and is debited if it is also within its cut-off.
     """
     ceiling = CEILING_CENTS
-    current = None
-    balance = 0
-    for pdf in batches:
-        users = pdf["user_id"].tolist()
-        openings = pdf["opening"].tolist()
-        kinds = pdf["kind"].tolist()
-        amounts = pdf["amount"].tolist()
-        seqs = pdf["seq"].tolist()
-        cutoffs = pdf["cutoff"].tolist()
-        statics = pdf["static_code"].tolist()
-        n = len(users)
-        code = [0] * n
-        affordable = [False] * n
-        after = [0] * n
-        for i in range(n):
-            if users[i] != current:
-                current = users[i]
-                balance = openings[i]
-            kind = kinds[i]
-            amount = amounts[i]
-            if kind == TRIP:
-                if balance + amount <= ceiling:
+    current, balance = None, 0
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("user_id", "block", "opening", "seq", "kind", "amount", "cutoff")]
+        fits, after = [], []
+        for user, block, opening, seq, kind, amount, cutoff in zip(*columns):
+            if current != (user, block):
+                current, balance = (user, block), opening
+            if kind < REQUEST:
+                fit = balance + amount <= ceiling
+                if fit and kind == TRIP:
                     balance += amount
-                    code[i] = ACCRUED
-                else:
-                    code[i] = OVERFLOW
-            elif kind == PROBE:
-                code[i] = ACCRUED if balance + amount <= ceiling else OVERFLOW
-            elif statics[i] >= 0:
-                code[i] = statics[i]
             else:
-                ok = balance >= amount
-                affordable[i] = ok
-                if seqs[i] > cutoffs[i]:
-                    code[i] = OUT_OF_STOCK
-                elif ok:
+                fit = kind == REQUEST and balance >= amount
+                if fit and seq <= cutoff:
                     balance -= amount
-                    code[i] = ACCEPTED
-                else:
-                    code[i] = INSUFFICIENT
-            after[i] = balance
-        yield pd.DataFrame({
-            "user_id": np.asarray(users, dtype=np.int64),
-            "seq": np.asarray(seqs, dtype=np.int64),
-            "kind": np.asarray(kinds, dtype=np.int32),
-            "code": np.asarray(code, dtype=np.int32),
-            "affordable": np.asarray(affordable, dtype=bool),
-            "balance_after": np.asarray(after, dtype=np.int64),
-        })
+            fits.append(fit)
+            after.append(balance)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in EVENT), pa.array(fits, pa.bool_()), pa.array(after, pa.int64())], [*EVENT, "fits", "balance_after"])
 
 
 def run_fold(events: DataFrame) -> DataFrame:
-    """Fold all members in parallel: hash-partition events by member, sort each
-    partition by (member, phase, seq, kind) in Spark, then stream the sorted
-    partition through :func:`fold_events`."""
+    """Fold all blocks in parallel: hash-partition events by member and block, sort each
+    partition in Spark, then stream it through :func:`fold_events`.
+
+    ``events`` has the columns in ``EVENT`` and ``opening``, ``amount`` (cents) and ``cutoff``.
+    """
     return (
-        events.repartition("user_id")
-        .sortWithinPartitions("user_id", "phase", "seq", "kind")
-        .mapInPandas(fold_events, FOLD_OUTPUT)
+        events.repartition("user_id", "block")
+        .sortWithinPartitions("user_id", "block", "phase", "seq", "kind")
+        .mapInArrow(fold_events, FOLDED)
     )
 
 
@@ -186,53 +139,45 @@ class Settlement:
     ``trips``: every distinct trip row with ``verdict`` (STORED or a reason)
     and ``accrued`` (stored and confirmed).  ``requests``: every request with
     ``outcome``, ``cost`` and ``balance_after`` (NULL for unknown members).
-    ``cutoffs``: reward_id and the seq of its last unit.  ``rounds``: fold
-    rounds used.  ``deliveries``: the deliveries given, with ``taken``: whether
-    the units fitted into the stock.
+    ``rounds``: fold rounds used.  ``folded``: the events that were replayed.
+    ``deliveries``: the deliveries given, with ``taken``: whether the units
+    fitted into the stock.
     """
 
     trips: DataFrame
-    requests: DataFrame
-    cutoffs: DataFrame
+    requests: DataFrame | None
     rounds: int
-    folded: DataFrame | None = None
+    folded: DataFrame
     deliveries: DataFrame | None = None
 
 
-def _initial_cutoffs(rewards: DataFrame) -> DataFrame:
-    return rewards.select(
-        "reward_id",
-        F.when(F.col("stock") <= 0, F.lit(NEVER)).otherwise(F.lit(UNLIMITED)).cast("long").alias("cutoff"),
-    )
-
-
 def screen_static(requests: DataFrame, users: DataFrame, rewards: DataFrame) -> DataFrame:
     """Attach reward and member facts to requests; the reasons that need no state.
 
-    ``static_code``: REWARD_NOT_FOUND, REWARD_INACTIVE or -1 (to be judged).
+    ``refused``: REWARD_NOT_FOUND, REWARD_INACTIVE or NULL (to be judged).
     ``known_user``: the member is stored.
     """
-    cat = (
-        rewards.select(
-            F.col("reward_id").alias("_reward"), F.col("cost"), F.col("stock").alias("opening_stock"),
-            F.col("active").alias("_reward_active"),
-        )
-    )
-    members = users.select(F.col("user_id").alias("_member"), F.col("balance").alias("_opening"))
+    cat = rewards.select(
+        F.col("reward_id").alias("_reward"), F.col("cost"), F.col("stock").alias("opening_stock"), F.col("active").alias("_reward_active"))
+    members = users.select(F.col("user_id").alias("_member"), cents("balance").alias("opening"))
     r = requests.join(cat, requests["reward_id"] == cat["_reward"], "left").join(
         members, requests["user_id"] == members["_member"], "left"
     )
-    static = (
-        F.when(F.col("_reward").isNull(), F.lit(NOT_FOUND))
-        .when(F.col("_reward_active") == F.lit("N"), F.lit(INACTIVE))
-        .otherwise(F.lit(-1))
-    )
     return (
-        r.withColumn("static_code", static.cast("int"))
+        r.withColumn("refused", F.when(F.col("_reward").isNull(), F.lit(NOT_FOUND)).when(F.col("_reward_active") == F.lit("N"), F.lit(INACTIVE)))
         .withColumn("known_user", F.col("_member").isNotNull())
-        .withColumn("opening", cents("_opening"))
-        .withColumn("cost", F.when(F.col("_reward").isNotNull(), F.col("cost")))
-        .drop("_reward", "_reward_active", "_member", "_opening")
+        .drop("_reward", "_reward_active", "_member")
+    )
+
+
+def request_outcome(out_of_stock: Column, affordable: Column) -> Column:
+    """The first reason that applies to a screened request, or ACCEPTED."""
+    return (
+        F.when(F.col("refused").isNotNull(), F.col("refused"))
+        .when(out_of_stock, F.lit(OUT_OF_STOCK))
+        .when(~F.col("known_user"), F.lit(NO_USER))
+        .when(affordable, F.lit(ACCEPTED))
+        .otherwise(F.lit(INSUFFICIENT))
     )
 
 
@@ -242,156 +187,197 @@ def settle(
     rewards: DataFrame | None = None,
     requests: DataFrame | None = None,
     order: str = TRIPS_ONLY,
-    stored_trip_ids: DataFrame | None = None,
     deliveries: DataFrame | None = None,
 ) -> Settlement:
     """Judge trips (and requests) as if handled one at a time in seq order.
 
-    ``classified`` comes from :func:`greenmiles.operators.accrual.classify_trips`;
-    ``users`` and ``rewards`` are the opening snapshots; ``stored_trip_ids``
-    holds trip ids stored by earlier batches (they make later rows duplicates);
-    ``deliveries`` (``seq``, ``reward_id``, ``units`` above 0, stored rewards only)
-    raise stock in between.
+    ``classified`` comes from :func:`greenmiles.operators.accrual.classify_trips` and
+    is read several times, so it should be materialized; ``users`` and ``rewards`` are
+    the opening snapshots; ``deliveries`` (``seq``, ``reward_id``, ``units`` above 0,
+    stored rewards only) raise stock in between.
     """
-    spark = classified.sparkSession
-    with_requests = order != TRIPS_ONLY and requests is not None
-    trip_phase = 0
-    request_phase = 1 if order == TRIPS_FIRST else 0
-
-    cls = classified
-    if stored_trip_ids is not None:
-        earlier = stored_trip_ids.select("trip_id").distinct().withColumn("_earlier", F.lit(True))
-        cls = cls.join(earlier, on="trip_id", how="left").withColumn(
-            "candidate", F.col("candidate") & F.col("_earlier").isNull()
-        ).withColumn(
-            "basic_reason",
-            F.when(F.col("basic_reason").isNull() & F.col("_earlier"), F.lit("DUPLICATE_ID"))
-            .otherwise(F.col("basic_reason")),
-        ).drop("_earlier")
-    cls = materialize(cls)
-
-    cands = cls.filter(F.col("candidate")).select(
-        "seq", "trip_id", "user_id", "confirmed", cents("credits").alias("amount")
-    )
+    asked = order != TRIPS_ONLY and requests is not None
+    credits = cents("credits").alias("amount")
+    cands = classified.filter("candidate").select("seq", "trip_id", "user_id", "confirmed", credits)
+    # The earliest row of each trip id is stored, unless it is refused for its member's balance.
+    firsts = cands.groupBy("trip_id").agg(F.min("seq").alias("seq"))
     openings = users.select("user_id", cents("balance").alias("opening"))
-
     # Confirmed rows whose credits alone pass the ceiling: never stored, but
     # replayed as probes so that their member's balance at that point is known.
-    too_big = cls.filter(
-        (F.col("late_reason") == F.lit("OVERFLOW")) & F.col("credits").isNotNull()
-    ).select("seq", "trip_id", "user_id", "confirmed", cents("credits").alias("amount"))
-
-    # Members whose balance can never reach the ceiling, whatever is stored.
-    reach = (
-        cands.filter(F.col("confirmed")).groupBy("user_id").agg(F.sum("amount").alias("_all"))
-        .join(openings, on="user_id", how="inner")
-    )
+    too_big = classified.filter((F.col("late_reason") == F.lit("OVERFLOW")) & F.col("credits").isNotNull()).select("seq", "user_id", credits)
+    # Members whose balance might reach the ceiling if all is stored.
     at_risk = (
-        reach.filter(F.col("opening") + F.col("_all") > F.lit(S.MAX_BALANCE_CENTS)).select("user_id")
+        cands.filter("confirmed").groupBy("user_id").agg(F.sum("amount").alias("_all")).join(openings, on="user_id")
+        .filter(F.col("opening") + F.col("_all") > F.lit(CEILING_CENTS)).select("user_id")
         .unionByName(too_big.select("user_id")).distinct()
     )
-
-    if with_requests:
+    if asked:
         screened, at_risk = materialize_all(screen_static(requests, users, rewards), at_risk)
-        asking = screened.filter(F.col("known_user")).select("user_id").distinct()
-        cutoff_key = "reward_id" if deliveries is None else "seq"
-        if deliveries is None:
-            cutoffs = _initial_cutoffs(rewards)
-        else:
-            cutoffs = requests.select("seq").unionByName(deliveries.select("seq")).withColumn(
-                "cutoff", F.lit(UNLIMITED).cast("long"))
     else:
-        screened = None
-        cutoffs = None
         at_risk = materialize(at_risk)
-    fold_cands = cands.filter(F.col("confirmed")).join(at_risk, on="user_id", how="left_semi")
-    if with_requests:
-        # Trips of all others who ask for a reward only matter as sums between requests.
-        calm = asking.join(at_risk, on="user_id", how="left_anti")
-        fold_cands, calm_cands = materialize_all(
-            fold_cands, cands.filter(F.col("confirmed")).join(calm, on="user_id", how="left_semi"))
-        calm_requests = screened.join(calm, on="user_id", how="left_semi").select("user_id", "seq")
-    else:
-        fold_cands = materialize(fold_cands)
-    probes = too_big.join(openings, on="user_id", how="inner").select(
-        "user_id", "opening", F.lit(trip_phase).alias("phase"), "seq", F.lit(PROBE).alias("kind"),
-        "amount", F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code"),
-    )
-
-    excluded = spark.createDataFrame([], "seq long")
-    folded = spark.createDataFrame([], FOLD_OUTPUT)
-    if not with_requests and at_risk.isEmpty():
-        # Accrual alone and nobody can reach the ceiling: every stored row
-        # accrues and there is nothing to replay.
-        trips = _trip_verdicts(cls, cands, excluded)
-        return Settlement(trips=trips, requests=None, cutoffs=cutoffs, rounds=0, folded=folded)
-    gains = None
+    risky = not at_risk.isEmpty()
+    if not (asked or risky):
+        # Accrual alone and nobody can reach the ceiling: every stored row accrues and there is nothing to replay.
+        return Settlement(_trip_verdicts(classified, firsts), None, 0, classified.sparkSession.createDataFrame([], FOLDED))
+
+    contested, replayed, parts = None, at_risk, []
+    if risky:
+        contested = _contested(cands, at_risk)
+        if contested is not None:
+            # Which of their rows is stored depends on balances, so all who share such a trip id are replayed.
+            replayed = materialize(at_risk.unionByName(contested.filter("confirmed").select("user_id")).distinct())
+        trips = cands.filter("confirmed").join(replayed, on="user_id", how="left_semi")
+        single = trips.join(firsts.select("seq"), on="seq", how="left_semi")
+        if contested is not None:
+            ids = contested.select("trip_id").distinct()
+            single = single.join(ids, on="trip_id", how="left_anti").unionByName(trips.join(ids, on="trip_id", how="left_semi"))
+        parts = [_events(single, 0, TRIP, "amount"), _events(too_big.join(openings, on="user_id", how="left_semi"), 0, PROBE, "amount")]
+    cutoffs = None
+    if asked:
+        known = screened.filter("known_user")
+        calm = known.select("user_id", "seq").join(replayed, on="user_id", how="left_anti")
+        stored = cands.filter("confirmed").join(firsts.select("seq"), on="seq", how="left_semi").join(calm, on="user_id", how="left_semi")
+        judged = F.when(F.col("refused").isNull(), F.lit(REQUEST)).otherwise(F.lit(NOTE))
+        parts += [_events(_gains(stored, calm, order), 0, TRIP, "amount"),
+                  _events(known, int(order == TRIPS_FIRST), judged, F.coalesce(cents("cost"), F.lit(0)), "reward_id")]
+        key = "reward_id" if deliveries is None else "seq"
+        cutoffs = (_initial_cutoffs(rewards) if deliveries is None else
+                   requests.select("seq").unionByName(deliveries.select("seq")).withColumn("cutoff", F.lit(UNLIMITED).cast("long")))
+    events, blocks = _in_blocks(materialize(reduce(DataFrame.unionByName, parts).join(openings, on="user_id")), cutoffs if deliveries is None else None)
+
+    folded, refolded = Rounds(events.sparkSession, FOLDED), Rounds(events.sparkSession, "user_id long, block int")
+    roles = None if contested is None else _roles(contested, None)
+    work = events
     for rounds in count(1):  # each round fixes at least the next outcome for good
-        usable = cands.join(excluded, on="seq", how="left_anti")
-        primary = usable.groupBy("trip_id").agg(F.min("seq").alias("seq")).withColumn("_primary", F.lit(True))
-        excl_flag = excluded.withColumn("_excluded", F.lit(True))
-        trip_events = (
-            fold_cands.join(primary.select("seq", "_primary"), on="seq", how="left")
-            .join(excl_flag, on="seq", how="left")
-            .filter(F.col("_primary").isNotNull() | F.col("_excluded").isNotNull())
-            .join(openings, on="user_id", how="inner")
-            .select(
-                "user_id", "opening", F.lit(trip_phase).alias("phase"), "seq",
-                F.when(F.col("_primary"), F.lit(TRIP)).otherwise(F.lit(PROBE)).alias("kind"),
-                "amount", F.lit(UNLIMITED).cast("long").alias("cutoff"),
-                F.lit(-1).alias("static_code"),
-            )
-        )
-        events = trip_events.unionByName(probes)
-        if with_requests:
-            req_events = (
-                screened.filter(F.col("known_user"))
-                .join(cutoffs.withColumnRenamed(cutoff_key, "_cut"), F.col(cutoff_key) == F.col("_cut"), "left")
-                .select(
-                    "user_id", "opening", F.lit(request_phase).alias("phase"), "seq",
-                    F.lit(REQUEST).alias("kind"),
-                    F.coalesce(cents("cost"), F.lit(0)).alias("amount"),
-                    F.coalesce(F.col("cutoff"), F.lit(UNLIMITED)).cast("long").alias("cutoff"),
-                    "static_code",
-                )
-            )
-            if gains is None:
-                stored = calm_cands.join(primary.select("seq"), on="seq", how="left_semi")
-                gains = materialize(_gains(stored, calm_requests, order))
-            events = events.unionByName(req_events).unionByName(gains.join(openings, on="user_id", how="inner").select(
-                "user_id", "opening", F.lit(0).alias("phase"), "seq", F.lit(TRIP).alias("kind"), "amount",
-                F.lit(UNLIMITED).cast("long").alias("cutoff"), F.lit(-1).alias("static_code")))
-        events = events.select([F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
-        folded = materialize(run_fold(events))
-
-        new_excluded = materialize(
-            folded.filter((F.col("kind") != REQUEST) & (F.col("code") == OVERFLOW)).select("seq")
-            .join(too_big.select("seq"), on="seq", how="left_anti")
-        )
-        diffs = [
-            new_excluded.join(excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
-            excluded.join(new_excluded, on="seq", how="left_anti").select(F.lit(1).alias("_d")),
-        ]
-        changed = not reduce(DataFrame.unionByName, diffs).isEmpty()
-        if with_requests:
-            gains = None if changed else gains
-            new_cutoffs = materialize(
-                _next_cutoffs(folded, screened, rewards) if deliveries is None
-                else _restocked_cutoffs(folded, screened, rewards, deliveries, cutoffs))
-            changed = changed or not (
-                new_cutoffs.alias("n").join(cutoffs.alias("o"), on=cutoff_key)
-                .filter(F.col("n.cutoff") != F.col("o.cutoff")).isEmpty()
-            )
-            cutoffs = new_cutoffs
-        excluded = new_excluded
-        if not changed:
+        if roles is not None:
+            work = work.join(roles.withColumnRenamed("kind", "_role"), on="seq", how="left").withColumn(
+                "kind", F.coalesce("_role", "kind")).filter("kind >= 0").drop("_role")
+        if blocks is not None:
+            work = work.join(blocks, on=["user_id", "block"], how="left").withColumn("opening", F.coalesce("guess", "opening"))
+        if asked:
+            work = work.join(cutoffs.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key"), "left")
+        else:
+            work = work.withColumn("cutoff", F.lit(None).cast("long"))
+        folded.add(run_fold(work.select(*EVENT, "opening", "amount", F.coalesce("cutoff", F.lit(UNLIMITED)).alias("cutoff"))))
+        latest = folded.latest(refolded, ["user_id", "block"])
+
+        stale, settled = [], True
+        if asked:
+            new = materialize(_next_cutoffs(latest, rewards) if deliveries is None
+                              else _restocked_cutoffs(latest, screened, rewards, deliveries, cutoffs))
+            moved = new.join(cutoffs.withColumnRenamed("cutoff", "_old"), on=key).filter("cutoff <> _old").select(
+                key, F.least("cutoff", "_old").alias("_low"), F.greatest("cutoff", "_old").alias("_high"))
+            stale.append(latest.filter((F.col("kind") == REQUEST) & F.col("fits")).join(moved, on=key).filter("seq > _low AND seq <= _high"))
+            settled = deliveries is None or moved.isEmpty()
+            cutoffs = new
+        if roles is not None:
+            new = materialize(_roles(contested, latest.filter((F.col("kind") < REQUEST) & ~F.col("fits")).select("seq")))
+            # A trip that did not fit and is a probe from now on has changed no balance.
+            turned = new.join(roles.withColumnRenamed("kind", "_old"), on="seq").filter(
+                ((F.col("kind") == TRIP) != (F.col("_old") == TRIP)) & ~((F.col("_old") == TRIP) & (F.col("kind") == PROBE)))
+            stale.append(events.join(turned, on="seq", how="left_semi"))
+            roles = new
+        if blocks is not None:
+            new = materialize(_closing(latest, blocks))
+            stale.append(new.join(blocks, on=["user_id", "block", "guess"], how="left_anti"))
+            blocks = new
+        if not stale:
+            break
+        again = refolded.add(reduce(DataFrame.unionByName, [s.select("user_id", "block") for s in stale]).distinct())
+        if settled and again.isEmpty():
             break
+        work = events.join(again, on=["user_id", "block"], how="left_semi")
 
-    trips = _trip_verdicts(cls, cands, excluded)
-    req_out = _request_outcomes(screened, folded, cutoffs, cutoff_key) if with_requests else None
+    over = latest.filter((F.col("kind") < REQUEST) & ~F.col("fits")).select("seq") if risky else None
+    trips = _trip_verdicts(classified, firsts, over, contested)
+    req_out = _request_outcomes(screened, latest, cutoffs, key) if asked else None
     if deliveries is not None:
         deliveries = deliveries.join(cutoffs, on="seq").withColumn("taken", F.col("cutoff") == UNLIMITED).drop("cutoff")
-    return Settlement(trips=trips, requests=req_out, cutoffs=cutoffs, rounds=rounds, folded=folded, deliveries=deliveries)
+    return Settlement(trips=trips, requests=req_out, rounds=rounds, folded=latest, deliveries=deliveries)
+
+
+def replay(events: DataFrame) -> DataFrame:
+    """Fold events that depend on nothing but their member's balance: trips and requests without a cut-off.
+
+    ``events`` has ``user_id``, ``phase``, ``seq``, ``kind``, ``reward_id``, ``amount`` (cents) and ``opening``.
+    """
+    events, blocks = _in_blocks(materialize(events), None)
+    folded, refolded = Rounds(events.sparkSession, FOLDED), Rounds(events.sparkSession, "user_id long, block int")
+    work = events.withColumn("cutoff", F.lit(UNLIMITED).cast("long"))
+    again = None
+    while True:
+        now = work if again is None else work.join(again, on=["user_id", "block"], how="left_semi")
+        if blocks is not None:
+            now = now.join(blocks, on=["user_id", "block"], how="left").withColumn("opening", F.coalesce("guess", "opening"))
+        folded.add(run_fold(now.select(*EVENT, "opening", "amount", "cutoff")))
+        latest = folded.latest(refolded, ["user_id", "block"])
+        if blocks is None:
+            return latest
+        new = materialize(_closing(latest, blocks))
+        again = refolded.add(new.join(blocks, on=["user_id", "block", "guess"], how="left_anti").select("user_id", "block"))
+        if again.isEmpty():
+            return latest
+        blocks = new
+
+
+def _events(rows: DataFrame, phase: int, kind: int | Column, amount: str | Column, reward: str | None = None) -> DataFrame:
+    return rows.select(
+        "user_id", F.lit(phase).alias("phase"), "seq", (F.lit(kind) if isinstance(kind, int) else kind).alias("kind"),
+        (F.col(amount) if isinstance(amount, str) else amount).cast("long").alias("amount"),
+        (F.col(reward) if reward else F.lit(None).cast("long")).alias("reward_id"))
+
+
+def _contested(cands: DataFrame, at_risk: DataFrame) -> DataFrame | None:
+    """All rows of trip ids that came more than once and of which a member near the ceiling has one."""
+    ids = cands.filter("confirmed").join(at_risk, on="user_id", how="left_semi").select("trip_id").distinct()
+    rows = cands.join(ids, on="trip_id", how="left_semi")
+    several = rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    contested = materialize(rows.join(several, on="trip_id", how="left_semi"))
+    return None if contested.isEmpty() else contested
+
+
+def _roles(contested: DataFrame, over: DataFrame | None) -> DataFrame:
+    """How each row of a contested trip id is replayed: the first one not refused as a trip, those
+    before it as probes, and those after it (kind -1) not at all."""
+    usable = contested if over is None else contested.join(over, on="seq", how="left_anti")
+    stored = usable.groupBy("trip_id").agg(F.min("seq").alias("_stored"))
+    return contested.join(stored, on="trip_id", how="left").select("seq", F.when(F.col("seq") == F.col("_stored"), F.lit(TRIP)).when(
+        F.col("seq") > F.col("_stored"), F.lit(-1)).otherwise(F.lit(PROBE)).alias("kind"))
+
+
+def _in_blocks(events: DataFrame, cutoffs: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Events with their ``block``, and a guess of the balance that each further block of a busy member opens with."""
+    busy = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_events")).filter(F.col("_events") > BLOCK_EVENTS).select("user_id")
+    whole = events.withColumn("block", F.lit(0))
+    if busy.isEmpty():
+        return whole, None
+    busy = materialize(busy)
+    numbered = running_total(events.join(busy, on="user_id", how="left_semi"), ["user_id"], ["phase", "seq", "kind"], out="_nth")
+    cut = materialize(numbered.withColumn("block", F.floor((F.col("_nth") - 1) / BLOCK_EVENTS).cast("int")).drop("_nth"))
+    # As if the member could afford whatever is in stock.
+    priced = cut if cutoffs is None else cut.join(cutoffs, on="reward_id", how="left")
+    in_stock = F.lit(True) if cutoffs is None else F.coalesce("cutoff", F.lit(UNLIMITED)) > NEVER
+    change = F.when(F.col("kind") == TRIP, F.col("amount")).when((F.col("kind") == REQUEST) & in_stock, -F.col("amount")).otherwise(0)
+    before = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
+    guesses = (
+        priced.groupBy("user_id", "opening", "block").agg(F.sum(change).alias("_change"))
+        .withColumn("_before", F.sum("_change").over(before)).filter("block > 0")
+        .select("user_id", "block", F.greatest(F.lit(0), F.least(F.lit(CEILING_CENTS), F.col("opening") + F.col("_before"))).alias("guess")))
+    return whole.join(busy, on="user_id", how="left_anti").unionByName(cut), materialize(guesses)
+
+
+def _closing(folded: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The balance that each further block of a busy member opens with, now that the one before it is folded."""
+    ends = folded.join(blocks.select("user_id").distinct(), on="user_id", how="left_semi").groupBy("user_id", "block").agg(
+        F.max_by("balance_after", F.struct("phase", "seq", "kind")).alias("guess"))
+    return ends.withColumn("block", F.col("block") + 1).join(blocks.select("user_id", "block"), on=["user_id", "block"])
+
+
+def _initial_cutoffs(rewards: DataFrame) -> DataFrame:
+    return rewards.select(
+        "reward_id",
+        F.when(F.col("stock") <= 0, F.lit(NEVER)).otherwise(F.lit(UNLIMITED)).cast("long").alias("cutoff"),
+    )
 
 
 def _gains(trips: DataFrame, requests: DataFrame, order: str) -> DataFrame:
@@ -410,11 +396,9 @@ def _gains(trips: DataFrame, requests: DataFrame, order: str) -> DataFrame:
     return totals.select("user_id", "seq", (F.col("total") - earlier).alias("amount"))
 
 
-def _next_cutoffs(folded: DataFrame, screened: DataFrame, rewards: DataFrame) -> DataFrame:
+def _next_cutoffs(folded: DataFrame, rewards: DataFrame) -> DataFrame:
     """Each reward's cut-off: the seq of its k-th affordable request (k = stock)."""
-    affordable = folded.filter((F.col("kind") == REQUEST) & F.col("affordable")).select("seq").join(
-        screened.select("seq", "reward_id"), on="seq", how="inner"
-    )
+    affordable = folded.filter((F.col("kind") == REQUEST) & F.col("fits")).select("reward_id", "seq")
     ranked = running_total(affordable, ["reward_id"], ["seq"], out="_pos")
     stock = rewards.select("reward_id", F.col("stock").cast("long").alias("_k"))
     kth = ranked.join(stock, on="reward_id").filter(F.col("_pos") == F.col("_k")).select(
@@ -439,7 +423,7 @@ def _restocked_cutoffs(
     per reward replace a replay.
     """
     stock = rewards.select("reward_id", F.col("stock").cast("long").alias("_stock"))
-    wanted = folded.filter((F.col("kind") == REQUEST) & F.col("affordable")).select("seq", F.lit(-1).cast("long").alias("_change"))
+    wanted = folded.filter((F.col("kind") == REQUEST) & F.col("fits")).select("seq", F.lit(-1).cast("long").alias("_change"))
     asked = screened.select("seq", "reward_id").join(wanted, on="seq", how="left").withColumn("units", F.lit(0))
     brought = deliveries.select("seq", "reward_id", "units").join(cutoffs, on="seq").withColumn(
         "_change", F.when(F.col("cutoff") == UNLIMITED, F.col("units").cast("long"))).drop("cutoff")
@@ -452,17 +436,23 @@ def _restocked_cutoffs(
     return short.select("seq", F.when(closed, F.lit(NEVER)).otherwise(F.lit(UNLIMITED)).cast("long").alias("cutoff"))
 
 
-def _trip_verdicts(cls: DataFrame, cands: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Final verdict per distinct trip row once the iteration has settled."""
-    usable = cands.join(excluded, on="seq", how="left_anti")
-    stored = usable.groupBy("trip_id").agg(F.min("seq").alias("_stored_seq"))
-    ex = excluded.withColumn("_overflowed", F.lit(True))
-    j = cls.join(stored, on="trip_id", how="left").join(ex, on="seq", how="left")
+def _trip_verdicts(classified: DataFrame, firsts: DataFrame, over: DataFrame | None = None, contested: DataFrame | None = None) -> DataFrame:
+    """Final verdict per distinct trip row: ``over`` are the rows that did not fit into a balance."""
+    stored = firsts
+    if over is not None:
+        stored = stored.join(over, on="seq", how="left_anti")
+    if contested is not None:
+        left = contested.join(over, on="seq", how="left_anti").groupBy("trip_id").agg(F.min("seq").alias("seq"))
+        stored = stored.join(contested.select("trip_id").distinct(), on="trip_id", how="left_anti").unionByName(left)
+    j = classified.join(stored.withColumnRenamed("seq", "_stored_seq"), on="trip_id", how="left")
+    overflowed = F.lit(False)
+    if over is not None:
+        j, overflowed = j.join(over.withColumn("_overflowed", F.lit(True)), on="seq", how="left"), F.col("_overflowed")
     verdict = (
         F.when(F.col("basic_reason").isNotNull(), F.col("basic_reason"))
         .when(F.col("seq") == F.col("_stored_seq"), F.lit(STORED))
         .when(F.col("seq") > F.col("_stored_seq"), F.lit("DUPLICATE_ID"))
-        .when(F.col("_overflowed"), F.lit("OVERFLOW"))
+        .when(overflowed, F.lit("OVERFLOW"))
         .otherwise(F.col("late_reason"))
     )
     return (
@@ -472,27 +462,16 @@ def _trip_verdicts(cls: DataFrame, cands: DataFrame, excluded: DataFrame) -> Dat
     )
 
 
-def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame, cutoff_key: str) -> DataFrame:
+def _request_outcomes(screened: DataFrame, folded: DataFrame, cutoffs: DataFrame, key: str) -> DataFrame:
     """Outcome of every request, joining the fold (known members) with the
     stock test alone (unknown members, who can afford nothing)."""
-    fold_req = folded.filter(F.col("kind") == REQUEST).select(
-        "seq", F.col("code").alias("_code"), F.col("balance_after").alias("_after")
-    )
-    cut = cutoffs.withColumnRenamed(cutoff_key, "_cut")
-    j = screened.join(fold_req, on="seq", how="left").join(cut, F.col(cutoff_key) == F.col("_cut"), "left")
-    unknown_code = (
-        F.when(F.col("static_code") >= 0, F.col("static_code"))
-        .when(F.col("seq") > F.col("cutoff"), F.lit(OUT_OF_STOCK))
-        .otherwise(F.lit(NO_USER))
-    )
-    code = F.when(F.col("known_user"), F.col("_code")).otherwise(unknown_code)
-    mapping = F.create_map(*[x for k, v in REQUEST_OUTCOMES.items() for x in (F.lit(k), F.lit(v))])
+    fold_req = folded.filter(F.col("kind") >= REQUEST).select("seq", "fits", F.col("balance_after").alias("_after"))
+    cut = cutoffs.withColumnRenamed(key, "_cut")
+    j = screened.join(fold_req, on="seq", how="left").join(cut, F.col(key) == F.col("_cut"), "left")
     return j.select(
         "seq", "request_ts", "user_id", "reward_id",
-        mapping[code].alias("outcome"),
-        "cost", "opening_stock",
-        F.when(F.col("known_user"), (F.col("_after").cast("decimal(20,0)") / 100).cast("decimal(10,2)"))
-        .alias("balance_after"),
+        request_outcome(F.col("seq") > F.col("cutoff"), F.col("fits")).alias("outcome"),
+        "cost", "opening_stock", from_cents("_after").alias("balance_after"),
     )
 
 
@@ -512,8 +491,3 @@ def stock_after(outcomes: DataFrame, deliveries: DataFrame | None = None) -> Dat
     counted = counted.withColumn("stock_after", (F.col("opening_stock") + F.col("_total")).cast("int")).drop("_total", "_change")
     missing = outcomes.filter(F.col("opening_stock").isNull()).withColumn("stock_after", F.lit(None).cast("int"))
     return counted.unionByName(missing)
-
-
-def stored_trip_rows(settlement: Settlement) -> DataFrame:
-    """The trip rows the run stored (one per trip id)."""
-    return settlement.trips.filter(F.col("verdict") == F.lit(STORED))

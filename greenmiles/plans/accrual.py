@@ -4,36 +4,44 @@ ledger run (accrual alone, from the stored opening balances)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
 from greenmiles.functions import cents, month_start
-from greenmiles.operators.accrual import STORED, rejected_rows, rejections
+from greenmiles.operators.accrual import STORED, rejections
 from greenmiles.operators.ordering import assign_ids
-from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
+from greenmiles.plans.ledger import TRIPS_ONLY, Ledger, run_job
+from greenmiles.sources.store import Run
 
 
 #: What an accrued trip changes; these land together.
-EFFECTS = ["trips", "emissions", "credits", "history", "users"]
+EFFECTS = ["trips", "emissions", "trip_credits", "history", "users", "rejects_trips"]
 
 
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_folder(spark, folder, TRIPS_ONLY)
 
 
-def _stored(spark: SparkSession, folder: str, store: str | None) -> Ledger:
-    """An accrual run whose trips, effects and rejects are written to the ledger at ``store``."""
-    ledger = _ledger(spark, folder)
-    ledger.publish(store, only=EFFECTS)
-    return ledger
+def accrued(spark: SparkSession, folder: str, store: str | None, *own: str) -> Run:
+    """The run that accrued the delivered trips in the ledger at ``store``, done now unless it was before.
+
+    Without ``store`` only the tables in ``own`` are written, to a ledger of the job's own.
+    """
+    return run_job(spark, folder, store, "accrual", TRIPS_ONLY, own, EFFECTS, ["trips"])
 
 
 def accrue_trips(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every trip accrual stores; CO2 and credits for the confirmed ones."""
-    return _stored(spark, folder, store).stored_trips.select(
-        "trip_id", "user_id", "status", "co2_avoided_kg", "credits"
-    )
+    return with_effects(accrued(spark, folder, store, *EFFECTS).rows).select("trip_id", "user_id", "status", "co2_avoided_kg", "credits")
+
+
+def with_effects(rows: Callable[[str], DataFrame]) -> DataFrame:
+    """Stored trips with the CO2 and the credits that their entries hold; ``rows`` reads a ledger table."""
+    credits = rows("credits").filter(F.col("seq").isNotNull()).select("trip_id", F.col("amount").alias("credits"))
+    return rows("trips").join(rows("emissions").select("trip_id", "co2_avoided_kg"), on="trip_id", how="left").join(credits, on="trip_id", how="left")
 
 
 def rated_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,35 +56,33 @@ def rated_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def emission_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The avoided-CO2 ledger accrual writes, one entry per accrued trip."""
-    return _stored(spark, folder, store).emissions().drop("seq")
+    return accrued(spark, folder, store, "emissions").rows("emissions").drop("seq")
 
 
 def trip_credit_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The VIAGEM credits accrual writes, one per accrued trip."""
-    return _stored(spark, folder, store).trip_credits().drop("seq")
+    return accrued(spark, folder, store, "trip_credits").rows("credits").drop("seq")
 
 
 def trip_audit_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The history messages accrual writes, one per accrued trip."""
-    return _stored(spark, folder, store).trip_history().drop("seq")
+    run = accrued(spark, folder, store, "emissions", "history")
+    trips = run.rows("emissions").select("seq", "trip_id")
+    return run.rows("history").join(trips, on="seq").select("trip_id", "user_id", "action", "description")
 
 
 def balances_after_accrual(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each member's balance after all trips accrue, with the credits added."""
-    return _stored(spark, folder, store).final_users().select(
-        "user_id", "opening_balance", "credits_added", "balance"
-    )
-
-
-def trip_rejection_rows(ledger: Ledger) -> DataFrame:
-    return rejected_rows(ledger.trip_verdicts)
+    run = accrued(spark, folder, store, "users", "trip_credits")
+    added = run.rows("credits").groupBy("user_id").agg(F.sum("amount").alias("credits_added"))
+    credits = F.coalesce("credits_added", F.lit(0)).cast("decimal(20,2)")
+    return run.rows("users").join(added, on="user_id", how="left").select(
+        "user_id", (F.col("balance") - credits).cast("decimal(10,2)").alias("opening_balance"), credits.alias("credits_added"), "balance")
 
 
 def trip_rejections(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every trip row accrual does not store, with the first reason that applies."""
-    return trip_rejection_rows(_stored(spark, folder, store)).select(
-        "seq", F.col("occurrence").cast("int").alias("occurrence"), "trip_id", "reason"
-    )
+    return accrued(spark, folder, store, "rejects_trips").rows("rejects_trips").select("seq", "occurrence", "trip_id", "reason")
 
 
 def trip_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,24 +8,28 @@ Three orders of activity are supported:
 * ``INTERLEAVED``: trips and requests as one stream in seq order, so a
   request can only spend credits of trips with a smaller seq.
 
-The settlement is materialised once (reliable checkpoint) and every table --
-emissions, credits, redemptions, history, user and reward snapshots -- is a
-projection or aggregate of it, so all outputs agree and none recomputes it.
+The settlement is materialised once and every table -- emissions, credits,
+redemptions, history, user and reward snapshots -- is a projection or aggregate
+of it, so all outputs agree and none recomputes it.
+
+A run starts from the delivered members, modes and rewards, or from what the
+ledger it is written to already holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
 from greenmiles.functions import redemption_audit_text, trip_audit_text
-from greenmiles.operators.accrual import STORED, classify_trips, stored_first, trip_verdicts_plain
+from greenmiles.operators.accrual import STORED, classify_trips, refuse_stored, rejected_rows, stored_first, trip_verdicts_plain
 from greenmiles.operators.loading import (
     Loaded,
     load_credit_grants,
@@ -33,7 +37,7 @@ from greenmiles.operators.loading import (
     load_reward_catalog,
     load_transport_modes,
 )
-from greenmiles.operators.ordering import assign_ids, materialize, materialize_all, moment
+from greenmiles.operators.ordering import materialize, materialize_all, moment, running_totals
 from greenmiles.operators.settlement import (
     INTERLEAVED,
     TRIPS_FIRST,
@@ -44,10 +48,10 @@ from greenmiles.operators.settlement import (
     stock_after,
 )
 from greenmiles.operators.updates import mode_versions, stock_deliveries
-from greenmiles.sources.feeds import Feeds, read_feeds
-from greenmiles.sources.store import LedgerStore
+from greenmiles.sources.feeds import Feeds, delivery_of, read_feeds
+from greenmiles.sources.store import LedgerState, LedgerStore, Run
 
-__all__ = ["Ledger", "INTERLEAVED", "TRIPS_FIRST", "TRIPS_ONLY"]
+__all__ = ["Ledger", "INTERLEAVED", "TRIPS_FIRST", "TRIPS_ONLY", "run_job"]
 
 
 def processing_time() -> datetime:
@@ -55,40 +59,26 @@ def processing_time() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
-@dataclass(frozen=True)
-class Opening:
-    """What earlier runs stored: snapshots, the trips, and the last id of each numbered table."""
-
-    users: DataFrame
-    modes: DataFrame
-    rewards: DataFrame
-    trips: DataFrame
-    last_ids: dict[str, int]
-
-    @classmethod
-    def stored_in(cls, store: LedgerStore) -> Opening:
-        ids = {"emissions": "emission_id", "credits": "credit_id", "redemptions": "redemption_id", "history": "history_id"}
-        tops = reduce(DataFrame.unionByName, [
-            store.read(table, f"{column} long").agg(F.lit(table).alias("name"), F.max(column).alias("top"))
-            for table, column in ids.items()])
-        return cls(store.snapshot("users"), store.snapshot("modes"), store.snapshot("rewards"),
-                   store.read("trips", "trip_id long"), {r.name: r.top or 0 for r in tops.collect()})
+#: Tables that each run writes whole.
+SNAPSHOTS = ["users", "modes", "rewards"]
 
 
 class Ledger:
     """A ledger run over one delivery of raw feeds.
 
-    It starts from the delivered members, modes and rewards, or from the
-    ``opening`` that earlier runs stored.  On the way, ``rate_changes`` replace
-    the rates of modes and ``deliveries`` raise the stock of rewards.
+    It starts from the delivered members, modes and rewards, or from those that
+    ``opening`` holds.  On the way, ``rate_changes`` replace the rates of modes and
+    ``deliveries`` raise the stock of rewards.  Where the ``seq`` of the feeds only
+    says in which order to take the rows, ``arrival`` turns it into the one to store.
     """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, order: str = INTERLEAVED,
-                 now: datetime | None = None, opening: Opening | None = None,
-                 rate_changes: DataFrame | None = None, deliveries: DataFrame | None = None):
+                 now: datetime | None = None, opening: LedgerState | None = None,
+                 rate_changes: DataFrame | None = None, deliveries: DataFrame | None = None, arrival: Column | None = None):
         self.opening = opening
         self.rate_changes = rate_changes
         self.deliveries = deliveries
+        self.arrival = arrival
         self.spark = spark
         self.feeds = feeds
         self.order = order
@@ -102,6 +92,10 @@ class Ledger:
     def _now(self):
         return moment(self.now)
 
+    def _held(self, table: str) -> DataFrame | None:
+        """A table as earlier runs left it, if any wrote it."""
+        return self.opening.read(table) if self.opening and self.opening.holds(table) else None
+
     # ---- loads -------------------------------------------------------------
     @cached_property
     def members_load(self) -> Loaded:
@@ -118,15 +112,18 @@ class Ledger:
     @cached_property
     def users(self) -> DataFrame:
         """Opening users snapshot: members as the validated load stores them."""
-        return self.opening.users if self.opening else materialize(self.members_load.stored)
+        held = self._held("users")
+        return materialize(self.members_load.stored) if held is None else held
 
     @cached_property
     def modes(self) -> DataFrame:
-        return self.opening.modes if self.opening else materialize(self.modes_load.stored)
+        held = self._held("modes")
+        return materialize(self.modes_load.stored) if held is None else held
 
     @cached_property
     def rewards(self) -> DataFrame:
-        return self.opening.rewards if self.opening else materialize(self.rewards_load.stored)
+        held = self._held("rewards")
+        return materialize(self.rewards_load.stored) if held is None else held
 
     @cached_property
     def mode_rates(self) -> DataFrame:
@@ -139,7 +136,10 @@ class Ledger:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_trips(self.feeds.trips, self.users, self.mode_rates)
+        with ThreadPoolExecutor(2) as loads:  # they do not depend on each other
+            list(loads.map(lambda name: getattr(self, name), ["users", "mode_rates"]))
+        rows, stored = classify_trips(self.feeds.trips, self.users, self.mode_rates), self._held("trips")
+        return materialize(rows if stored is None else refuse_stored(rows, stored))
 
     @cached_property
     def plain_trips(self) -> DataFrame:
@@ -152,18 +152,20 @@ class Ledger:
 
     @cached_property
     def grants_load(self) -> Loaded:
-        return load_credit_grants(self.feeds.credit_grants, self.users, self.plain_trips)
+        trips, stored = self.plain_trips.select("trip_id"), self._held("trips")
+        if stored is not None:
+            trips = trips.unionByName(stored.select("trip_id"))
+        return load_credit_grants(self.feeds.credit_grants, self.users, trips, self._held("credits"))
 
     @cached_property
     def grants(self) -> DataFrame:
-        return self.grants_load.stored
+        return materialize(self.grants_load.stored)
 
     # ---- settlement --------------------------------------------------------
     @cached_property
     def settlement(self) -> Settlement:
         requests = None if self.order == TRIPS_ONLY else self.feeds.redemption_requests
         result = settle(self.classified, self.users, self.rewards, requests, self.order,
-                        self.opening.trips if self.opening else None,
                         self.deliveries_load and materialize(self.deliveries_load.stored))
         if result.requests is None:
             return replace(result, trips=materialize(result.trips))
@@ -205,65 +207,65 @@ class Ledger:
         return stock_after(self.outcomes, self.settlement.deliveries)
 
     # ---- ledger tables -----------------------------------------------------
-    def _last_id(self, table: str) -> int:
-        return self.opening.last_ids[table] if self.opening else 0
+    def last_id(self, table: str) -> int:
+        """The last id that earlier runs gave to a row of the table."""
+        return self.opening.last_id(table) if self.opening else 0
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """What accrued trips and accepted requests are worth, in arrival order.
+
+        ``nth`` counts all of them and ``nth_trip`` the trips among them, so one pass
+        gives every table its ids.
+        """
+        rows = self.accrued_trips.select(
+            "seq", "user_id", "trip_id", F.lit(None).cast("long").alias("reward_id"), F.col("credits").alias("amount"), "co2_avoided_kg")
+        if self.order != TRIPS_ONLY:
+            rows = rows.unionByName(self.accepted.select("seq", "user_id", "reward_id", F.col("cost").alias("amount")), allowMissingColumns=True)
+        return materialize(running_totals(rows, [], ["seq"], {
+            "nth": F.lit(1).cast("long"), "nth_trip": F.col("trip_id").isNotNull().cast("long")}))
 
     def emissions(self) -> DataFrame:
         """One emission entry per accrued trip, ids in seq order after the last stored one."""
-        rows = self.accrued_trips.select("seq", "trip_id", "co2_avoided_kg")
-        return assign_ids(rows, ["seq"], self._last_id("emissions"), "emission_id").select(
-            "emission_id", "trip_id", "co2_avoided_kg", self._now().alias("computed_ts"), "seq"
-        )
+        return self.entries.filter("trip_id IS NOT NULL").select(
+            (F.col("nth_trip") + self.last_id("emissions")).alias("emission_id"), "trip_id", "co2_avoided_kg",
+            self._now().alias("computed_ts"), "seq")
 
-    def trip_credits(self, after: int = 0) -> DataFrame:
-        """One VIAGEM credit per accrued trip, ids in seq order after ``after``."""
-        rows = self.accrued_trips.select("seq", "trip_id", "user_id", F.col("credits").alias("amount"))
-        return assign_ids(rows, ["seq"], after, "credit_id").select(
-            "credit_id", "user_id", "trip_id", "amount", F.lit(S.TRIP_SOURCE).alias("source"),
-            self._now().alias("credit_ts"), "seq",
-        )
-
-    def trip_history(self) -> DataFrame:
-        return self.accrued_trips.select(
-            "seq", "trip_id", "user_id", F.lit(S.ACTION_TRIP).alias("action"),
-            trip_audit_text("trip_id", "credits", "co2_avoided_kg").alias("description"),
-        )
+    def trip_credits(self, after: int | None = None) -> DataFrame:
+        """One VIAGEM credit per accrued trip, ids in seq order after ``after`` (by default the last stored one)."""
+        return self.entries.filter("trip_id IS NOT NULL").select(
+            (F.col("nth_trip") + (self.last_id("credits") if after is None else after)).alias("credit_id"), "user_id", "trip_id", "amount",
+            F.lit(S.TRIP_SOURCE).alias("source"), self._now().alias("credit_ts"), "seq")
 
     def redemptions(self) -> DataFrame:
         """One completed redemption per accepted request, at the cost charged."""
-        rows = self.accepted.select("seq", "user_id", "reward_id", F.col("cost").alias("credits_spent"))
-        return assign_ids(rows, ["seq"], self._last_id("redemptions"), "redemption_id").select(
-            "redemption_id", "seq", "user_id", "reward_id", "credits_spent",
-            F.lit(S.REDEMPTION_DONE).alias("status"), self._now().alias("redeemed_ts"),
-        )
-
-    def redemption_history(self) -> DataFrame:
-        return self.accepted.select(
-            "seq", "user_id", F.lit(S.ACTION_REDEMPTION).alias("action"),
-            redemption_audit_text("reward_id", "cost").alias("description"),
-        )
+        return self.entries.filter("trip_id IS NULL").select(
+            (F.col("nth") - F.col("nth_trip") + self.last_id("redemptions")).alias("redemption_id"), "seq", "user_id", "reward_id",
+            F.col("amount").alias("credits_spent"), F.lit(S.REDEMPTION_DONE).alias("status"), self._now().alias("redeemed_ts"))
 
     def history(self) -> DataFrame:
         """The usage-history log: accrued trips and accepted requests, ids in seq order."""
-        rows = self.trip_history().drop("trip_id")
-        if self.order != TRIPS_ONLY:
-            rows = rows.unionByName(self.redemption_history())
-        return assign_ids(rows, ["seq"], self._last_id("history"), "history_id").select(
-            "history_id", "seq", "user_id", "action", "description", self._now().alias("action_ts")
-        )
+        trip = F.col("trip_id").isNotNull()
+        return self.entries.select(
+            (F.col("nth") + self.last_id("history")).alias("history_id"), "seq", "user_id",
+            F.when(trip, F.lit(S.ACTION_TRIP)).otherwise(F.lit(S.ACTION_REDEMPTION)).alias("action"),
+            F.when(trip, trip_audit_text("trip_id", "amount", "co2_avoided_kg")).otherwise(
+                redemption_audit_text("reward_id", "amount")).alias("description"),
+            self._now().alias("action_ts"))
 
     def credits_ledger(self) -> DataFrame:
-        """Accrued trip credits plus accepted hand-entered grants.
+        """Trip credits and accepted hand-entered grants, as a full run stores them.
 
-        Grants keep their own ids; trip credits are numbered after them.  A run
-        that continues stored ones loads no grants.
+        Grants keep their own ids; trip credits are numbered after them.
         """
-        if self.opening:
-            return self.trip_credits(self._last_id("credits")).drop("seq")
-        grants = self.grants.select("credit_id", "user_id", "trip_id", "amount", "source", "credit_ts")
+        grants = self.grants.withColumn("seq", F.lit(None).cast("long"))
         top = grants.agg(F.max("credit_id")).first()[0] or 0
-        trips = self.trip_credits(after=top).drop("seq")
-        return grants.unionByName(trips)
+        return grants.unionByName(self.trip_credits(after=max(top, self.last_id("credits"))))
+
+    def credits_earned(self) -> DataFrame:
+        """``user_id``, ``source`` and ``amount`` of every credit, for totals that need no ids."""
+        return self.grants.select("user_id", "source", "amount").unionByName(
+            self.accrued_trips.select("user_id", F.lit(S.TRIP_SOURCE).alias("source"), F.col("credits").alias("amount")))
 
     def credits_added(self) -> DataFrame:
         """Per member: credits of accrued trips."""
@@ -316,8 +318,8 @@ class Ledger:
             F.coalesce(F.col("taken"), F.lit(0)).cast("long").alias("taken"),
         )
 
-    def tables(self, only: list[str] | None = None) -> dict[str, DataFrame]:
-        """The eight ledger tables this run leaves, in their stored shape, or those named in ``only``."""
+    def makers(self) -> dict:
+        """How to make each table that this run can write, refused rows as ``rejects_<feed>``."""
         settled = self.order != TRIPS_ONLY
         makers = {
             "users": lambda: self.final_users().select(*[f.name for f in S.USERS.fields]),
@@ -327,54 +329,85 @@ class Ledger:
             "trips": lambda: self.stored_trips.select(
                 "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"),
             "credits": self.credits_ledger,
-            "emissions": lambda: self.emissions().drop("seq"),
+            "trip_credits": self.trip_credits,
+            "emissions": self.emissions,
             "history": self.history,
+            "rejects_trips": self.rejected_trips,
+            "rejects_members": lambda: self.members_load.rejects,
+            "rejects_transport_modes": lambda: self.modes_load.rejects,
+            "rejects_reward_catalog": lambda: self.rewards_load.rejects,
+            "rejects_credit_grants": lambda: self.grants_load.rejects,
         }
         if settled:
-            makers["redemptions"] = lambda: self.redemptions().drop("seq")
-        chosen = [name for name in makers if only is None or name in only]
-        # Numbering runs jobs of its own; once what they share is there, they run side by side.
-        self.users, self.modes, self.rewards, self.settlement
+            makers["redemptions"] = self.redemptions
+            makers["rejects_redemption_requests"] = lambda: self.outcomes.filter(F.col("outcome") != F.lit("ACCEPTED"))
+        if self.rate_changes is not None:
+            makers["rejects_rate_changes"] = lambda: mode_versions(self.rate_changes, self.modes).rejects
+        if self.deliveries is not None:
+            makers["rejects_stock_deliveries"] = lambda: self.deliveries_load.rejects.unionByName(
+                self.settlement.deliveries.filter(~F.col("taken")).drop("taken").withColumn("reason", F.lit("STOCK_LIMIT")))
+        return makers
+
+    def rejected_trips(self, verdicts: DataFrame | None = None) -> DataFrame:
+        """Quarantined trip rows; copies of rows that earlier runs refused are numbered on."""
+        rows = rejected_rows(self.trip_verdicts if verdicts is None else verdicts).select(
+            "seq", "occurrence", "trip_id", "user_id", "mode_id", "origin", "destination",
+            F.col("raw_distance_km").alias("distance_km"), "trip_ts", "status", "received_ts", "reason")
+        earlier = self._held("rejects_trips")
+        if earlier is None:
+            return rows
+        numbered = earlier.groupBy("seq").agg(F.max("occurrence").alias("_last"))
+        return rows.join(numbered, on="seq", how="left").withColumn(
+            "occurrence", F.col("occurrence") + F.coalesce("_last", F.lit(0))).drop("_last")
+
+    def tables(self, only: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The tables this run leaves, in their stored shape, or those named in ``only``.
+
+        ``trip_credits`` stands for a credits table without hand-entered grants.
+        """
+        makers = self.makers()
+        chosen = [name for name in makers if (name != "trip_credits" if only is None else name in only)]
+        if self.order != TRIPS_ONLY or {"trips", "emissions", "trip_credits", "credits", "history", "rejects_trips", "users"} & set(chosen):
+            self.settlement
+        if {"emissions", "trip_credits", "credits", "history", "redemptions"} & set(chosen):
+            self.entries
+        # Once what they share is there, they are made side by side.
         with ThreadPoolExecutor(4) as pool:
-            return dict(zip(chosen, pool.map(lambda name: makers[name](), chosen)))
+            made = dict(zip(chosen, pool.map(lambda name: makers[name](), chosen)))
+        if self.arrival is not None:
+            made = {name: rows.withColumn("seq", self.arrival) if "seq" in rows.columns else rows for name, rows in made.items()}
+        return {"credits" if name == "trip_credits" else name: rows for name, rows in made.items()}
 
-    def publish(self, root: str | None = None, batch_id: int = 1, only: list[str] | None = None) -> LedgerStore:
-        """Write the run's tables, and its rejects as ``rejects_<feed>``, as one batch.
+    def publish(self, store: LedgerStore, job: str, only: Sequence[str] | None = None, delivery: str = "", position: int = 0) -> Run:
+        """Write the run's tables (those in ``only``, by default all) as one commit of ``job``.
 
-        Readers see the batch once all of it is written, and writing it again
-        changes nothing.  ``root`` is the ledger's folder, by default a new one
-        in the shared folder; ``only`` names the tables that a job is about
-        (with ``trips`` and ``redemptions`` standing for their rejects too).
+        Readers see the run once all of it is written, and doing the job with the
+        same delivery again changes nothing.
         """
-        store = LedgerStore.at(self.spark, root)
-        if not store.has(batch_id):
-            rejects = {"trips": "trips", "users": "members", "modes": "transport_modes", "rewards": "reward_catalog",
-                       "credits": "credit_grants", "redemptions": "redemption_requests"}
-            tables = self.tables(only)
-            refused = self.rejects([rejects[t] for t in tables if t in rejects] + list(S.UPDATE_FEEDS))
-            store.write_batch(batch_id, tables | {f"rejects_{feed}": rows for feed, rows in refused.items()})
-        return store
-
-    def rejects(self, only: list[str] | None = None) -> dict[str, DataFrame]:
-        """Quarantined input rows with their reasons."""
-        from greenmiles.operators.accrual import rejected_rows
-
-        makers = {} if self.opening else {
-            "members": lambda: self.members_load.rejects,
-            "transport_modes": lambda: self.modes_load.rejects,
-            "reward_catalog": lambda: self.rewards_load.rejects,
-            "credit_grants": lambda: self.grants_load.rejects,
-        }
-        makers |= {
-            "trips": lambda: rejected_rows(self.trip_verdicts).select(
-                "seq", "occurrence", "trip_id", "user_id", "mode_id", "origin", "destination",
-                F.col("raw_distance_km").alias("distance_km"), "trip_ts", "status", "received_ts", "reason"),
-        }
-        if self.order != TRIPS_ONLY:
-            makers["redemption_requests"] = lambda: self.outcomes.filter(F.col("outcome") != F.lit("ACCEPTED"))
-        if self.rate_changes is not None:
-            makers["rate_changes"] = lambda: mode_versions(self.rate_changes, self.modes).rejects
-        if self.deliveries is not None:
-            makers["stock_deliveries"] = lambda: self.deliveries_load.rejects.unionByName(
-                self.settlement.deliveries.filter(~F.col("taken")).drop("taken").withColumn("reason", F.lit("STOCK_LIMIT")))
-        return {name: make() for name, make in makers.items() if only is None or name in only}
+        done = store.state().run_of(job, delivery, position)
+        return done or store.write(job, self.tables(only), SNAPSHOTS, delivery, position)
+
+    def unheld(self) -> list[str]:
+        """Tables that the ledger lacks and that this run loads from its delivery, with their rejects."""
+        loads = {"users": "members", "modes": "transport_modes"} | ({} if self.order == TRIPS_ONLY else {"rewards": "reward_catalog"})
+        return [name for table, feed in loads.items() if self._held(table) is None for name in (table, f"rejects_{feed}")]
+
+
+def run_job(spark: SparkSession, folder: str, root: str | None, job: str, order: str, own: Sequence[str], shared: Sequence[str],
+            names: Sequence[str], with_trips: bool = True) -> Run:
+    """Run the ledger over a delivery and store what the run did.
+
+    Without ``root`` the tables in ``own`` go to a new ledger that nobody else sees.
+    With it the run continues the ledger there and writes all of ``shared``, unless this
+    delivery (of the feeds in ``names``) was run before.
+    """
+    if root is None:
+        return Ledger.from_folder(spark, folder, order).publish(LedgerStore.at(spark, None), job, own)
+    store = LedgerStore.at(spark, root)
+    state, delivery = store.state(), delivery_of(spark, folder, *names)
+    done = state.run_of(job, delivery)
+    if done:
+        return done
+    feeds = read_feeds(spark, folder)
+    ledger = Ledger(spark, feeds if with_trips else replace(feeds, trips=feeds.trips.limit(0)), order, opening=state)
+    return ledger.publish(store, job, [*shared, *ledger.unheld()], delivery)

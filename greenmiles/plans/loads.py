@@ -2,11 +2,14 @@
 
 Each job takes the Spark session and the folder that holds the raw feeds and
 returns the rows that a validated load stores.  Stored and refused rows are
-written to a ledger, by default a new one in the shared folder.
+written to the ledger at ``store``, by default a new one.  In a ledger that holds
+rows already, members, modes and rewards replace theirs, or with ``append`` are
+checked against them and added; trips and hand-entered credits are always added.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -14,55 +17,119 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenmiles import schema as S
-from greenmiles.operators.accrual import STORED, rejected_rows
-from greenmiles.operators.loading import apply_defaults as _apply_defaults
-from greenmiles.operators.loading import conform_trip_values
+from greenmiles.operators import loading
+from greenmiles.operators.accrual import STORED
 from greenmiles.operators.ordering import materialize
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
-from greenmiles.sources.feeds import scan_feed
-from greenmiles.sources.store import LedgerStore
+from greenmiles.sources.feeds import Feeds, delivery_of, read_feeds, scan_feed
+from greenmiles.sources.store import LedgerStore, Run
 
 
-def _written(spark: SparkSession, store: str | None, table: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Write a load's stored and refused rows to the ledger at ``store``; returns the stored ones."""
-    ledger = LedgerStore.at(spark, store)
-    ledger.write_batch(1, {table: rows, f"rejects_{table}": rejects})
-    return ledger.read(table).drop("batch_id")
+def _loaded(spark: SparkSession, folder: str, root: str | None, feed: str, append: bool) -> DataFrame:
+    """Load a feed into its table of the ledger at ``root``; returns the rows stored."""
+    return add_catalogue(LedgerStore.at(spark, root), feed, scan_feed(spark, folder, feed), delivery_of(spark, folder, feed), append).rows(
+        CATALOGUES[feed][0])
+
+
+#: Feeds that a load may replace, with their table and how it is loaded.
+CATALOGUES = {
+    "members": ("users", loading.load_members),
+    "transport_modes": ("modes", loading.load_transport_modes),
+    "reward_catalog": ("rewards", loading.load_reward_catalog),
+}
+
 
+def add_catalogue(store: LedgerStore, feed: str, rows: DataFrame, delivery: str, append: bool) -> Run:
+    """Load members, modes or rewards in place of the stored ones, or beside them."""
+    table, load = CATALOGUES[feed]
+    state, job = store.state(), f"{'append' if append else 'load'} {feed}"
+    done = state.run_of(job, delivery)
+    if done:
+        return done
+    loaded = load(rows, state.read(table) if append and state.holds(table) else None)
+    return store.write(job, {table: loaded.stored, f"rejects_{feed}": loaded.rejects}, [] if append else [table], delivery, anew=not append)
 
-def load_members(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+
+def load_members(spark: SparkSession, folder: str, store: str | None = None, append: bool = False) -> DataFrame:
     """Validate members and store them as the users table."""
-    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).members_load
-    return _written(spark, store, "users", loaded.stored, loaded.rejects)
+    return _loaded(spark, folder, store, "members", append)
 
 
-def load_transport_modes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_transport_modes(spark: SparkSession, folder: str, store: str | None = None, append: bool = False) -> DataFrame:
     """Validate and store transport modes with their CO2 and credit rates."""
-    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).modes_load
-    return _written(spark, store, "modes", loaded.stored, loaded.rejects)
+    return _loaded(spark, folder, store, "transport_modes", append)
 
 
-def load_reward_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_reward_catalog(spark: SparkSession, folder: str, store: str | None = None, append: bool = False) -> DataFrame:
     """Validate and store rewards with price and stock."""
-    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).rewards_load
-    return _written(spark, store, "rewards", loaded.stored, loaded.rejects)
+    return _loaded(spark, folder, store, "reward_catalog", append)
 
 
 def load_trips(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store trips as a plain load does: validated, first arrival per trip id, no accrual."""
-    ledger = Ledger.from_folder(spark, folder, TRIPS_ONLY)
+    ledger = LedgerStore.at(spark, store)
+    return add_trips(ledger, read_feeds(spark, folder), delivery_of(spark, folder, "trips")).rows("trips")
+
+
+def add_trips(store: LedgerStore, feeds: Feeds, delivery: str) -> Run:
+    """Add a delivery's trips, without any effects, to those stored."""
+    state = store.state()
+    done = state.run_of("load trips", delivery)
+    if done:
+        return done
+    ledger = Ledger(store.spark, feeds, TRIPS_ONLY, opening=state)
     verdicts = materialize(ledger.plain_verdicts)
     rows = verdicts.filter(F.col("verdict") == STORED).select(
         "trip_id", "user_id", "mode_id", "origin", "destination", "distance_km", "trip_ts", "status"
     )
-    rejects = rejected_rows(verdicts).select("seq", "occurrence", "trip_id", "reason")
-    return _written(spark, store, "trips", rows, rejects)
+    return store.write("load trips", {"trips": rows, "rejects_trips": ledger.rejected_trips(verdicts)}, delivery=delivery)
 
 
 def load_credit_grants(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Validate hand-entered credits and add them to the credits ledger (balances untouched)."""
-    loaded = Ledger.from_folder(spark, folder, TRIPS_ONLY).grants_load
-    return _written(spark, store, "credits", loaded.stored, loaded.rejects)
+    ledger = LedgerStore.at(spark, store)
+    return add_grants(ledger, read_feeds(spark, folder), delivery_of(spark, folder, "credit_grants")).rows("credits")
+
+
+def add_grants(store: LedgerStore, feeds: Feeds, delivery: str) -> Run:
+    """Add a delivery's hand-entered credits to those stored.
+
+    They may name the stored trips; a ledger without any takes the delivered ones as stored.
+    """
+    state = store.state()
+    done = state.run_of("load credit_grants", delivery)
+    if done:
+        return done
+    if state.holds("trips"):
+        feeds = replace(feeds, trips=feeds.trips.limit(0))
+    loaded = Ledger(store.spark, feeds, TRIPS_ONLY, opening=state).grants_load
+    return store.write("load credit_grants", {"credits": loaded.stored, "rejects_credit_grants": loaded.rejects}, delivery=delivery)
+
+
+def append_deliveries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Members, trips and hand-entered credits added to one ledger year by year, each delivery
+    checked against what the earlier ones stored.
+
+    Members belong to the year they registered in, trips to the one they arrived in.
+    Returns each stored row's table, key and year.
+    """
+    ledger, feeds = LedgerStore.at(spark, store), read_feeds(spark, folder)
+    load_transport_modes(spark, folder, ledger.root)
+    dated = {"members": "registered_ts", "trips": "received_ts", "credit_grants": "credit_ts"}
+    years = reduce(DataFrame.unionByName, [feeds.get(feed).select(F.year(ts).alias("year")) for feed, ts in dated.items()]).distinct()
+    source, stored = delivery_of(spark, folder, *dated), []
+    for year in sorted(r.year for r in years.filter("year IS NOT NULL").collect()):  # one row for each year
+        start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        of_year = replace(feeds, **{feed: feeds.get(feed).filter((F.col(ts) >= start) & (F.col(ts) < end)) for feed, ts in dated.items()})
+        delivery = f"{source} {year}"
+        for feed, key, rows in (
+            ("members", "user_id", add_catalogue(ledger, "members", of_year.members, delivery, append=True).rows("users")),
+            ("trips", "trip_id", add_trips(ledger, of_year, delivery).rows("trips")),
+            ("credit_grants", "credit_id", add_grants(ledger, of_year, delivery).rows("credits")),
+        ):
+            stored.append(rows.select(F.lit(feed).alias("table_name"), F.col(key).alias("row_key"), F.lit(year).alias("delivery")))
+    empty = spark.createDataFrame([], "table_name string, row_key long, delivery int")
+    return reduce(DataFrame.unionByName, stored, empty)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +177,7 @@ def typed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_values(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trip values in their stored form, rows that cannot fit left out."""
-    return conform_trip_values(scan_feed(spark, folder, "trips")).stored
+    return loading.conform_trip_values(scan_feed(spark, folder, "trips")).stored
 
 
 #: The timestamp column of each feed that defaults to the processing time.
@@ -133,7 +200,7 @@ def apply_defaults(messages: dict[str, list[DataFrame]], now: datetime | None =
     for feed, frames in messages.items():
         own = [f.name for f in S.RAW_FEEDS[feed].fields]
         for frame in frames:
-            rows = _apply_defaults(frame, feed, now)
+            rows = loading.apply_defaults(frame, feed, now)
             value = {c: F.col(c) if c in own and c in S.DEFAULTS[feed] else F.lit(None) for c in columns}
             time = F.col(EVENT_TIMES[feed]) if feed in EVENT_TIMES else F.lit(None)
             parts.append(rows.select(

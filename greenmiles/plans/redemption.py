@@ -7,29 +7,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmiles.operators.settlement import (
-    ACCEPTED as ACCEPTED_CODE,
-    INSUFFICIENT,
-    NO_USER,
-    NOT_FOUND,
-    OUT_OF_STOCK,
-    REQUEST_OUTCOMES,
-    screen_static,
-)
-from greenmiles.plans.ledger import INTERLEAVED, TRIPS_FIRST, TRIPS_ONLY, Ledger
+from greenmiles import schema as S
+from greenmiles.functions import cents
+from greenmiles.operators.settlement import ACCEPTED, NOT_FOUND, request_outcome, screen_static
+from greenmiles.plans.accrual import accrued
+from greenmiles.plans.ledger import INTERLEAVED, TRIPS_FIRST, TRIPS_ONLY, Ledger, run_job
+from greenmiles.sources.store import Run
 
-ACCEPTED = "ACCEPTED"
+#: What a settled request changes; these land together.
+EFFECTS = ["redemptions", "history", "users", "rewards", "rejects_redemption_requests"]
 
 
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_folder(spark, folder, TRIPS_FIRST)
 
 
-def _stored(spark: SparkSession, folder: str, store: str | None) -> Ledger:
-    """A settlement whose entries, snapshots and refusals are written to the ledger at ``store``."""
-    ledger = _ledger(spark, folder)
-    ledger.publish(store, only=["redemptions", "history", "users", "rewards"])
-    return ledger
+def redeemed(spark: SparkSession, folder: str, store: str | None, *own: str) -> Run:
+    """The run that settled the delivered requests in the ledger at ``store``, done now unless it was before.
+
+    The delivered trips accrue first, as a run of their own.  Without ``store`` both
+    are one run, and only the tables in ``own`` are written, to a ledger of the job's own.
+    """
+    if store:
+        accrued(spark, folder, store)
+    return run_job(spark, folder, store, "redemption", TRIPS_FIRST, own, EFFECTS, ["redemption_requests"], with_trips=False)
 
 
 def _charged() -> F.Column:
@@ -38,29 +39,18 @@ def _charged() -> F.Column:
 
 def redeem_rewards(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Every request's outcome; credits_spent is the cost charged (0.00 if refused)."""
-    return _stored(spark, folder, store).outcomes.select(
-        "seq", "user_id", "reward_id", "outcome", _charged().cast("decimal(10,2)").alias("credits_spent")
-    )
+    run = redeemed(spark, folder, store, *EFFECTS)
+    accepted = run.rows("redemptions").select("seq", "user_id", "reward_id", F.lit(ACCEPTED).alias("outcome"), "credits_spent")
+    return accepted.unionByName(run.rows("rejects_redemption_requests").select(
+        "seq", "user_id", "reward_id", "outcome", F.lit(0).cast("decimal(10,2)").alias("credits_spent")))
 
 
 def screen_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each request judged alone against the post-accrual snapshot."""
-    accrued = Ledger.from_folder(spark, folder, TRIPS_ONLY)
-    users = accrued.final_users().select("user_id", "balance")
-    s = screen_static(accrued.feeds.redemption_requests, users, accrued.rewards)
-    bal = users.select(F.col("user_id").alias("_u"), F.col("balance").alias("_bal"))
-    s = s.join(bal, s["user_id"] == bal["_u"], "left")
-    code = (
-        F.when(F.col("static_code") >= 0, F.col("static_code"))
-        .when(F.col("opening_stock") <= 0, F.lit(OUT_OF_STOCK))
-        .when(~F.col("known_user"), F.lit(NO_USER))
-        .when(F.col("_bal") < F.col("cost"), F.lit(INSUFFICIENT))
-        .otherwise(F.lit(ACCEPTED_CODE))
-    )
-    mapping = F.create_map(*[x for k, v in REQUEST_OUTCOMES.items() for x in (F.lit(k), F.lit(v))])
-    return s.select(
-        "seq", "user_id", "reward_id", mapping[code].alias("outcome"),
-        F.when(F.col("static_code") != NOT_FOUND, F.col("cost")).cast("decimal(10,2)").alias("cost"),
+    ledger = Ledger.from_folder(spark, folder, TRIPS_ONLY)
+    return screen_static(ledger.feeds.redemption_requests, ledger.final_users(), ledger.rewards).select(
+        "seq", "user_id", "reward_id", request_outcome(F.col("opening_stock") <= 0, F.col("opening") >= cents("cost")).alias("outcome"),
+        F.when(~F.col("refused").eqNullSafe(NOT_FOUND), F.col("cost")).cast("decimal(10,2)").alias("cost"),
     )
 
 
@@ -75,27 +65,32 @@ def settle_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def balances_after_redemption(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each member's balance before and after the accepted requests' debits."""
-    u = _stored(spark, folder, store).final_users()
-    return u.select(
-        "user_id",
-        (F.col("opening_balance") + F.col("credits_added")).cast("decimal(10,2)").alias("balance_before"),
-        "debited", "balance", F.col("accepted_requests").alias("accepted"),
-    )
+    run = redeemed(spark, folder, store, "users", "redemptions")
+    spent = run.rows("redemptions").groupBy("user_id").agg(F.sum("credits_spent").alias("debited"), F.count(F.lit(1)).alias("accepted"))
+    debited = F.coalesce("debited", F.lit(0)).cast("decimal(20,2)")
+    return run.rows("users").join(spent, on="user_id", how="left").select(
+        "user_id", (F.col("balance") + debited).cast("decimal(10,2)").alias("balance_before"), debited.alias("debited"), "balance",
+        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"))
 
 
 def stock_after_redemption(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each reward's stock after one unit per accepted request."""
-    return _stored(spark, folder, store).final_rewards().select("reward_id", "opening_stock", "taken", "stock")
+    run = redeemed(spark, folder, store, "rewards", "redemptions")
+    taken = run.rows("redemptions").groupBy("reward_id").agg(F.count(F.lit(1)).alias("taken"))
+    units = F.coalesce("taken", F.lit(0)).cast("long")
+    return run.rows("rewards").join(taken, on="reward_id", how="left").select(
+        "reward_id", (F.col("stock") + units).cast("int").alias("opening_stock"), units.alias("taken"), "stock")
 
 
 def redemption_entries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The redemption ledger: one completed entry per accepted request."""
-    return _stored(spark, folder, store).redemptions()
+    return redeemed(spark, folder, store, "redemptions").rows("redemptions")
 
 
 def redemption_audit_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The history messages written for accepted requests."""
-    return _stored(spark, folder, store).redemption_history()
+    return redeemed(spark, folder, store, "history").rows("history").filter(
+        F.col("action") == S.ACTION_REDEMPTION).select("seq", "user_id", "action", "description")
 
 
 def reward_sellout_points(spark: SparkSession, folder: str) -> DataFrame:

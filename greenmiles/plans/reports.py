@@ -18,6 +18,8 @@ from greenmiles.functions import month_start
 from greenmiles.operators.ordering import running_total, with_totals
 from greenmiles.operators.settlement import NEVER
 from greenmiles.plans.ledger import INTERLEAVED, TRIPS_ONLY, Ledger
+from greenmiles.sources.feeds import delivery_of, read_feeds
+from greenmiles.sources.store import LedgerState, LedgerStore, Run
 
 
 def _full(spark: SparkSession, folder: str) -> Ledger:
@@ -32,24 +34,33 @@ def _zero(c: str, dtype: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(0)).cast(dtype).alias(c)
 
 
-def ledger_summary(ledger: Ledger) -> DataFrame:
-    """Per stored member: final balance, lifetime credits, credits spent, trips stored."""
-    users = ledger.final_users().select("user_id", "balance", F.col("debited").alias("spent"))
-    earned = ledger.credits_ledger().groupBy("user_id").agg(F.sum("amount").alias("total_earned"))
-    trips = ledger.stored_trips.groupBy("user_id").agg(F.count(F.lit(1)).alias("trips_stored"))
+def full_run(spark: SparkSession, folder: str, store: LedgerStore) -> tuple[Ledger, Run]:
+    """The run that took a whole delivery into the ledger at ``store``, done now unless it was before.
+
+    The ledger object starts from what was stored before that run.
+    """
+    delivery = delivery_of(spark, folder, *S.RAW_FEEDS)
+    done = store.state().run_of("ledger", delivery)
+    ledger = Ledger(spark, read_feeds(spark, folder), INTERLEAVED, opening=store.state(done.number - 1) if done else store.state())
+    return ledger, done or ledger.publish(store, "ledger", delivery=delivery)
+
+
+def ledger_summary(state: LedgerState) -> DataFrame:
+    """Per stored member: balance, lifetime credits, credits spent, trips stored."""
+    earned = state.read("credits").groupBy("user_id").agg(F.sum("amount").alias("total_earned"))
+    spent = state.read("redemptions").groupBy("user_id").agg(F.sum("credits_spent").alias("spent"))
+    trips = state.read("trips").groupBy("user_id").agg(F.count(F.lit(1)).alias("trips_stored"))
     return (
-        users.join(earned, on="user_id", how="left").join(trips, on="user_id", how="left")
-        .select("user_id", "balance", _zero("total_earned", "decimal(20,2)"),
-                F.col("spent").cast("decimal(20,2)").alias("spent"), _zero("trips_stored", "long"))
+        state.read("users").select("user_id", "balance")
+        .join(earned, on="user_id", how="left").join(spent, on="user_id", how="left").join(trips, on="user_id", how="left")
+        .select("user_id", "balance", _zero("total_earned", "decimal(20,2)"), _zero("spent", "decimal(20,2)"), _zero("trips_stored", "long"))
     )
 
 
 def ledger_batch_run(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Run the whole ledger from raw feeds, write its eight tables and all rejects to
     the ledger at ``store``, and return each member's final state."""
-    ledger = _full(spark, folder)
-    ledger.publish(store)
-    return ledger_summary(ledger)
+    return ledger_summary(full_run(spark, folder, LedgerStore.at(spark, store))[1].state)
 
 
 def member_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +113,7 @@ def user_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's stored balance and lifetime credits, highest balance first."""
     ledger = _full(spark, folder)
     users = ledger.final_users().select("user_id", "name", "email", "balance")
-    earned = ledger.credits_ledger().groupBy("user_id").agg(F.sum("amount").alias("total_earned"))
+    earned = ledger.credits_earned().groupBy("user_id").agg(F.sum("amount").alias("total_earned"))
     return (
         users.join(earned, on="user_id", how="left")
         .select("user_id", "name", "email", "balance", _zero("total_earned", "decimal(20,2)"))
@@ -223,9 +234,8 @@ def usage_history(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_invariants(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Cross-checks of the ledger that a full run wrote: balances, stock, emissions and
     audit rows against the entries that caused them.  A correct ledger shows 0 violations."""
-    ledger = _full(spark, folder)
-    written = ledger.publish(store)
-    return invariants_of(ledger, {name: written.read(name) for name in (
+    ledger, run = full_run(spark, folder, LedgerStore.at(spark, store))
+    return invariants_of(ledger, {name: run.rows(name) for name in (
         "users", "rewards", "credits", "emissions", "redemptions", "history")})
 
 
@@ -372,7 +382,7 @@ def late_trip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_source_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Credits ledger totals by source after a full run."""
-    return _full(spark, folder).credits_ledger().groupBy("source").agg(
+    return _full(spark, folder).credits_earned().groupBy("source").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("user_id").alias("members"),
         F.sum("amount").cast("decimal(20,2)").alias("amount"),
     )

@@ -176,6 +176,29 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "history": {"action_ts": "now"},
 }
 
+# Tables whose rows are numbered, and what every stored row must satisfy.
+LEDGER_IDS = {"emissions": "emission_id", "credits": "credit_id", "redemptions": "redemption_id", "history": "history_id"}
+LEDGER_RULES = {
+    "users": f"balance BETWEEN 0 AND {MAX_BALANCE}",
+    "rewards": f"stock BETWEEN 0 AND {MAX_STOCK}",
+    "credits": "amount > 0",
+    "redemptions": "credits_spent > 0",
+    "emissions": "co2_avoided_kg >= 0",
+}
+
+# Columns of ledger tables that a run may find without any row.
+LEDGER_COLUMNS = {
+    "trips": "trip_id long, user_id long, mode_id long, origin string, destination string, distance_km decimal(8,2), "
+             "trip_ts timestamp_ntz, status string",
+    "emissions": "emission_id long, trip_id long, co2_avoided_kg decimal(10,4), computed_ts timestamp_ntz, seq long",
+    "credits": "credit_id long, user_id long, trip_id long, amount decimal(10,2), source string, credit_ts timestamp_ntz, seq long",
+    "redemptions": "redemption_id long, seq long, user_id long, reward_id long, credits_spent decimal(10,2), status string, "
+                   "redeemed_ts timestamp_ntz",
+    "history": "history_id long, seq long, user_id long, action string, description string, action_ts timestamp_ntz",
+    "rejects_trips": "seq long, occurrence int, trip_id long, reason string",
+    "rejects_redemption_requests": "seq long, user_id long, reward_id long, outcome string",
+}
+
 # Stored ledger tables.
 USERS = StructType([
     StructField("user_id", LongType(), False),

@@ -8,6 +8,7 @@ because a silent cast or a column of NULLs would corrupt the ledger.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,21 @@ class Feeds:
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Read all six raw feeds of a folder under their declared schemas."""
     return Feeds(**{name: scan_feed(spark, folder, name) for name in RAW_FEEDS})
+
+
+def delivery_of(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short name for what the given feeds of a folder hold now.
+
+    It follows from the names, sizes and times of the files, so the same delivery
+    has the same name again and another one in the same folder has another.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(feed_path(folder, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        # Some stores give folders no time of their own.
+        found += [name, fs.getContentSummary(path).getLength(), 0 if status.isDirectory() else status.getModificationTime(),
+                  *sorted(spark.read.parquet(feed_path(folder, name)).inputFiles())]
+    return hashlib.sha256("\n".join(map(str, found)).encode()).hexdigest()[:16]

@@ -1,40 +1,32 @@
 """Keep the ledger current from one stream of trips and reward requests.
 
 Trips and requests arrive as one *activity* stream ordered by ``seq``.  Each
-micro-batch is settled by ``foreachBatch`` with the same engine as the batch
-run (:func:`greenmiles.operators.settlement.settle`, interleaved order), from
-the state the committed batches left:
-
-* balances: opening balance plus the committed per-batch balance changes;
-* stock: opening stock minus the committed per-batch units taken;
-* stored trip ids: a later row with a stored id is a duplicate.
+micro-batch is a ledger run like any other: ``foreachBatch`` settles it with the
+same engine as the batch job, on top of the members, rewards, trips and ids that
+the runs before stored, checks it, and commits it under the number of the
+micro-batch.  So a replayed micro-batch changes nothing, ids go on without gaps
+across restarts, and readers never see half of one.
 
 Keyed streaming state (``applyInPandasWithState``) holds one key per group,
-but settlement needs two (member and reward), so the state lives in a
-:class:`~greenmiles.sources.store.LedgerStore` instead; a replayed
-micro-batch reads the state before it and overwrites its own output, so
-replays are idempotent.  There is no watermark: the ledger accepts any trip
-time, so late trips are never dropped, and past months of the monthly
-totals are updated when late trips arrive.
+but settlement needs two (member and reward), so the state is the ledger itself.
+There is no watermark: the ledger accepts any trip time, so late trips are
+never dropped.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from greenmiles import schema as S
-from greenmiles.functions import cents, month_start, trip_audit_text
-from greenmiles.operators.accrual import STORED, classify_trips, rejected_rows
-from greenmiles.operators.ordering import checkpoint_dir, materialize, moment
-from greenmiles.operators.settlement import INTERLEAVED, TRIPS_ONLY, settle
-from greenmiles.plans.ledger import Ledger, processing_time
-from greenmiles.sources.feeds import read_feeds
+from greenmiles.operators.ordering import new_folder
+from greenmiles.plans import accrual, redemption
+from greenmiles.plans.ledger import INTERLEAVED, TRIPS_ONLY, Ledger
+from greenmiles.plans.loads import add_catalogue
+from greenmiles.sources.feeds import Feeds, read_feeds, scan_feed
 from greenmiles.sources.store import LedgerStore
 
 TRIP_KIND, REQUEST_KIND = "trip", "request"
@@ -96,123 +88,39 @@ class StreamState:
 
 
 class ActivityProcessor:
-    """Settles micro-batches of activity against the committed ledger state."""
+    """Runs the ledger over micro-batches of activity."""
 
-    def __init__(self, spark: SparkSession, store: LedgerStore, ledger: Ledger, with_requests: bool):
-        self.spark = spark
+    def __init__(self, store: LedgerStore, feeds: Feeds, with_requests: bool):
         self.store = store
-        self.ledger = ledger
+        self.feeds = feeds
         self.with_requests = with_requests
 
-    def _balances(self, before: int) -> DataFrame:
-        users = self.ledger.users
-        changes = self.store.read("balance_changes", "user_id long, delta long, batch_id long", before - 1)
-        delta = changes.groupBy("user_id").agg(F.sum("delta").alias("_d"))
-        return users.join(delta, on="user_id", how="left").withColumn(
-            "balance",
-            ((cents("balance") + F.coalesce(F.col("_d"), F.lit(0))).cast("decimal(20,0)") / 100)
-            .cast("decimal(10,2)"),
-        ).drop("_d")
-
-    def _rewards(self, before: int) -> DataFrame:
-        taken = self.store.read("stock_changes", "reward_id long, taken long, batch_id long", before - 1)
-        used = taken.groupBy("reward_id").agg(F.sum("taken").alias("_t"))
-        return self.ledger.rewards.join(used, on="reward_id", how="left").withColumn(
-            "stock", (F.col("stock") - F.coalesce(F.col("_t"), F.lit(0))).cast("int")
-        ).drop("_t")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.has(batch_id):
+        state = self.store.state()
+        if state.run_of("stream", position=batch_id):
             return
-        users = self._balances(batch_id)
-        rewards = self._rewards(batch_id)
-        stored_before = self.store.read("stored_trips", "trip_id long, batch_id long", batch_id - 1)
-        trips = batch.filter(F.col("kind") == TRIP_KIND).select(*[f.name for f in S.RAW_FEEDS["trips"].fields])
-        requests = None
-        if self.with_requests:
-            requests = batch.filter(F.col("kind") == REQUEST_KIND).select("seq", "request_ts", "user_id", "reward_id")
-        classified = classify_trips(trips, users, self.ledger.modes)
-        result = settle(classified, users, rewards, requests, INTERLEAVED if self.with_requests else TRIPS_ONLY,
-                        stored_trip_ids=stored_before.select("trip_id"))
-        verdicts = materialize(result.trips)
-        now = moment(processing_time())
-        stored = verdicts.filter(F.col("verdict") == F.lit(STORED))
-        accrued = stored.filter(F.col("accrued"))
-
-        earlier_rejects = self.store.read("trip_rejects", "seq long, occurrence int, batch_id long", batch_id - 1)
-        prior = earlier_rejects.groupBy("seq").agg(F.max("occurrence").alias("_prior"))
-        rejects = rejected_rows(verdicts).join(prior, on="seq", how="left").select(
-            "seq", (F.col("occurrence") + F.coalesce(F.col("_prior"), F.lit(0))).cast("int").alias("occurrence"),
-            "trip_id", "reason", "received_ts",
-        )
-        credit_delta = accrued.groupBy("user_id").agg(F.sum(cents("credits")).alias("delta"))
-        tables = {
-            "stored_trips": stored.select(
-                "seq", "trip_id", "user_id", "mode_id", "mode_type", "origin", "destination", "distance_km",
-                "trip_ts", "status", "received_ts", "accrued",
-                F.when(F.col("accrued"), F.col("co2_avoided_kg").cast("decimal(10,4)")).alias("co2_avoided_kg"),
-                F.when(F.col("accrued"), F.col("credits").cast("decimal(10,2)")).alias("credits"),
-            ),
-            "trip_rejects": rejects,
-            "emissions": accrued.select(
-                "seq", "trip_id", F.col("co2_avoided_kg").cast("decimal(10,4)").alias("co2_avoided_kg"), now.alias("computed_ts")),
-            "credits": accrued.select(
-                "seq", "user_id", "trip_id", F.col("credits").cast("decimal(10,2)").alias("amount"),
-                F.lit(S.TRIP_SOURCE).alias("source"), now.alias("credit_ts")),
-            "history": accrued.select(
-                "seq", "user_id", F.lit(S.ACTION_TRIP).alias("action"),
-                trip_audit_text("trip_id", "credits", "co2_avoided_kg").alias("description"),
-            ),
-            "monthly_mode_totals": accrued.groupBy("mode_type", month_start("trip_ts").alias("month")).agg(
-                F.count(F.lit(1)).alias("trips"), F.sum("distance_km").alias("total_km"),
-                F.sum("co2_avoided_kg").alias("co2_kg"), F.sum("credits").alias("credits"),
-            ),
-        }
-        deltas = [credit_delta]
-        if self.with_requests:
-            outcomes = materialize(result.requests)
-            accepted = outcomes.filter(F.col("outcome") == F.lit("ACCEPTED"))
-            deltas.append(accepted.groupBy("user_id").agg((-F.sum(cents("cost"))).alias("delta")))
-            tables["request_outcomes"] = outcomes.select("seq", "request_ts", "user_id", "reward_id", "outcome", "cost")
-            tables["redemptions"] = accepted.select(
-                "seq", "user_id", "reward_id", F.col("cost").alias("credits_spent"),
-                F.lit(S.REDEMPTION_DONE).alias("status"), now.alias("redeemed_ts"))
-            tables["stock_changes"] = accepted.groupBy("reward_id").agg(F.count(F.lit(1)).alias("taken"))
-            tables["history"] = tables["history"].unionByName(accepted.select(
-                "seq", "user_id", F.lit(S.ACTION_REDEMPTION).alias("action"),
-                F.concat(F.lit("Resgatou recompensa "), F.col("reward_id").cast("string"), F.lit(" por "),
-                         _plain(F.col("cost")), F.lit(" créditos.")).alias("description"),
-            ))
-        tables["balance_changes"] = reduce(DataFrame.unionByName, deltas).groupBy("user_id").agg(
-            F.sum("delta").alias("delta")
-        )
-        self.store.write_batch(batch_id, tables)
-
-
-def _plain(c):
-    from greenmiles.functions import audit_number
-
-    return audit_number(c)
-
-
-def new_stream_root(spark: SparkSession) -> str:
-    """A fresh folder for one stream's tables and progress, inside the shared
-    checkpoint folder the cluster names."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
+
+        def of(kind: str, feed: str) -> DataFrame:
+            return batch.filter(F.col("kind") == kind).select(*[f.name for f in S.RAW_FEEDS[feed].fields])
+
+        arrived = replace(self.feeds, trips=of(TRIP_KIND, "trips"), redemption_requests=of(REQUEST_KIND, "redemption_requests"))
+        ledger = Ledger(self.store.spark, arrived, INTERLEAVED if self.with_requests else TRIPS_ONLY, opening=state)
+        effects = {*accrual.EFFECTS, *(redemption.EFFECTS if self.with_requests else [])}
+        ledger.publish(self.store, "stream", [*effects, *ledger.unheld()], position=batch_id)
 
 
 def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamState,
-                        with_requests: bool = True) -> LedgerStore:
-    """Consume everything in the landing folder and stop (``availableNow``);
+                        with_requests: bool = True, files: int = 1) -> LedgerStore:
+    """Consume everything in the landing folder, ``files`` at a time, and stop (``availableNow``);
     progress is kept in the stream checkpoint, so a second call resumes."""
-    ledger = Ledger.from_folder(spark, feeds_folder, INTERLEAVED)
     store = LedgerStore(spark, state.tables)
-    processor = ActivityProcessor(spark, store, ledger, with_requests)
+    for feed in ("members", "transport_modes", "reward_catalog"):
+        add_catalogue(store, feed, scan_feed(spark, feeds_folder, feed), "opening", append=False)
     source = (
-        spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", 1).parquet(state.landing)
+        spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", files).parquet(state.landing)
     )
     query = (
-        source.writeStream.foreachBatch(processor)
+        source.writeStream.foreachBatch(ActivityProcessor(store, read_feeds(spark, feeds_folder), with_requests))
         .option("checkpointLocation", state.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -222,7 +130,7 @@ def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamSta
 
 
 def stream_ledger(spark: SparkSession, folder: str, with_requests: bool = True, files: int = 4,
-                  restart_after: int | None = 2) -> tuple[Ledger, LedgerStore]:
+                  restart_after: int | None = 2) -> LedgerStore:
     """Deliver the feeds' activity as ``files`` landing files and stream it.
 
     With ``restart_after``, only that many files are delivered before the
@@ -231,7 +139,7 @@ def stream_ledger(spark: SparkSession, folder: str, with_requests: bool = True,
     """
     feeds = read_feeds(spark, folder)
     activity = activity_rows(feeds.trips, feeds.redemption_requests if with_requests else None)
-    state = StreamState(new_stream_root(spark))
+    state = StreamState(new_folder(spark, "stream"))
     parts = stage_activity(activity, f"{state.root}/staging", files)
     first = len(parts) if restart_after is None else restart_after
     _deliver(spark, state.landing, parts, range(min(first, len(parts))))
@@ -239,7 +147,7 @@ def stream_ledger(spark: SparkSession, folder: str, with_requests: bool = True,
     if first < len(parts):
         _deliver(spark, state.landing, parts, range(first, len(parts)))
         store = run_activity_stream(spark, folder, state, with_requests)
-    return Ledger.from_folder(spark, folder, INTERLEAVED), store
+    return store
 
 
 def _deliver(spark: SparkSession, landing: str, parts: list[str], which: range) -> None:

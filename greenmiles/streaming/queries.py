@@ -6,61 +6,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmiles.plans.reports import co2_by_mode_type_of
+from greenmiles.plans.accrual import with_effects
+from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
+from greenmiles.plans.reports import co2_by_mode_type_of, ledger_summary
 from greenmiles.streaming.activity import stream_ledger
 
-TRIPS = "seq long, trip_id long, user_id long, mode_id long, mode_type string, distance_km decimal(8,2), " \
-        "trip_ts timestamp_ntz, status string, accrued boolean, co2_avoided_kg decimal(10,4), " \
-        "credits decimal(10,2), batch_id long"
-CHANGES = "user_id long, delta long, batch_id long"
-OUTCOMES = "seq long, request_ts timestamp_ntz, user_id long, reward_id long, outcome string, " \
-           "cost decimal(10,2), batch_id long"
-TOTALS = "mode_type string, month date, trips long, total_km decimal(18,2), co2_kg decimal(20,4), " \
-         "credits decimal(20,2), batch_id long"
-
 
 def stream_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Stream trips and requests through the ledger (stopping and resuming once)
     and publish each member's final balance, lifetime credits, spend and trips."""
-    ledger, store = stream_ledger(spark, folder, with_requests=True)
-    changes = store.read("balance_changes", CHANGES).groupBy("user_id").agg(F.sum("delta").alias("_d"))
-    trips = store.read("stored_trips", TRIPS)
-    per_trip = trips.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("trips_stored"), F.sum("credits").alias("_trip_credits")
-    )
-    grants = ledger.grants.groupBy("user_id").agg(F.sum("amount").alias("_grants"))
-    outcomes = store.read("request_outcomes", OUTCOMES)
-    spent = outcomes.filter(F.col("outcome") == "ACCEPTED").groupBy("user_id").agg(F.sum("cost").alias("_spent"))
-    users = ledger.users.select("user_id", "balance")
-    return (
-        users.join(changes, on="user_id", how="left").join(per_trip, on="user_id", how="left")
-        .join(grants, on="user_id", how="left").join(spent, on="user_id", how="left")
-        .select(
-            "user_id",
-            ((F.col("balance") * 100 + F.coalesce(F.col("_d"), F.lit(0))) / 100).cast("decimal(10,2)")
-            .alias("balance"),
-            (F.coalesce(F.col("_trip_credits"), F.lit(0)) + F.coalesce(F.col("_grants"), F.lit(0)))
-            .cast("decimal(20,2)").alias("total_earned"),
-            F.coalesce(F.col("_spent"), F.lit(0)).cast("decimal(20,2)").alias("spent"),
-            F.coalesce(F.col("trips_stored"), F.lit(0)).cast("long").alias("trips_stored"),
-        )
-    )
+    state = stream_ledger(spark, folder, with_requests=True).state()
+    # Hand-entered credits are no activity; they count towards lifetime credits.
+    grants = Ledger.from_folder(spark, folder, TRIPS_ONLY).grants.groupBy("user_id").agg(F.sum("amount").alias("_grants"))
+    earned = (F.col("total_earned") + F.coalesce("_grants", F.lit(0))).cast("decimal(20,2)")
+    return ledger_summary(state).join(grants, on="user_id", how="left").select(
+        "user_id", "balance", earned.alias("total_earned"), "spent", "trips_stored")
 
 
 def stream_trip_accrual(spark: SparkSession, folder: str) -> DataFrame:
     """Accrue the trip feed read as a stream; every stored trip with its CO2 and credits."""
-    _, store = stream_ledger(spark, folder, with_requests=False)
-    return store.read("stored_trips", TRIPS).select("trip_id", "user_id", "status", "co2_avoided_kg", "credits")
+    state = stream_ledger(spark, folder, with_requests=False).state()
+    return with_effects(state.read).select("trip_id", "user_id", "status", "co2_avoided_kg", "credits")
 
 
 def stream_co2_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The per-member CO2 ranking as the trip stream leaves it."""
-    ledger, store = stream_ledger(spark, folder, with_requests=False)
-    per = store.read("stored_trips", TRIPS).groupBy("user_id").agg(
-        F.sum("co2_avoided_kg").alias("_co2"), F.count(F.lit(1)).alias("trip_count")
-    )
+    state = stream_ledger(spark, folder, with_requests=False).state()
+    per = with_effects(state.read).groupBy("user_id").agg(F.sum("co2_avoided_kg").alias("_co2"), F.count(F.lit(1)).alias("trip_count"))
     return (
-        ledger.users.select("user_id", "name").join(per, on="user_id", how="left")
+        state.read("users").select("user_id", "name").join(per, on="user_id", how="left")
         .select("user_id", "name",
                 F.round(F.coalesce(F.col("_co2"), F.lit(0)), 3).cast("decimal(20,3)").alias("co2_total_kg"),
                 F.coalesce(F.col("trip_count"), F.lit(0)).cast("long").alias("trip_count"))
@@ -70,40 +44,25 @@ def stream_co2_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_platform_co2(spark: SparkSession, folder: str) -> DataFrame:
     """The running platform-wide CO2 total once the trip stream is consumed."""
-    _, store = stream_ledger(spark, folder, with_requests=False)
-    partial = store.read("monthly_mode_totals", TOTALS)
-    return partial.agg(F.round(F.sum("co2_kg"), 3).cast("decimal(20,3)").alias("co2_total_kg"))
+    state = stream_ledger(spark, folder, with_requests=False).state()
+    return state.read("emissions").agg(F.round(F.sum("co2_avoided_kg"), 3).cast("decimal(20,3)").alias("co2_total_kg"))
 
 
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's outcome, decided once as the activity stream reaches it."""
-    _, store = stream_ledger(spark, folder, with_requests=True)
-    return store.read("request_outcomes", OUTCOMES).select("seq", "user_id", "reward_id", "outcome")
+    state = stream_ledger(spark, folder, with_requests=True).state()
+    accepted = state.read("redemptions").select("seq", "user_id", "reward_id", F.lit("ACCEPTED").alias("outcome"))
+    return accepted.unionByName(state.read("rejects_redemption_requests").select("seq", "user_id", "reward_id", "outcome"))
 
 
 def stream_trip_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid or duplicate trip messages routed to quarantine as the stream runs."""
-    _, store = stream_ledger(spark, folder, with_requests=False)
-    return store.read("trip_rejects", "seq long, occurrence int, trip_id long, reason string, batch_id long").select(
-        "seq", "occurrence", "trip_id", "reason"
-    )
+    state = stream_ledger(spark, folder, with_requests=False).state()
+    return state.read("rejects_trips").select("seq", "occurrence", "trip_id", "reason")
 
 
 def stream_monthly_co2_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly CO2 per mode type, kept as per-batch partial totals and summed;
-    late trips update the month they were made in."""
-    _, store = stream_ledger(spark, folder, with_requests=False)
-    partial = store.read("monthly_mode_totals", TOTALS)
-    return partial.groupBy("mode_type", "month").agg(
-        F.sum("trips").cast("long").alias("trips"),
-        F.sum("total_km").cast("decimal(18,2)").alias("total_km"),
-        F.sum("co2_kg").cast("decimal(20,4)").alias("co2_kg"),
-        F.sum("credits").cast("decimal(20,2)").alias("credits"),
-    )
-
-
-__all__ = [
-    "stream_activity", "stream_trip_accrual", "stream_co2_ranking", "stream_platform_co2",
-    "stream_request_outcomes", "stream_trip_quarantine", "stream_monthly_co2_by_mode",
-    "co2_by_mode_type_of",
-]
+    """Monthly CO2 per mode type; late trips update the month they were made in."""
+    state = stream_ledger(spark, folder, with_requests=False).state()
+    modes = state.read("modes").select("mode_id", "mode_type")
+    return co2_by_mode_type_of(with_effects(state.read).filter("credits IS NOT NULL").join(modes, on="mode_id"))

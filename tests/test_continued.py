@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from conftest import DATA_DIR, member, mode, request, reward, trip
 
 from greenmiles.plans import continued, reports, views
 from greenmiles.plans.ledger import INTERLEAVED, Ledger
-from greenmiles.schema import UPDATE_FEEDS
+from greenmiles.schema import RAW_FEEDS, UPDATE_FEEDS
 from greenmiles.sources.feeds import read_feeds
 from greenmiles.sources.store import LedgerStore
 
@@ -64,7 +65,7 @@ def test_full_stock_refuses_a_delivery(spark, write_feeds):
     got = {r.seq: (r.outcome, r.stock_after) for r in ledger.outcomes_with_stock().collect()}
     assert got == {2: ("ACCEPTED", 999_997), 4: ("OUT_OF_STOCK", 0), 6: ("ACCEPTED", 0), 8: ("OUT_OF_STOCK", 0),
                    10: ("ACCEPTED", 999_998)}
-    assert {(r.seq, r.reason) for r in ledger.rejects(["stock_deliveries"])["stock_deliveries"].collect()} == {
+    assert {(r.seq, r.reason) for r in ledger.tables(["rejects_stock_deliveries"])["rejects_stock_deliveries"].collect()} == {
         (1, "STOCK_LIMIT"), (9, "UNKNOWN_REWARD")}
 
 
@@ -87,9 +88,17 @@ def test_monthly_runs_continue_each_other(spark, two_months, tmp_path):
         (date(2025, 4, 1), 0, 0, 0, 1, 2, 1, 3, Decimal("16.00"), 1),
         (date(2025, 5, 1), 2, 1, 1, 0, 3, 1, 4, Decimal("18.00"), 1),
     ]
-    before = LedgerStore(spark, root).read("history").count()
+    store = LedgerStore(spark, root)
+    assert sorted((r.history_id, r.seq) for r in store.read("history").collect()) == [(1, 1), (2, 3), (3, 4), (4, 8)]
     assert sorted(tuple(r) for r in continued.incremental_ledger_run(spark, two_months, root).collect()) == got
-    assert LedgerStore(spark, root).read("history").count() == before
+    assert store.state().number == 1
+    # June comes with rows that arrived in May as well, which is finished.
+    folder = Path(two_months)
+    more = [trip(20, 30, 2, 1, "2.000") | {"received_ts": datetime(2025, 6, 1)}, trip(21, 31, 2, 1, "2.000") | {"received_ts": datetime(2025, 5, 31, 23)}]
+    added = spark.createDataFrame([tuple(r[f.name] for f in RAW_FEEDS["trips"].fields) for r in more], RAW_FEEDS["trips"])
+    added.coalesce(1).write.mode("append").parquet(str(folder / "trips.parquet"))
+    again = sorted(tuple(r) for r in continued.incremental_ledger_run(spark, two_months, root).collect())
+    assert again == [*got, (date(2025, 6, 1), 1, 0, 1, 0, 4, 1, 5, Decimal("22.00"), 1)]
 
 
 def test_views_follow_the_ledger(spark, two_months, tmp_path):
@@ -101,7 +110,7 @@ def test_views_follow_the_ledger(spark, two_months, tmp_path):
         assert spark.table(name).columns == want.columns
         assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, want.collect()))
     store = LedgerStore(spark, root)
-    store.write_batch(2, {"users": store.snapshot("users").filter("user_id = 1")})
+    store.write("leave", {"users": store.read("users").filter("user_id = 1")}, ["users"])
     assert spark.table("user_balances").count() == 1
 
 

@@ -4,14 +4,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from conftest import grant, member, mode, request, reward, trip
+from conftest import grant, member, mode, request, reward, save_feeds, trip
 from pyspark.sql import functions as F
 
 from greenmiles.operators.loading import first_claims
 from greenmiles.operators.ordering import assign_ids, moment, running_total
 from greenmiles.plans import accrual, loads, redemption, reports
+from greenmiles.plans.corrections import correct_balances
 from greenmiles.plans.ledger import INTERLEAVED, Ledger
-from greenmiles.sources.store import LedgerStore
+from greenmiles.schema import USERS
+from greenmiles.sources.store import BrokenRule, LedgerStore
 
 
 @pytest.fixture
@@ -40,21 +42,71 @@ def test_full_run_writes_every_table_once(spark, small, tmp_path):
     assert sorted(map(str, store.read("credits").collect())) == before
 
 
-def test_unfinished_batch_is_invisible(spark, tmp_path):
+def test_unfinished_run_is_invisible(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path))
-    store.write_batch(1, {"t": spark.range(3)})
-    spark.range(5).write.parquet(str(tmp_path / "t" / "batch_id=2"))
-    assert store.read("t").count() == 3 and not store.has(2)
-    assert store.read("other", "a long").count() == 0
-
-
-def test_jobs_write_their_effects_and_rejects(spark, small, tmp_path):
-    assert accrual.accrue_trips(spark, small, str(tmp_path / "a")).count() == 2
-    assert redemption.redeem_rewards(spark, small, str(tmp_path / "r")).count() == 3
-    assert loads.load_trips(spark, small, str(tmp_path / "t")).count() == 2
-    assert LedgerStore(spark, str(tmp_path / "a")).read("emissions").count() == 2
-    assert LedgerStore(spark, str(tmp_path / "r")).read("rewards").filter("reward_id = 1").first().stock == 0
-    assert LedgerStore(spark, str(tmp_path / "t")).read("rejects_trips").first().reason == "UNKNOWN_MODE"
+    store.write("first", {"t": spark.range(3)})
+    spark.range(5).write.parquet(str(tmp_path / "t" / "run=2"))
+    assert store.read("t").count() == 3 and store.state().run_of("second") is None
+    assert store.read("trips").count() == 0
+    assert store.write("second", {"t": spark.range(4)}).rows("t").count() == 4
+    assert store.read("t").count() == 7 and store.state(1).read("t").count() == 3
+
+
+def test_rows_that_break_a_rule_are_never_visible(spark, tmp_path):
+    store = LedgerStore(spark, str(tmp_path))
+    users = lambda *balances: spark.createDataFrame([(i, Decimal(b)) for i, b in enumerate(balances)], "user_id long, balance decimal(10,2)")
+    store.write("load", {"users": users("1.00", "0.00")}, ["users"])
+    with pytest.raises(BrokenRule, match="users"):
+        store.write("spend", {"users": users("1.00", "-0.01"), "history": spark.range(1).withColumnRenamed("id", "history_id")}, ["users"])
+    assert {r.balance for r in store.read("users").collect()} == {Decimal("1.00"), Decimal("0.00")}
+    assert not store.state().holds("history") and not (tmp_path / "users" / "run=2").exists()
+
+
+def test_jobs_share_one_ledger(spark, small, tmp_path):
+    root = str(tmp_path / "ledger")
+    store = LedgerStore(spark, root)
+    ids = lambda rows, key: sorted(r[key] for r in rows.collect())
+    for load in (loads.load_members, loads.load_transport_modes, loads.load_reward_catalog):
+        load(spark, small, root)
+    earned = accrual.trip_credit_entries(spark, small, root).collect()
+    assert sorted(map(tuple, earned)) == sorted(map(tuple, store.read("credits").drop("seq").collect())) and len(earned) == 2
+    outcomes = {r.seq: r.outcome for r in redemption.redeem_rewards(spark, small, root).collect()}
+    assert outcomes == {2: "ACCEPTED", 4: "OUT_OF_STOCK", 6: "ACCEPTED"}
+    assert {r.user_id: r.balance for r in store.read("users").collect()} == {1: Decimal("5.00"), 2: Decimal("10.00")}
+    assert ids(store.read("history"), "history_id") == [1, 2, 3, 4]
+    assert store.read("rejects_trips").first().reason == "UNKNOWN_MODE"
+    # The same deliveries again change nothing.
+    runs = store.state().number
+    assert accrual.emission_entries(spark, small, root).count() == 2 and redemption.redemption_entries(spark, small, root).count() == 2
+    loads.load_members(spark, small, root)
+    assert store.state().number == runs
+
+    second = save_feeds(
+        spark, tmp_path / "second", members=[member(3, "Caio Três"), member(4, "Dora", email="m1@mail.example.org"), member(2, "Bia Outra")],
+        trips=[trip(11, 10, 1, 1, "9.000"), trip(12, 20, 3, 1, "4.000")], redemption_requests=[request(13, 3, 2)], credit_grants=[grant(1, 3, "2.00"), grant(9, 3, "2.00")])
+    assert ids(loads.load_members(spark, second, root, append=True), "user_id") == [3]
+    assert {r.member_id: r.rule for r in store.read("rejects_members").collect()} == {4: "UNIQUE", 2: "PRIMARY_KEY"}
+    assert {r.seq: r.outcome for r in redemption.redeem_rewards(spark, second, root).collect()} == {13: "ACCEPTED"}
+    assert ids(accrual.trip_credit_entries(spark, second, root), "credit_id") == [3]
+    assert ids(redemption.redemption_entries(spark, second, root), "redemption_id") == [3]
+    assert ids(loads.load_credit_grants(spark, second, root), "credit_id") == [9]
+    assert {r.user_id: r.balance for r in store.read("users").collect()} == {1: Decimal("5.00"), 2: Decimal("10.00"), 3: Decimal("7.00")}
+    # A new delivery of members replaces the stored ones.
+    assert ids(loads.load_members(spark, second, root), "user_id") == [2, 3, 4] == ids(store.read("users"), "user_id")
+
+
+def test_corrections_are_refused_whole(spark, tmp_path):
+    store = LedgerStore(spark, str(tmp_path))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in USERS.fields)
+    people = [(i, "N", f"e{i}@x.y", str(i), "h", None, Decimal(b), None, "S") for i, b in ((1, "10.00"), (2, "99999999.00"))]
+    store.write("load", {"users": spark.createDataFrame(people, columns)}, ["users"])
+    day = lambda n: datetime(2025, 1, n)
+    rows = [(5, 1, Decimal("-20.00"), day(1)), (3, 1, Decimal("15.00"), day(2)), (4, 1, Decimal("-25.00"), day(2)),
+            (1, 2, Decimal("1.00"), day(3)), (2, 2, Decimal("0.99"), day(3))]
+    got = correct_balances(store, spark.createDataFrame(rows, "credit_id long, user_id long, change decimal(10,2), credit_ts timestamp_ntz"), "a")
+    assert {r.credit_id: (r.outcome, float(r.balance_after)) for r in got.collect()} == {
+        5: ("NEGATIVE_BALANCE", 10), 3: ("ACCEPTED", 25), 4: ("ACCEPTED", 0), 1: ("BALANCE_OVERFLOW", 99999999), 2: ("ACCEPTED", 99999999.99)}
+    assert {r.user_id: float(r.balance) for r in store.read("users").collect()} == {1: 0, 2: 99999999.99}
 
 
 def test_invariants_find_damage(spark, small):

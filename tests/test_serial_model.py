@@ -7,6 +7,7 @@ import pytest
 
 import serial_model as M
 from conftest import DATA_DIR
+from greenmiles.operators import settlement
 from greenmiles.plans.ledger import INTERLEAVED, TRIPS_FIRST, Ledger
 
 
@@ -15,8 +16,9 @@ def _feeds(folder):
             ["members", "transport_modes", "reward_catalog", "trips", "redemption_requests"]}
 
 
-@pytest.mark.parametrize("order", [TRIPS_FIRST, INTERLEAVED])
-def test_settlement_equals_serial_model(spark, order):
+@pytest.mark.parametrize("order, block", [(TRIPS_FIRST, 200_000), (INTERLEAVED, 9)])
+def test_settlement_equals_serial_model(spark, order, block, monkeypatch):
+    monkeypatch.setattr(settlement, "BLOCK_EVENTS", block)  # with short blocks many members have several
     folder = DATA_DIR / "sf0.001"
     f = _feeds(folder)
     users = M.load_members(f["members"])
