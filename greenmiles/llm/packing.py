@@ -12,40 +12,27 @@ move once, to meet their position.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenmiles.llm.shared import numbered, staged
+from greenmiles.llm.tokens import RANKS, vocabulary
+
+__all__ = ["RANKS", "SEQUENCE_TOKENS", "pack"]
 
 SEQUENCE_TOKENS = 2048
 #: Id put after each document.
 END_ID = 1
-#: The vocabulary file that a folder of tokenizers is expected to hold.
-RANKS = "byte_bpe_50k.tiktoken"
-#: How the byte-level vocabulary splits text before merging.
-PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DIMENSIONS, BITS = 4, 10
-#: The vocabulary's own mark for the end of a text, which the rank file leaves out.
-END_MARK = {"<|endoftext|>": 50256}
 _VOCABULARY = 1 << 16
 
 
-@lru_cache(maxsize=1)
-def encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; the end mark written out in a text is one token."""
-    with open(ranks, "rb") as lines:
-        known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known, special_tokens=END_MARK)
-
-
 @lru_cache(maxsize=1)
 def _directions() -> np.ndarray:
     return np.random.Generator(np.random.PCG64(11)).standard_normal((_VOCABULARY, DIMENSIONS)).astype(np.float32)
@@ -76,11 +63,11 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def _tokenised(ranks: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, directions = partial(encoding(ranks).encode, allowed_special="all"), _directions()
+        encode, directions = vocabulary(ranks).encode, _directions()
         for batch in batches:
             ids, lengths, places = [], [], []
             for text in batch.column("text").to_pylist():
-                tokens = np.array([*encode(text or ""), END_ID], dtype=np.uint16)
+                tokens = encode(text, END_ID)
                 distinct = np.unique(tokens)
                 places.append(directions[distinct].sum(axis=0) / np.sqrt(len(distinct)))
                 ids.append(tokens.tobytes())
