@@ -2,15 +2,16 @@
 
 Markup is stripped so that each block of text becomes a line.  Menus, footers,
 adverts, forms and the like leave blank lines.  The text lengths are summed over
-a sliding window of lines; where the sum surges from nothing a stretch of text
-begins, and where it dives back to nothing the stretch ends.  An ``article`` or
-``main`` element with at least as much text as the longest stretch outside such
-elements is the article; on other pages all stretches are.
+a sliding window of lines.  The article begins where the sum surges and ends where
+it dives for good; what lies between is kept.  An ``article`` or ``main`` element
+with at least as much text as the longest stretch outside such elements says
+itself where the article is.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import accumulate
 
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW_LINES = 3
+#: Windows with less than this share of the fullest one's text lie before the surge or after the dive.
+SURGE_SHARE = 1 / 8
+#: Elements whose short lines may open or close an article, unlike the items of a menu.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Elements that may stand in a head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements whose text is never part of the article.
 SKIPPED = frozenset("head title nav footer aside button select option textarea dialog menu noscript template "
                     "iframe object svg canvas audio video map".split())
@@ -38,9 +45,10 @@ CUES = frozenset("ad ads advert adverts advertisement advertising banner breadcr
 #: Beside these a cue tells what a page has or lacks, as in has-sidebar or ad-free.
 LAYOUT = frozenset("free has no with without".split())
 
+#: A quote opens a value only after an equals sign.  A tag without an end reaches to the end of the page.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _SPLIT = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 
@@ -58,8 +66,11 @@ def _is_cued(name: str, attributes: str) -> bool:
     return False
 
 
-def _without_cued(lines: list[tuple[str, int]], cued: list[tuple[int, int]], wholes: list[tuple[int, int]],
-                  articles: list[tuple[int, int]]) -> list[tuple[str, int]]:
+Line = tuple[str, int, bool]
+
+
+def _without_cued(lines: list[Line], cued: list[tuple[int, int]], wholes: list[tuple[int, int]],
+                  articles: list[tuple[int, int]]) -> list[Line]:
     """The lines with those of cued elements blanked.
 
     An element stays if it holds an article about as long as the page's main
@@ -67,7 +78,7 @@ def _without_cued(lines: list[tuple[str, int]], cued: list[tuple[int, int]], who
     """
     if not cued:
         return lines
-    before = [0, *accumulate(len(t) for t, _ in lines)]
+    before = [0, *accumulate(len(line[0]) for line in lines)]
 
     def size(part: tuple[int, int]) -> int:
         return max(0, before[part[1]] - before[part[0]])
@@ -77,42 +88,52 @@ def _without_cued(lines: list[tuple[str, int]], cued: list[tuple[int, int]], who
     # A main element may hold the article with longer comments, or the text beside a mere teaser.
     if 8 * size(main) < size(around):
         main = around
-    long = [a for a in [main, *articles] if 2 * size(a) >= size(main)]
-    blank = set()
+    # ends[i]: where the first of the long articles ends that begin at line i or later.
+    ends = [len(lines) + 1] * (len(lines) + 2)
+    for first, last in [main, *articles]:
+        if 2 * size((first, last)) >= size(main):
+            ends[first] = min(ends[first], last)
+    for i in range(len(lines), -1, -1):
+        ends[i] = min(ends[i], ends[i + 1])
+    edges = [0] * (len(lines) + 1)
     for first, last in cued:
         within = first >= main[0] and last <= main[1] and 2 * size((first, last)) > size(main)
-        if not within and not any(first <= a[0] and a[1] <= last for a in long):
-            blank.update(range(first, last))
-    kept = []
-    for i, (text, whole) in enumerate(lines):
-        kept += [("", whole)] * WINDOW_LINES if i in blank else [(text, whole)]
+        if not within and ends[first] > last:
+            edges[first] += 1
+            edges[last] -= 1
+    kept: list[Line] = []
+    for line, blank in zip(lines, accumulate(edges)):
+        kept += [("", *line[1:])] * WINDOW_LINES if blank else [line]
     return kept
 
 
-def text_lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines: text with single blanks, and the number of the article or
-    main element around it (0: none).  Skipped elements leave blank lines; tags
+def text_lines(html: str) -> list[Line]:
+    """The page's lines: text with single blanks, the number of the article or
+    main element around it (0: none), and whether it stands in prose.  Skipped elements leave blank lines; tags
     with no text between them leave none."""
-    lines: list[tuple[str, int]] = []
+    lines: list[Line] = []
     parts: list[str] = []
     opened: list[tuple[str, bool, bool, int, int]] = []  # name, skipped, cued, whole element around it, first line
     cued: list[tuple[int, int]] = []
     elements: list[tuple[int, int]] = []
     articles: list[tuple[int, int]] = []
+    names: Counter[str] = Counter()  # of the open elements
     skipped = whole = wholes = at = 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, whole))
+            block = next((o[0] for o in reversed(opened) if o[0] not in INLINE), "")
+            lines.append((text, whole, block in PROSE))
         parts.clear()
 
     def close() -> str:
         nonlocal skipped, whole
         name, was_skipped, was_cued, outer, first = opened.pop()
+        names[name] -= 1
         skipped -= was_skipped
         if was_skipped and not skipped:
-            lines.extend([("", whole)] * WINDOW_LINES)
+            lines.extend([("", whole, False)] * WINDOW_LINES)
         if name in WHOLE:
             if not skipped:
                 elements.append((first, len(lines)))
@@ -134,15 +155,19 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         if name not in INLINE:
             end_line()
         if m[2]:
-            if any(name == o[0] for o in opened):
+            if names[name]:
                 while close() != name:
                     pass
-        elif name not in VOID and not m[4].endswith("/"):
+            continue
+        if opened and opened[-1][0] == "head" and name not in IN_HEAD:
+            close()
+        if name not in VOID and not m[4].endswith("/"):
             skip = name in SKIPPED or name == "header" and not whole
             cue = not skip and not skipped and _is_cued(name, m[4])
             if skip or cue:
                 end_line()
             opened.append((name, skip, cue, whole, len(lines)))
+            names[name] += 1
             skipped += skip
             if name in WHOLE and not whole:
                 wholes += 1
@@ -155,6 +180,26 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     return _without_cued(lines, cued, elements, articles)
 
 
+def between_surge_and_dive(lines: list[Line]) -> list[Line]:
+    """The lines from the first surge of text to the last dive.
+
+    The short lines at either end that share a window with the article belong to it
+    only if they are prose.
+    """
+    lines = [line for line in lines if line[0]]
+    size = [len(line[0]) for line in lines]
+    sums = [sum(size[i:i + WINDOW_LINES]) for i in range(max(1, len(size) - WINDOW_LINES + 1))]
+    level = max(sums) * SURGE_SHARE
+    full = [i for i, total in enumerate(sums) if total >= level]
+    first, last = full[0], min(len(lines), full[-1] + WINDOW_LINES) - 1
+    belongs = [line[2] or n * WINDOW_LINES >= level for line, n in zip(lines, size)]
+    while first < last and not belongs[first]:
+        first += 1
+    while first < last and not belongs[last]:
+        last -= 1
+    return lines[first:last + 1]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by single blanks.
 
@@ -163,19 +208,19 @@ def main_text(html: str | None) -> str:
     """
     lines = text_lines(html or "")
     inside: dict[int, int] = {}
-    for text, whole in lines:
+    for text, whole, _ in lines:
         inside[whole] = inside.get(whole, 0) + len(text)
     inside.pop(0, None)
     whole = max(inside, key=inside.get, default=0)
     if whole:
-        outside = [0 if w else len(t) for t, w in lines]
+        outside = [0 if w else len(t) for t, w, _ in lines]
         longest = stretch = 0
         for i, length in enumerate(outside):
             stretch = stretch + length if sum(outside[i:i + WINDOW_LINES]) else 0
             longest = max(longest, stretch)
-        if longest > inside[whole]:
-            whole = 0
-    return " ".join(t for t, w in lines if t and (not whole or w == whole))
+        if longest <= inside[whole]:
+            return " ".join(t for t, w, _ in lines if t and w == whole)
+    return " ".join(t for t, _, _ in between_surge_and_dive(lines))
 
 
 @F.pandas_udf(StringType())
