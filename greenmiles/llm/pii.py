@@ -36,7 +36,7 @@ IBAN_LENGTHS = {country: length for length, countries in {
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMERIC = re.compile(r"[0-9+.() -]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:?#]+:[^\s/@?#]+(?=@)")
@@ -113,8 +113,7 @@ def _iban(text: str, start: int) -> Span | None:
 
 
 def _account(text: str, start: int) -> Span | None:
-    """An account number after its cue: an IBAN, or 6 to 24 digits that are no date."""
-    start = _AFTER_CUE.match(text, start).end()
+    """An account number that starts here, after its cue: an IBAN, or 6 to 24 digits that are no date."""
     m = _ACCOUNT.match(text, start)
     if m and 6 <= sum(map(str.isalnum, m[0])) <= 24 and not _DATE.match(text, start):
         return "account", start, m.end()
@@ -130,7 +129,7 @@ def find_personal_data(text: str | None) -> list[Span]:
     if not text:
         return []
     found: list[Span] = []
-    address_end = number_end = 0
+    address_end = number_end = cue_end = 0
     lowered = text.lower() if text.isascii() else "".join(c.lower() if c.isascii() else c for c in text)
     for last, kind in _anchors().iter(lowered):
         span = None
@@ -145,7 +144,9 @@ def find_personal_data(text: str | None) -> list[Span]:
                 number_end = _NUMERIC.match(text, last).end()
                 found.extend(_numbers(text, start, number_end))
         elif kind == "account":
-            span = _account(text, last + 1)
+            if last >= cue_end:  # else the cue before it has led to the same place
+                cue_end = _AFTER_CUE.match(text, last + 1).end()
+                span = _account(text, cue_end)
         else:
             m = _LOGIN.match(text, last + 1)
             span = ("login", m.start(), m.end()) if m else None
