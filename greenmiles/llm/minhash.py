@@ -240,12 +240,25 @@ def _still_open(banded: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _remaining_links(open_rows: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """All links between components that share a bucket, found in blocks of bounded size."""
-    blocks = open_rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    blocks = blocks.filter("n > 2").withColumn("n_blocks", F.ceil(F.col("n") / BLOCK_NODES).cast("int"))
+    # A component with many rows in a bucket has blocks of its own, and small ones share some.  Two
+    # blocks of one component never meet, so each of its rows is sent out once for each block of others.
+    open_rows = open_rows.select("band", "bucket", "node", "root")
+    sizes = open_rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    large = F.col("n") * 4 > BLOCK_NODES
+    shared = sizes.groupBy("bucket").agg(F.sum("n").alias("in_bucket"), F.sum(F.when(~large, F.col("n"))).alias("in_small")).filter("in_bucket > 2")
+    placed = (
+        open_rows.join(sizes.join(shared, "bucket"), ["bucket", "root"])
+        .withColumn("owner", F.when(large, F.col("root")))
+        .withColumn("part", F.when(large, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_NODES))).otherwise(
+            F.pmod(F.xxhash64("root"), F.ceil(F.col("in_small") / BLOCK_NODES))))
+        .select("band", "bucket", "node", "root", F.struct("owner", "part").alias("place"))
+    )
+    blocks = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("place")).alias("places"))
     rows = (
-        open_rows.join(blocks.select("bucket", "n_blocks"), "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        placed.join(blocks, "bucket")
+        .withColumn("block", (F.array_position("places", F.col("place")) - 1).cast("int"))
+        .select("*", F.posexplode("places").alias("other", "met"))
+        .filter("place.owner IS NULL OR met.owner IS NULL OR place.owner <> met.owner")
         .join(signatures, "node").join(texts.withColumnRenamed("key", "node"), "node")
         .select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "block", "node", "root", "signature", "text")

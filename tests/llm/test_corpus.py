@@ -4,11 +4,14 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from greenmiles.llm import embeddings, html, licenses, minhash, mixture, packing, pii, shards, toxicity
@@ -39,7 +42,7 @@ def texts():
                 w[at] = "changed" + str(rng.random())
             found.append(" ".join(w))
     found += [" ".join(words(rng, rng.randint(1, 60))) for _ in range(40)]
-    return [*found, None, None, "", " \t\n", "one", "One", "two words", "É é", "end<|endoftext|> of  <|endoftext|>\n text", " ".join(words(rng, 30_000))]
+    return [*found, None, None, "", " \t\n", "one", "One", "two words", "É é", "end<|endoftext|> of  <|endoftext|>\n text", " " * 600_000, " ".join(words(rng, 30_000))]
 
 
 @pytest.fixture(scope="module")
@@ -284,6 +287,53 @@ def test_main_text_keeps_every_part_of_an_article():
         assert html.main_text(page.format(a, table, b)) == want.replace(". S", ". one two Caption S")
 
 
+def test_main_text_of_careless_pages():
+    text = "<p>First part of the article, which is long enough.</p><p>It's the second part.</p><p>End.</p>"
+    want = "First part of the article, which is long enough. It's the second part. End."
+    assert html.main_text(f"<html><head><title>t</title><meta charset=utf-8><body>{text}") == want
+    assert html.main_text(f"<head><link rel=x><div>{text}</div>") == want
+    assert html.main_text("<p title=it's>One</p><p class='a>b'>it's two</p><p>three</p>") == "One it's two three"
+    menu = "".join(f"<li><a href=/{i}>Item {i}</a></li>" for i in range(9))
+    long = "<p>" + "A sentence of the article that goes on for a while. " * 9 + "</p>"
+    page = f"<body><ul>{menu}</ul><div><h1>Title</h1>{long}<div>{long}</div><p>Done.</p></div><div>Terms</div><div>© Firm</div></body>"
+    assert html.main_text(page) == "Title " + ("A sentence of the article that goes on for a while. " * 18) + "Done."
+
+
+@pytest.mark.parametrize("part", ["<b ", "<p>x", "<div class=ad>x", "<!", "<p title=\"x>y", "</p><article>x", "<title"])
+def test_long_careless_pages_take_seconds(part):
+    start = time.monotonic()
+    html.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
+
+
+@pytest.mark.parametrize("part", ["7", "iban ", "1.", "+1", "a@", "://a:b", "7 "])
+def test_personal_data_in_long_runs_takes_seconds(part):
+    start = time.monotonic()
+    pii.find_personal_data(part * (400_000 // len(part)))
+    assert time.monotonic() - start < 20
+
+
+def test_sources_without_words_are_taken_once(spark):
+    rows = spark.createDataFrame([(1, "", "a"), (2, None, "a"), (3, "two words", "b"), (4, "", "b")], "doc_id long, text string, source string")
+    assert {r.doc_id: r.passes for r in mixture.mix(rows).collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_rows_sent_to_compare_components_grow_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_NODES", 32)
+    sent = {}
+    seen = minhash._link_blocks
+    for size in (400, 800):
+        rows = [(0, 1, i, 0 if i < size else i) for i in range(size + 20)]
+        open_rows = spark.createDataFrame(rows, "band int, bucket long, node long, root long")
+        signed = open_rows.select("node", F.lit(bytes(400)).alias("signature"))
+        texts = open_rows.select(F.col("node").alias("key"), F.lit("a b c d e").alias("text"))
+        count = lambda key, table: pa.table({"a": [table.num_rows], "b": [0]})
+        monkeypatch.setattr(minhash, "_link_blocks", count)
+        sent[size] = minhash._remaining_links(open_rows, signed, texts).agg(F.sum("a")).first()[0]
+        monkeypatch.setattr(minhash, "_link_blocks", seen)
+    assert sent[800] < 2.5 * sent[400] < 2.5 * 1500
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up insults, so that no real ones stand here.
