@@ -4,8 +4,8 @@
   so monthly sketches could be stored and combined later;
 * distance quantiles use Spark's Greenwald-Khanna ``percentile_approx``, which
   returns values that occur in the data;
-* heavy routes use a two-pass heavy-hitter search: route counts are a partial
-  aggregate and only routes at or above the share threshold survive.
+* heavy routes are counted exactly with a partial aggregate, and those at or above
+  the share threshold survive.
 """
 
 from __future__ import annotations
