@@ -109,6 +109,24 @@ def credit_liability_ageing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members of each sign-up month travelled in each month since, to see whether rewards keep them.
+
+    ``months_since`` counts calendar months from the sign-up month, which is 0.  Months
+    in which none of them travelled have no row; trips dated before the sign-up month don't count.
+    """
+    ledger = _travel(spark, folder)
+    members = ledger.users.select("user_id", month_start("registered_ts").alias("cohort"))
+    sizes = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = ledger.stored_trips.select("user_id", month_start("trip_ts").alias("month")).distinct()
+    since = F.months_between("month", "cohort").cast("int")
+    travelled = (
+        months.join(members, on="user_id").filter(F.col("month") >= F.col("cohort"))
+        .groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("travelled"))
+    )
+    return travelled.join(sizes, on="cohort").select("cohort", "months_since", "cohort_size", "travelled")
+
+
 def user_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's stored balance and lifetime credits, highest balance first."""
     ledger = _full(spark, folder)

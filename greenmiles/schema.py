@@ -188,6 +188,9 @@ LEDGER_RULES = {
 
 # Columns of ledger tables that a run may find without any row.
 LEDGER_COLUMNS = {
+    "users": "user_id long, name string, email string, tax_id string, password_hash string, birth_date date, balance decimal(10,2), "
+             "registered_ts timestamp_ntz, active string",
+    "rewards": "reward_id long, name string, description string, cost decimal(10,2), stock int, partner string, active string",
     "trips": "trip_id long, user_id long, mode_id long, origin string, destination string, distance_km decimal(8,2), "
              "trip_ts timestamp_ntz, status string",
     "emissions": "emission_id long, trip_id long, co2_avoided_kg decimal(10,4), computed_ts timestamp_ntz, seq long",

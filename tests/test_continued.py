@@ -43,6 +43,20 @@ def test_restocked_requests_equal_the_model(spark, folder, tmp_path):
     assert stored.read("rejects_stock_deliveries").count() > 0
 
 
+def test_stock_statement_leads_to_the_final_stock(spark, folder, tmp_path):
+    outcomes = continued.reward_restock(spark, str(folder), str(tmp_path)).collect()
+    final = {r.reward_id: r.stock for r in LedgerStore(spark, str(tmp_path)).read("rewards").collect()}
+    months = defaultdict(list)
+    for r in sorted(continued.partner_stock_statement(spark, str(folder)).collect(), key=lambda r: r.month):
+        months[r.reward_id].append(r)
+    assert any(len(rows) > 1 for rows in months.values())
+    for reward_id, rows in months.items():
+        assert all(r.closing_stock == r.opening_stock + r.delivered - r.redeemed for r in rows)
+        assert all(a.closing_stock == b.opening_stock for a, b in zip(rows, rows[1:]))
+        assert rows[-1].closing_stock == final[reward_id]
+        assert sum(r.redeemed for r in rows) == sum(o.reward_id == reward_id and o.outcome == "ACCEPTED" for o in outcomes)
+
+
 def test_rates_by_version_equal_the_model(spark, folder):
     _, modes, (trips, _, _, _) = _replay(folder, rate_changes="rate_changes")
     want = defaultdict(lambda: [0, Decimal(0), Decimal(0)])

@@ -84,3 +84,15 @@ def test_accepted_grants_keep_their_ids(spark, folder):
 def test_estimated_travellers_are_close(spark, folder):
     got = {r.mode_type: r.members_estimate for r in sketches.approx_distinct_travellers(spark, folder).collect()}
     assert got == pytest.approx({"BIKE": 1, "ONIBUS": 2}, rel=0.02)
+
+
+def test_retention_counts_members_by_month_since_they_joined(spark, write_feeds):
+    joined = lambda i, when: member(i, f"Member {i}") | {"registered_ts": when}
+    folder = write_feeds(
+        members=[joined(1, datetime(2024, 1, 31, 23)), joined(2, datetime(2024, 1, 1)), joined(3, datetime(2024, 1, 9)), joined(4, datetime(2024, 2, 1))],
+        transport_modes=[mode(1, "ONIBUS", "0.1000", "2.00")],
+        trips=[trip(i, i, user, 1, "3.000", status, ts) for i, (user, status, ts) in enumerate([
+            (1, "CONFIRMADA", datetime(2024, 2, 1)), (1, "CANCELADA", datetime(2024, 2, 29)), (2, "PENDENTE", datetime(2024, 2, 3)),
+            (2, "CONFIRMADA", datetime(2025, 1, 1)), (1, "CONFIRMADA", datetime(2023, 12, 31)), (4, "CONFIRMADA", datetime(2024, 2, 1))])])
+    jan, feb = date(2024, 1, 1), date(2024, 2, 1)
+    assert sorted(map(tuple, reports.member_retention(spark, folder).collect())) == [(jan, 1, 3, 2), (jan, 12, 3, 1), (feb, 0, 1, 1)]
