@@ -7,16 +7,21 @@ computed again in double precision, so none is lost and none is wrong.
 
 Vectors meet only within a label.  A label's vectors are dealt into blocks and
 each pair of blocks is one task's tile: a large label becomes more tiles, never
-a larger one.  A tile returns counts of links and a spanning forest of them,
-not the links.  Exact copies are one weighted vector throughout.
+a larger one.  Tiles first get codes alone and name the vectors that may have a
+partner there; these alone follow in double precision.  A tile then returns counts
+of links and a spanning forest of them, not the links.  Exact copies are one
+weighted vector throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from greenmiles.llm.components import connected_components
 from greenmiles.llm.shared import staged
@@ -31,15 +36,23 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scale, np.linalg.norm(unit - codes * scale[:, None], axis=1) + 1e-9
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, at_least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of rows with a cosine of ``at_least`` or more."""
-    (a, b) = (v / np.linalg.norm(v, axis=1)[:, None] for v in (left, right))
-    (qa, sa, ea), (qb, sb, eb) = quantised(a), quantised(b)
+Quantised = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def possible_pairs(left: Quantised, right: Quantised, at_least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs whose cosine can be ``at_least`` or more, as far as the codes tell."""
+    (qa, sa, ea), (qb, sb, eb) = left, right
     # Products of int8 codes are whole numbers that float32 holds exactly up to 1,024 dimensions.
-    exact = np.float32 if left.shape[1] <= 1024 else np.float64
+    exact = np.float32 if qa.shape[1] <= 1024 else np.float64
     bound = (qa.astype(exact) @ qb.astype(exact).T) * sa[:, None] * sb[None, :]
     bound += ea[:, None] + (1 + ea[:, None]) * eb[None, :]
-    i, j = np.nonzero(bound >= at_least - 1e-6)
+    return np.nonzero(bound >= at_least - 1e-6)
+
+
+def linked_pairs(left: np.ndarray, right: np.ndarray, at_least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of rows with a cosine of ``at_least`` or more."""
+    a, b = (quantised(v / np.linalg.norm(v, axis=1)[:, None]) for v in (left, right))
+    i, j = possible_pairs(a, b, at_least)
     sure = [np.empty(0, bool)]
     for at in range(0, len(i), 100_000):
         x, y = left[i[at:at + 100_000]], right[j[at:at + 100_000]]
@@ -65,6 +78,23 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def with_codes(nodes: DataFrame) -> DataFrame:
+    """Vectors by their int8 ``code``, its ``scale`` and the bound ``error``, in place of ``vector``."""
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            for length in np.unique(lengths):
+                rows = batch.filter(pa.array(lengths == length))
+                vectors = rows.column("vector").flatten().to_numpy().reshape(-1, length)
+                codes, scale, error = quantised(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+                columns = [rows.column(c) for c in kept] + [pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(scale), pa.array(error)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "code", "scale", "error"])
+
+    kept = [c for c in nodes.columns if c != "vector"]
+    schema = StructType([nodes.schema[c] for c in kept]).add("code", "binary").add("scale", "double").add("error", "double")
+    return nodes.mapInArrow(coded, schema)
+
+
 def similar_vectors(vectors: DataFrame, at_least: float = 0.98) -> DataFrame:
     """Link vectors of the same label whose cosine is ``at_least`` or more.
 
@@ -78,6 +108,19 @@ def similar_vectors(vectors: DataFrame, at_least: float = 0.98) -> DataFrame:
     different lengths.  Repeated rows link with each other.
     """
 
+    def partnered(key: tuple, table: pa.Table) -> pa.Table:
+        """The vectors of a tile that may have a partner in it."""
+        low, high = key[2].as_py(), key[3].as_py()
+        node, block = table.column("node").to_numpy(), table.column("block").to_numpy()
+        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.int8).reshape(len(node), -1)
+        scale, error = table.column("scale").to_numpy(), table.column("error").to_numpy()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        i, j = possible_pairs(*((codes[x], scale[x], error[x]) for x in (left, right)), at_least)
+        i, j = left[i], right[j]
+        some = np.unique(np.concatenate([i[i != j], j[i != j]]))
+        return pa.table({"node": node[some], "low": np.full(len(some), low, np.int32), "high": np.full(len(some), high, np.int32),
+                         "block": block[some]})
+
     def tile(key: tuple, table: pa.Table) -> pa.Table:
         low, high = key[2].as_py(), key[3].as_py()
         node, block = table.column("node").to_numpy(), table.column("block").to_numpy()
@@ -107,15 +150,18 @@ def similar_vectors(vectors: DataFrame, at_least: float = 0.98) -> DataFrame:
     )
     blocks = nodes.groupBy("label", "length").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("n_blocks"))
+    tiles = ["label", "length", "low", "high"]
     dealt = (
-        nodes.join(blocks, ["label", "length"])
+        with_codes(nodes.select("node", "label", "length", "vector")).join(blocks, ["label", "length"])
         .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "n_blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("label", "length", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "node", "weight", "vector")
+                "block", "node", "code", "scale", "error")
     )
+    candidates = staged(dealt.groupBy(*tiles).applyInArrow(partnered, "node long, low int, high int, block int"))
     found = staged(
-        dealt.groupBy("label", "length", "low", "high").applyInArrow(tile, "node long, n_links long, other long"))
+        candidates.join(nodes.select("node", "label", "length", "weight", "vector"), "node")
+        .groupBy(*tiles).applyInArrow(tile, "node long, n_links long, other long"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     grouped = nodes.select("node", "first_id", "weight").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
