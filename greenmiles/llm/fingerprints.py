@@ -2,22 +2,24 @@
 
 A text is reduced to the terms whose document frequency lies within a band:
 very common terms say nothing, very rare ones change with every typing error.
-The sorted distinct terms are hashed once as a whole, and once for each of many
-random subsets of the lexicon.  A local edit changes only the subsets that its
-terms fall in, so the share of equal hashes tells how alike two texts are.
+The sorted distinct terms are hashed once for each of many random subsets of the
+lexicon.  A local edit changes only the subsets that its terms fall in, so the
+share of equal hashes tells how alike two texts are.  Short texts may have hardly
+a term within the band, so subsets of all terms are hashed beside them.
 
 Everything here is DataFrame expressions; there is no Python on the data path.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Share of all documents that a term of the lexicon occurs in.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
-#: With fewer lexicon terms than this, a text is described by all of its terms.
-FEWEST_TERMS = 8
 #: Each tier has SUBSETS disjoint subsets, each with one in so many terms: one
 #: tier suits short texts, another long ones.
 TIERS = (32, 256, 2048)
@@ -46,23 +48,27 @@ def _hash(found: Column) -> Column:
     return F.lower(F.lpad(F.hex(F.xxhash64(found)), 16, "0"))
 
 
-def _fingerprint(found: Column, text_hash: Column) -> Column:
-    """Array of hashes: the whole lexicon first, then the subsets; '' for an empty subset."""
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _fingerprint(text_hash: Column, found: Column) -> Column:
+    """Array of hashes: all terms first, then for each tier the subsets of the lexicon's terms and those of all terms; '' for an empty subset."""
     whole = F.when(F.size(found) > 0, _hash(found)).otherwise(F.lower(F.lpad(F.hex(text_hash), 16, "0")))
-    parts = [F.array(whole)]
-    return F.concat(*parts, *[_subset_hashes(found, tier) for tier in range(len(TIERS))])
+    inside = F.filter(found, lambda t: t.bitwiseAND(F.lit(1)) == 1)
+    return F.concat(F.array(whole), *[_subset_hashes(kind, tier) for tier in range(len(TIERS)) for kind in (inside, found)])
 
 
 def _subset_hashes(found: Column, tier: int) -> Column:
     def subset(term: Column) -> Column:
         return F.pmod(F.shiftright(term, 8 + 12 * tier), F.lit(TIERS[tier]))
 
-    def one(k: Column) -> Column:
-        own = F.filter(picked, lambda t: subset(t) == k)
-        return F.when(F.size(own) > 0, F.substring(_hash(own), 1, 8)).otherwise("")
+    def hashes(picked: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda k: _once(
+            F.filter(picked, lambda t: subset(t) == k), lambda own: F.when(F.size(own) > 0, F.substring(_hash(own), 1, 8)).otherwise("")))
 
-    picked = F.filter(found, lambda t: subset(t) < SUBSETS)
-    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), one)
+    return _once(F.filter(found, lambda t: subset(t) < SUBSETS), hashes)
 
 
 def fingerprints(texts: DataFrame, lexicon_terms: DataFrame, keys: list[str], text_cols: list[str]) -> DataFrame:
@@ -88,21 +94,23 @@ def fingerprints(texts: DataFrame, lexicon_terms: DataFrame, keys: list[str], te
         e for i in range(len(text_cols)) for e in (
             F.collect_set(F.when(F.col("which") == i, F.col("term"))).alias(f"all{i}"),
             F.max(F.when(F.col("which") == i, F.col("own"))).alias(f"own{i}"))])
-    for i in range(len(text_cols)):
-        kept = F.filter(f"all{i}", lambda t: t.bitwiseAND(F.lit(1)) == 1)
-        sets = sets.withColumn(f"terms{i}", F.sort_array(F.when(F.size(kept) >= FEWEST_TERMS, kept).otherwise(F.col(f"all{i}"))))
     return sets.select(*keys, *[
-        _fingerprint(F.col(f"terms{i}"), F.col(f"own{i}")).alias(f"{c}_fingerprint") for i, c in enumerate(text_cols)])
+        _once(F.sort_array(f"all{i}"), partial(_fingerprint, F.col(f"own{i}"))).alias(f"{c}_fingerprint") for i, c in enumerate(text_cols)])
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """How alike two fingerprints are, 0 to 1: 1 if all lexicon terms agree, else the
-    share of equal subsets in the tier where most agree."""
+    """How alike two fingerprints are, 0 to 1: 1 if all terms agree, else the share of
+    equal subsets in the tier where most agree.
+
+    Subsets of the lexicon's terms only meet their own kind, as do subsets of all
+    terms.  So a text with few terms in the lexicon is told by its other terms, and
+    no edit changes how a text is described.
+    """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    tiers = []
-    for i in range(len(TIERS)):
-        pairs = F.zip_with(F.slice(a, 2 + SUBSETS * i, SUBSETS), F.slice(b, 2 + SUBSETS * i, SUBSETS),
+    shares = []
+    for tier in range(len(TIERS)):
+        pairs = F.zip_with(*[F.slice(x, 2 + 2 * SUBSETS * tier, 2 * SUBSETS) for x in (a, b)],
                            lambda x, y: F.when((x == "") & (y == ""), 0).when(x == y, 1).otherwise(2))
         used, same = F.size(F.filter(pairs, lambda p: p > 0)), F.size(F.filter(pairs, lambda p: p == 1))
-        tiers.append(same / F.greatest(used, F.lit(SUBSETS // 2)))
-    return F.when(a[0] == b[0], 1.0).otherwise(F.greatest(*tiers).cast("double"))
+        shares.append(same / F.greatest(used, F.lit(SUBSETS // 2)))
+    return F.when(a[0] == b[0], 1.0).otherwise(F.greatest(*shares).cast("double"))

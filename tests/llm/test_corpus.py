@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from greenmiles.llm import embeddings, html, licenses, minhash, mixture, packing, pii, shards, toxicity
+from greenmiles.llm import embeddings, fingerprints, html, licenses, minhash, mixture, packing, pii, shards, toxicity
 from greenmiles.llm import queries as corpus
 from greenmiles.llm.components import connected_components
 from greenmiles.llm.shared import numbered
@@ -382,6 +382,17 @@ def test_fingerprints_of_edited_texts(spark, docs, tmp_path):
     assert got[0].fingerprint == got[1].fingerprint != got[40].fingerprint and got[0].near_next == 1
 
 
+@pytest.mark.parametrize("telling", [0, 1, 7, 8, 9, 40])
+def test_losing_one_telling_term_changes_little(spark, telling):
+    told, other = [f"told{i}" for i in range(telling)], [f"word{i}" for i in range(60)]
+    texts = spark.createDataFrame([(1, " ".join(told + other), " ".join(told[1:] + other[:-1]), " ".join(f"else{i}" for i in range(60)))],
+                                  "id int, text string, edited string, foreign string")
+    lexicon = spark.createDataFrame([(t,) for t in told], "term string").select(F.xxhash64("term").alias("term"))
+    prints = fingerprints.fingerprints(texts, lexicon, ["id"], ["text", "edited", "foreign"])
+    near, far = prints.select(*[fingerprints.likeness("text_fingerprint", f"{c}_fingerprint") for c in ("edited", "foreign")]).first()
+    assert near > 0.7 and far == 0
+
+
 def test_pipeline_stages_keep_columns(spark, docs, nothing, tmp_path):
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for table in (docs, nothing):
