@@ -6,11 +6,12 @@ import duckdb
 import pytest
 
 from conftest import DATA_DIR
-from greenmiles.plans import integrity, loads
+from greenmiles.plans import accounts, integrity, loads
 from greenmiles.plans.reference import reference_sql
 
 FEEDS = ["members", "transport_modes", "reward_catalog", "trips", "redemption_requests", "credit_grants"]
 JOBS = {
+    "linked_accounts": accounts.linked_accounts,
     "typed_scan": loads.typed_scan,
     "conform_values": loads.conform_values,
     "load_transport_modes": loads.load_transport_modes,
