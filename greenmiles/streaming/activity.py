@@ -1,6 +1,7 @@
 """Keep the ledger current from one stream of trips and reward requests.
 
-Trips and requests arrive as one *activity* stream ordered by ``seq``.  Each
+Trips and requests arrive as one *activity* stream ordered by ``seq``, if wanted with
+the rate changes and stock deliveries that come between them.  Each
 micro-batch is a ledger run like any other: ``foreachBatch`` settles it with the
 same engine as the batch job, on top of the members, rewards, trips and ids that
 the runs before stored, checks it, and commits it under the number of the
@@ -15,11 +16,13 @@ never dropped.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from greenmiles import schema as S
 from greenmiles.operators.ordering import new_folder
@@ -29,32 +32,24 @@ from greenmiles.plans.loads import add_catalogue
 from greenmiles.sources.feeds import Feeds, read_feeds, scan_feed
 from greenmiles.sources.store import LedgerStore
 
-TRIP_KIND, REQUEST_KIND = "trip", "request"
+#: What the catalogues loaded before the stream are recorded as.
+OPENING = "opening"
+#: Feeds that a stream may carry, in the order of their columns.
+TRIPS = ("trips",)
+TRIPS_AND_REQUESTS = (*TRIPS, "redemption_requests")
+ALL_ACTIVITY = (*TRIPS_AND_REQUESTS, "rate_changes", "stock_deliveries")
+_SCHEMAS = {feed: (S.RAW_FEEDS | S.UPDATE_FEEDS)[feed] for feed in ALL_ACTIVITY}
 
-# One activity row: a trip message or a reward request, with a shared seq.
-ACTIVITY = StructType(
-    [StructField("kind", StringType(), False)]
-    + [f for f in S.RAW_FEEDS["trips"].fields]
-    + [StructField("request_ts", S.RAW_FEEDS["redemption_requests"]["request_ts"].dataType, True),
-       StructField("reward_id", LongType(), True)]
-)
+# One activity row: a row of the feed that ``kind`` names, all with a shared seq.
+ACTIVITY = StructType([StructField("kind", StringType(), False), *{f.name: f for schema in _SCHEMAS.values() for f in schema}.values()])
+#: A landing file holds about so many rows, and a micro-batch as many files as it needs.
+ROWS_PER_FILE = 2_000_000
 
 
-def activity_rows(trips: DataFrame, requests: DataFrame | None) -> DataFrame:
-    """Trips and requests as one frame of activity rows."""
-    t = trips.select(
-        F.lit(TRIP_KIND).alias("kind"), *trips.columns,
-        F.lit(None).cast("timestamp_ntz").alias("request_ts"), F.lit(None).cast("long").alias("reward_id"),
-    )
-    if requests is None:
-        return t
-    r = requests.select(
-        F.lit(REQUEST_KIND).alias("kind"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("user_id", "seq") else F.col(f.name)
-          for f in S.RAW_FEEDS["trips"].fields],
-        "request_ts", "reward_id",
-    )
-    return t.unionByName(r)
+def activity_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several feeds as one frame of activity rows."""
+    rows = [df.select(F.lit(feed).alias("kind"), "*") for feed, df in feeds.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
 
 
 def stage_activity(activity: DataFrame, staging: str, files: int) -> list[str]:
@@ -90,37 +85,43 @@ class StreamState:
 class ActivityProcessor:
     """Runs the ledger over micro-batches of activity."""
 
-    def __init__(self, store: LedgerStore, feeds: Feeds, with_requests: bool):
+    def __init__(self, store: LedgerStore, feeds: Feeds, streamed: Sequence[str]):
         self.store = store
         self.feeds = feeds
-        self.with_requests = with_requests
+        self.streamed = streamed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state = self.store.state()
         if state.run_of("stream", position=batch_id):
             return
 
-        def of(kind: str, feed: str) -> DataFrame:
-            return batch.filter(F.col("kind") == kind).select(*[f.name for f in S.RAW_FEEDS[feed].fields])
-
-        arrived = replace(self.feeds, trips=of(TRIP_KIND, "trips"), redemption_requests=of(REQUEST_KIND, "redemption_requests"))
-        ledger = Ledger(self.store.spark, arrived, INTERLEAVED if self.with_requests else TRIPS_ONLY, opening=state)
-        effects = {*accrual.EFFECTS, *(redemption.EFFECTS if self.with_requests else [])}
+        def of(feed: str) -> DataFrame:
+            return batch.filter(F.col("kind") == feed).select(*_SCHEMAS[feed].names)
+
+        arrived = replace(self.feeds, trips=of("trips"), redemption_requests=of("redemption_requests"))
+        updates = {name: of(feed) for name, feed in (("rate_changes", "rate_changes"), ("deliveries", "stock_deliveries")) if feed in self.streamed}
+        with_requests = "redemption_requests" in self.streamed
+        ledger = Ledger(self.store.spark, arrived, INTERLEAVED if with_requests else TRIPS_ONLY, opening=state, **updates)
+        effects = {*accrual.EFFECTS, *(redemption.EFFECTS if with_requests else [])}
+        if "rate_changes" in self.streamed:
+            effects |= {"modes", "rejects_rate_changes"}
+        if "stock_deliveries" in self.streamed:
+            effects |= {"rejects_stock_deliveries"}
         ledger.publish(self.store, "stream", [*effects, *ledger.unheld()], position=batch_id)
 
 
 def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamState,
-                        with_requests: bool = True, files: int = 1) -> LedgerStore:
+                        streamed: Sequence[str] = TRIPS_AND_REQUESTS, files: int = 1) -> LedgerStore:
     """Consume everything in the landing folder, ``files`` at a time, and stop (``availableNow``);
     progress is kept in the stream checkpoint, so a second call resumes."""
     store = LedgerStore(spark, state.tables)
     for feed in ("members", "transport_modes", "reward_catalog"):
-        add_catalogue(store, feed, scan_feed(spark, feeds_folder, feed), "opening", append=False)
+        add_catalogue(store, feed, scan_feed(spark, feeds_folder, feed), OPENING, append=False)
     source = (
         spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", files).parquet(state.landing)
     )
     query = (
-        source.writeStream.foreachBatch(ActivityProcessor(store, read_feeds(spark, feeds_folder), with_requests))
+        source.writeStream.foreachBatch(ActivityProcessor(store, read_feeds(spark, feeds_folder), streamed))
         .option("checkpointLocation", state.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -129,24 +130,24 @@ def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamSta
     return store
 
 
-def stream_ledger(spark: SparkSession, folder: str, with_requests: bool = True, files: int = 4,
+def stream_ledger(spark: SparkSession, folder: str, streamed: Sequence[str] = TRIPS_AND_REQUESTS, batches: int = 4,
                   restart_after: int | None = 2) -> LedgerStore:
-    """Deliver the feeds' activity as ``files`` landing files and stream it.
+    """Deliver the activity of the feeds in ``streamed`` as landing files and stream it in ``batches`` micro-batches.
 
-    With ``restart_after``, only that many files are delivered before the
-    first run; the stream stops, the rest is delivered, and the stream is
+    With ``restart_after``, only the files of that many micro-batches are delivered
+    before the first run; the stream stops, the rest is delivered, and the stream is
     started again from its checkpoint.
     """
-    feeds = read_feeds(spark, folder)
-    activity = activity_rows(feeds.trips, feeds.redemption_requests if with_requests else None)
+    activity = activity_rows({feed: scan_feed(spark, folder, feed) for feed in streamed})
     state = StreamState(new_folder(spark, "stream"))
-    parts = stage_activity(activity, f"{state.root}/staging", files)
-    first = len(parts) if restart_after is None else restart_after
+    files = max(1, -(-activity.count() // (batches * ROWS_PER_FILE)))
+    parts = stage_activity(activity, f"{state.root}/staging", batches * files)
+    first = len(parts) if restart_after is None else restart_after * files
     _deliver(spark, state.landing, parts, range(min(first, len(parts))))
-    store = run_activity_stream(spark, folder, state, with_requests)
+    store = run_activity_stream(spark, folder, state, streamed, files)
     if first < len(parts):
         _deliver(spark, state.landing, parts, range(first, len(parts)))
-        store = run_activity_stream(spark, folder, state, with_requests)
+        store = run_activity_stream(spark, folder, state, streamed, files)
     return store
 
 

@@ -1,6 +1,10 @@
 """The activity stream ends in the same state as the batch run, across a restart."""
 
-from conftest import member, mode, request, reward, trip
+import pandas as pd
+import pytest
+import serial_model as M
+from conftest import DATA_DIR, member, mode, request, reward, trip
+
 from greenmiles.plans import accrual, redemption, reports
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 from greenmiles.streaming import queries as streams
@@ -42,3 +46,26 @@ def test_stream_without_activity_keeps_opening_balances(spark, write_feeds):
     rows = streams.stream_activity(spark, folder).collect()
     assert [(r.user_id, float(r.balance), r.trips_stored) for r in rows] == [(1, 7.0, 0)]
     assert streams.stream_monthly_co2_by_mode(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_numbered_log_equals_the_model(spark, name):
+    folder = DATA_DIR / name
+    if not folder.exists():
+        pytest.skip(f"{folder} is absent")
+    raw = {feed: pd.read_parquet(folder / f"{feed}.parquet") for feed in (
+        "members", "transport_modes", "reward_catalog", "trips", "redemption_requests", "rate_changes", "stock_deliveries")}
+    users = M.load_members(raw["members"])
+    balance = {i: u["balance"] for i, u in users.items()}
+    trips, asked, _, _ = M.run(raw["trips"], raw["redemption_requests"], users, M.load_modes(raw["transport_modes"]), M.load_rewards(
+        raw["reward_catalog"]), rate_changes=raw["rate_changes"], deliveries=raw["stock_deliveries"])
+    asker = {r.seq: r.user_id for r in raw["redemption_requests"].itertuples()}
+    entries = [(seq, row["user_id"], "VIAGEM", earned) for seq, (verdict, _, row, _, earned, _) in trips.items() if verdict == "STORED" and earned is not None]
+    entries += [(seq, int(asker[seq]), "RESGATE", -cost) for seq, (outcome, _, _, cost) in asked.items() if outcome == "ACCEPTED"]
+    want, last = [], {"VIAGEM": 0, "RESGATE": 0}
+    for n, (seq, user, action, amount) in enumerate(sorted(entries), 1):
+        last[action] += 1
+        balance[user] += amount
+        want.append((seq, user, action, n, last[action], amount, balance[user]))
+    assert {action for _, _, action, *_ in want} == set(last)
+    assert sorted(map(tuple, streams.stream_full_ledger(spark, str(folder)).collect())) == want
