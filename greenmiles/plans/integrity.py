@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from greenmiles import schema as S
 from greenmiles.functions import byte_length
+from greenmiles.operators.ordering import marked
 from greenmiles.sources.feeds import Feeds, read_feeds
 
 KEYED = ["members", "transport_modes", "reward_catalog", "trips", "credit_grants"]
@@ -70,11 +71,13 @@ def row_findings(feeds: Feeds, *rules: str) -> DataFrame:
 
 
 def primary_key_findings(feeds: Feeds) -> DataFrame:
+    """Ids with several rows.  Only the rows of such ids are compared whole."""
     parts = []
     for table in KEYED:
         key = S.FEED_KEYS[table]
         df = feeds.get(table).filter(F.col(key).isNotNull())
-        versions = df.groupBy(df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        several = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select(key)
+        versions = df.join(marked(several), on=key, how="left_semi").groupBy(df.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             versions.groupBy(F.lit(table).alias("table_name"), F.col(key).alias("row_key"))
             .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("version_count"))
@@ -104,10 +107,11 @@ def orphan_findings(feeds: Feeds) -> DataFrame:
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         ckey = S.FEED_KEYS[child]
-        parents = feeds.get(parent).select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull()).distinct()
+        parents = feeds.get(parent).select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
         refs = feeds.get(child).filter(F.col(col).isNotNull()).select(ckey, col)
+        missing = marked(refs.select(col).distinct().join(parents, on=col, how="left_anti"))
         parts.append(
-            refs.join(parents, on=col, how="left_anti").select(
+            refs.join(missing, on=col, how="left_semi").select(
                 F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
                 F.col(ckey).alias("row_key"), F.col(col).alias("missing_value"),
             )

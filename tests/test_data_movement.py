@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from greenmiles.operators.accrual import classify_trips
 from greenmiles.operators.ordering import running_totals
+from greenmiles.plans.integrity import orphan_findings, primary_key_findings
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
+from greenmiles.sources.feeds import read_feeds
 
 
 def plan_of(df) -> str:
@@ -44,3 +46,12 @@ def test_counts_over_all_rows_need_no_window_over_them(spark):
     counted = running_totals(rows, [], ["seq"], {"nth": F.lit(1).cast("long"), "even": (F.col("seq") % 2 == 0).cast("long")}, ranges=5)
     assert "Window" not in plan_of(counted)
     assert all(r.nth == r.seq + 1 and r.even == r.seq // 2 + 1 for r in counted.collect())
+
+
+def test_integrity_checks_compare_only_repeated_ids_whole(spark, write_feeds):
+    feeds = read_feeds(spark, feeds_with_copies(write_feeds))
+    found = primary_key_findings(feeds)
+    assert [(r.table_name, r.row_key, r.row_count, r.version_count) for r in found.collect()] == [("trips", 11, 3, 2)]
+    assert plan_of(found).count("strategy=broadcast") == 5
+    assert {(r.child_table, r.child_column, r.row_key, r.missing_value) for r in orphan_findings(feeds).collect()} == {
+        ("trips", "user_id", 12, 9), ("credit_grants", "trip_id", 2, 99)}
