@@ -57,7 +57,7 @@ def stage_activity(activity: DataFrame, staging: str, files: int) -> list[str]:
 
     All rows of a ``seq`` are in one file.  Returns the files' paths in seq order.
     """
-    activity.repartitionByRange(files, "seq").write.parquet(staging)
+    activity.repartitionByRange(files, "seq").write.option("compression", "zstd").parquet(staging)
     where = activity.sparkSession._jvm.org.apache.hadoop.fs.Path(staging)
     listed = where.getFileSystem(activity.sparkSession.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
     return sorted(str(f.getPath()) for f in listed if f.getPath().getName().startswith("part-"))

@@ -33,6 +33,11 @@ def test_only_rows_of_repeated_ids_are_grouped_whole(spark, write_feeds):
         (1, "STORED"), (2, "STORED"), (3, "DUPLICATE_ID"), (4, "UNKNOWN_USER")}
 
 
+def test_verdicts_are_read_beside_the_classified_rows(spark, write_feeds):
+    ledger = Ledger.from_folder(spark, feeds_with_copies(write_feeds), TRIPS_ONLY)
+    assert set(ledger.classified.inputFiles()) <= set(ledger.trip_verdicts.inputFiles())
+
+
 def test_trips_of_earlier_runs_are_refused(spark, write_feeds):
     ledger = Ledger.from_folder(spark, feeds_with_copies(write_feeds), TRIPS_ONLY)
     stored = spark.createDataFrame([(10,), (12,), (77,)], "trip_id long")
