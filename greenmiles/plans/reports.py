@@ -130,11 +130,11 @@ def member_retention(spark: SparkSession, folder: str) -> DataFrame:
 def user_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's stored balance and lifetime credits, highest balance first."""
     ledger = _full(spark, folder)
-    users = ledger.final_users().select("user_id", "name", "email", "balance")
-    earned = ledger.credits_earned().groupBy("user_id").agg(F.sum("amount").alias("total_earned"))
+    granted = ledger.grants.groupBy("user_id").agg(F.sum("amount").alias("granted"))
+    earned = F.col("credits_added") + F.coalesce("granted", F.lit(0))
     return (
-        users.join(earned, on="user_id", how="left")
-        .select("user_id", "name", "email", "balance", _zero("total_earned", "decimal(20,2)"))
+        ledger.final_users().join(granted, on="user_id", how="left")
+        .select("user_id", "name", "email", "balance", earned.cast("decimal(20,2)").alias("total_earned"))
         .orderBy(F.desc("balance"), "user_id")
     )
 

@@ -6,7 +6,9 @@ from conftest import grant, member, mode, trip
 from pyspark.sql import functions as F
 
 from greenmiles.operators.accrual import classify_trips
+from greenmiles.operators.loading import distinct_rows
 from greenmiles.operators.ordering import running_totals
+from greenmiles.operators.settlement import INTERLEAVED, _gains
 from greenmiles.plans.integrity import orphan_findings, primary_key_findings
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 from greenmiles.sources.feeds import read_feeds
@@ -38,6 +40,27 @@ def test_verdicts_are_read_beside_the_classified_rows(spark, write_feeds):
     assert set(ledger.classified.inputFiles()) <= set(ledger.trip_verdicts.inputFiles())
 
 
+def test_trips_are_not_stored_a_second_time(spark, write_feeds):
+    ledger = Ledger.from_folder(spark, feeds_with_copies(write_feeds), TRIPS_ONLY)
+    assert set(ledger.feeds.trips.inputFiles()) <= set(ledger.stored_trips.inputFiles())
+
+
+def test_only_members_delivered_twice_are_grouped_whole(spark):
+    # Made-up rows: one sent once, one sent twice, one in two versions, and two equal ones without an id.
+    raw = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e")], "member_id long, name string")
+    rows = distinct_rows(raw, "member_id")
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(
+        [(1, "a", 1, 1), (2, "b", 2, 1), (3, "c", 1, 2), (3, "d", 1, 2), (None, "e", 2, None)], key=repr)
+    assert "strategy=broadcast" in plan_of(rows)
+
+
+def test_gains_of_busy_members_equal_those_of_others(spark):
+    trips = spark.createDataFrame([(u, seq, seq) for u in (1, 2) for seq in (1, 3, 4, 8, 9)], "user_id long, seq long, amount long")
+    requests = spark.createDataFrame([(u, seq) for u in (1, 2) for seq in (2, 5, 6)], "user_id long, seq long")
+    gains = _gains(trips, requests, INTERLEAVED, spark.createDataFrame([(2,)], "user_id long"))
+    assert sorted(map(tuple, gains.collect())) == [(u, *gain) for u in (1, 2) for gain in ((2, 1), (5, 7), (6, 0))]
+
+
 def test_trips_of_earlier_runs_are_refused(spark, write_feeds):
     ledger = Ledger.from_folder(spark, feeds_with_copies(write_feeds), TRIPS_ONLY)
     stored = spark.createDataFrame([(10,), (12,), (77,)], "trip_id long")
