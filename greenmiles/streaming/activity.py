@@ -17,6 +17,7 @@ never dropped.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -26,6 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from greenmiles import schema as S
 from greenmiles.operators.ordering import new_folder
+from greenmiles.operators.settlement import UNLIMITED
 from greenmiles.plans import accrual, redemption
 from greenmiles.plans.ledger import INTERLEAVED, TRIPS_ONLY, Ledger
 from greenmiles.plans.loads import add_catalogue
@@ -42,8 +44,6 @@ _SCHEMAS = {feed: (S.RAW_FEEDS | S.UPDATE_FEEDS)[feed] for feed in ALL_ACTIVITY}
 
 # One activity row: a row of the feed that ``kind`` names, all with a shared seq.
 ACTIVITY = StructType([StructField("kind", StringType(), False), *{f.name: f for schema in _SCHEMAS.values() for f in schema}.values()])
-#: A landing file holds about so many rows, and a micro-batch as many files as it needs.
-ROWS_PER_FILE = 2_000_000
 
 
 def activity_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,15 +52,23 @@ def activity_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
 
 
-def stage_activity(activity: DataFrame, staging: str, files: int) -> list[str]:
-    """Write activity as about ``files`` Parquet files, one for each range of ``seq``.
+def stage_activity(activity: DataFrame, staging: str, parts: int) -> list[str]:
+    """Write activity to about ``parts`` folders of Parquet files, one for each range of ``seq``, and return these in order.
 
-    All rows of a ``seq`` are in one file.  Returns the files' paths in seq order.
+    All rows of a ``seq`` are in one folder.  Each folder takes its rows from a scan
+    of its own, so no row is shuffled.
     """
-    activity.repartitionByRange(files, "seq").write.option("compression", "zstd").parquet(staging)
-    where = activity.sparkSession._jvm.org.apache.hadoop.fs.Path(staging)
-    listed = where.getFileSystem(activity.sparkSession.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
-    return sorted(str(f.getPath()) for f in listed if f.getPath().getName().startswith("part-"))
+    cuts = activity.agg(F.percentile_approx("seq", [n / parts for n in range(1, parts)], 1000)).first()[0] or []
+    ends = [*sorted(set(cuts)), UNLIMITED]
+    seq, folders = F.col("seq"), [f"{staging}/{n:06d}" for n in range(len(ends))]
+
+    def write(n: int) -> None:
+        inside = (seq > ends[n - 1]) & (seq <= ends[n]) if n else seq.isNull() | (seq <= ends[0])
+        activity.filter(inside).write.option("compression", "zstd").parquet(folders[n])
+
+    with ThreadPoolExecutor(4) as writers:
+        list(writers.map(write, range(len(ends))))
+    return folders
 
 
 @dataclass
@@ -111,15 +119,13 @@ class ActivityProcessor:
 
 
 def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamState,
-                        streamed: Sequence[str] = TRIPS_AND_REQUESTS, files: int = 1) -> LedgerStore:
-    """Consume everything in the landing folder, ``files`` at a time, and stop (``availableNow``);
-    progress is kept in the stream checkpoint, so a second call resumes."""
+                        streamed: Sequence[str] = TRIPS_AND_REQUESTS) -> LedgerStore:
+    """Consume what has come to the landing folder since the last call, and stop (``availableNow``);
+    progress is kept in the stream checkpoint, so a further call resumes."""
     store = LedgerStore(spark, state.tables)
     for feed in ("members", "transport_modes", "reward_catalog"):
         add_catalogue(store, feed, scan_feed(spark, feeds_folder, feed), OPENING, append=False)
-    source = (
-        spark.readStream.schema(ACTIVITY).option("maxFilesPerTrigger", files).parquet(state.landing)
-    )
+    source = spark.readStream.schema(ACTIVITY).parquet(state.landing)
     query = (
         source.writeStream.foreachBatch(ActivityProcessor(store, read_feeds(spark, feeds_folder), streamed))
         .option("checkpointLocation", state.checkpoint)
@@ -130,38 +136,26 @@ def run_activity_stream(spark: SparkSession, feeds_folder: str, state: StreamSta
     return store
 
 
-def stream_ledger(spark: SparkSession, folder: str, streamed: Sequence[str] = TRIPS_AND_REQUESTS, batches: int = 4,
-                  restart_after: int | None = 2) -> LedgerStore:
-    """Deliver the activity of the feeds in ``streamed`` as landing files and stream it in ``batches`` micro-batches.
+def stream_ledger(spark: SparkSession, folder: str, streamed: Sequence[str] = TRIPS_AND_REQUESTS, deliveries: int = 4) -> LedgerStore:
+    """Deliver the activity of the feeds in ``streamed`` in about so many ``deliveries``, in ``seq`` order, and stream it.
 
-    With ``restart_after``, only the files of that many micro-batches are delivered
-    before the first run; the stream stops, the rest is delivered, and the stream is
-    started again from its checkpoint.
+    The stream stops after each delivery and is started again from its checkpoint for
+    the next one, which it takes as one micro-batch.
     """
     activity = activity_rows({feed: scan_feed(spark, folder, feed) for feed in streamed})
     state = StreamState(new_folder(spark, "stream"))
-    files = max(1, -(-activity.count() // (batches * ROWS_PER_FILE)))
-    parts = stage_activity(activity, f"{state.root}/staging", batches * files)
-    first = len(parts) if restart_after is None else restart_after * files
-    _deliver(spark, state.landing, parts, range(min(first, len(parts))))
-    store = run_activity_stream(spark, folder, state, streamed, files)
-    if first < len(parts):
-        _deliver(spark, state.landing, parts, range(first, len(parts)))
-        store = run_activity_stream(spark, folder, state, streamed, files)
+    for staged in stage_activity(activity, f"{state.root}/staging", deliveries):
+        _deliver(spark, staged, state.landing)
+        store = run_activity_stream(spark, folder, state, streamed)
     return store
 
 
-def _deliver(spark: SparkSession, landing: str, parts: list[str], which: range) -> None:
-    """Move staged files into the landing folder.
-
-    A file stream takes files by their modification time, so each file gets a
-    time of its own that follows the order of ``seq``.
-    """
+def _deliver(spark: SparkSession, staged: str, landing: str) -> None:
+    """Move the files of a staged folder into the landing folder."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(landing)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(folder)
-    for i in which:
-        part = hadoop.Path(parts[i])
-        fs.setTimes(part, 1_000_000_000_000 + i * 1000, -1)
-        fs.rename(part, hadoop.Path(f"{landing}/{i:06d}.parquet"))
+    source = hadoop.Path(staged)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop.Path(landing))
+    for file in fs.listStatus(source):
+        if file.getPath().getName().startswith("part-"):
+            fs.rename(file.getPath(), hadoop.Path(f"{landing}/{source.getName()}-{file.getPath().getName()}"))

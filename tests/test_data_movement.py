@@ -12,6 +12,7 @@ from greenmiles.operators.settlement import INTERLEAVED, _gains
 from greenmiles.plans.integrity import orphan_findings, primary_key_findings
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
 from greenmiles.sources.feeds import read_feeds
+from greenmiles.streaming.activity import stage_activity
 
 
 def plan_of(df) -> str:
@@ -61,6 +62,14 @@ def test_gains_of_busy_members_equal_those_of_others(spark):
     assert sorted(map(tuple, gains.collect())) == [(u, *gain) for u in (1, 2) for gain in ((2, 1), (5, 7), (6, 0))]
 
 
+def test_streamed_activity_is_staged_in_order_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(1000).select((F.col("id") * 7 % 500).alias("seq"))
+    folders = stage_activity(rows, str(tmp_path / "staged"), 4)
+    spans = [tuple(spark.read.parquet(f).agg(F.min("seq"), F.max("seq"), F.count("seq")).first()) for f in folders]
+    assert len(spans) == 4 and sum(n for *_, n in spans) == 1000
+    assert all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+
+
 def test_trips_of_earlier_runs_are_refused(spark, write_feeds):
     ledger = Ledger.from_folder(spark, feeds_with_copies(write_feeds), TRIPS_ONLY)
     stored = spark.createDataFrame([(10,), (12,), (77,)], "trip_id long")
