@@ -14,7 +14,7 @@ from greenmiles.streaming.activity import ALL_ACTIVITY, OPENING, TRIPS, stream_l
 
 
 def stream_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream trips and requests through the ledger (stopping and resuming once)
+    """Stream trips and requests through the ledger (stopping and resuming after each delivery)
     and publish each member's final balance, lifetime credits, spend and trips."""
     state = stream_ledger(spark, folder).state()
     # Hand-entered credits are no activity; they count towards lifetime credits.
