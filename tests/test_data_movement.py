@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from conftest import grant, member, mode, trip
+from conftest import grant, member, mode, request, reward, trip
 from pyspark.sql import functions as F
 
+from greenmiles.operators import ordering
 from greenmiles.operators.accrual import classify_trips
 from greenmiles.operators.loading import distinct_rows
-from greenmiles.operators.ordering import running_totals
 from greenmiles.operators.settlement import INTERLEAVED, _gains
 from greenmiles.plans.integrity import orphan_findings, primary_key_findings
 from greenmiles.plans.ledger import TRIPS_ONLY, Ledger
@@ -80,7 +80,7 @@ def test_trips_of_earlier_runs_are_refused(spark, write_feeds):
 
 def test_counts_over_all_rows_need_no_window_over_them(spark):
     rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("seq"))
-    counted = running_totals(rows, [], ["seq"], {"nth": F.lit(1).cast("long"), "even": (F.col("seq") % 2 == 0).cast("long")}, ranges=5)
+    counted = ordering.running_totals(rows, [], ["seq"], {"nth": F.lit(1).cast("long"), "even": (F.col("seq") % 2 == 0).cast("long")}, ranges=5)
     assert "Window" not in plan_of(counted)
     assert all(r.nth == r.seq + 1 and r.even == r.seq // 2 + 1 for r in counted.collect())
 
@@ -92,3 +92,25 @@ def test_integrity_checks_compare_only_repeated_ids_whole(spark, write_feeds):
     assert plan_of(found).count("strategy=broadcast") == 5
     assert {(r.child_table, r.child_column, r.row_key, r.missing_value) for r in orphan_findings(feeds).collect()} == {
         ("trips", "user_id", 12, 9), ("credit_grants", "trip_id", 2, 99)}
+
+
+def test_what_is_added_up_is_not_shuffled(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    rows = spark.range(10).select(F.col("id").alias("seq"), (F.col("id") % 2).alias("user_id"))
+    for keys in ([], ["user_id"]):
+        plans.clear()
+        ordering.running_totals(rows, keys, ["seq"], {"total": F.col("seq") + 1}, ranges=2)
+        above, shuffled = plans[0].split("RepartitionByExpression", 1)
+        assert "_total" in above and "_total" not in shuffled
+
+
+def test_members_stay_where_they_are_when_balances_change(spark, write_feeds):
+    folder = write_feeds(
+        members=[member(1, "Ana"), member(2, "Rui", balance="50.00"), member(3, "Eva", balance="1.00")],
+        transport_modes=[mode(1, "ONIBUS", "0.1", "2.00")], reward_catalog=[reward(1, "20", 5)],
+        trips=[trip(1, 10, 1, 1, "5"), trip(2, 11, 2, 1, "1")], redemption_requests=[request(3, 1, 1), request(4, 2, 1), request(5, 2, 1)])
+    final = Ledger.from_folder(spark, folder).final_users()
+    assert "strategy=broadcast" in plan_of(final)
+    assert {(r.user_id, str(r.balance), str(r.credits_added), str(r.debited), r.accepted_requests) for r in final.collect()} == {
+        (1, "10.00", "10.00", "0.00", 0), (2, "12.00", "2.00", "40.00", 2), (3, "1.00", "0.00", "0.00", 0)}
