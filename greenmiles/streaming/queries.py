@@ -33,7 +33,8 @@ def stream_trip_accrual(spark: SparkSession, folder: str) -> DataFrame:
 def stream_co2_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The per-member CO2 ranking as the trip stream leaves it."""
     state = stream_ledger(spark, folder, TRIPS).state()
-    per = with_effects(state.read).groupBy("user_id").agg(F.sum("co2_avoided_kg").alias("_co2"), F.count(F.lit(1)).alias("trip_count"))
+    trips = state.read("trips").select("trip_id", "user_id").join(state.read("emissions").select("trip_id", "co2_avoided_kg"), on="trip_id", how="left")
+    per = trips.groupBy("user_id").agg(F.sum("co2_avoided_kg").alias("_co2"), F.count(F.lit(1)).alias("trip_count"))
     return (
         state.read("users").select("user_id", "name").join(per, on="user_id", how="left")
         .select("user_id", "name",

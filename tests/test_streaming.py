@@ -69,3 +69,9 @@ def test_numbered_log_equals_the_model(spark, name):
         want.append((seq, user, action, n, last[action], amount, balance[user]))
     assert {action for _, _, action, *_ in want} == set(last)
     assert sorted(map(tuple, streams.stream_full_ledger(spark, str(folder)).collect())) == want
+
+
+def test_co2_ranking_reads_no_credits(spark, write_feeds):
+    ranking = streams.stream_co2_ranking(spark, _feeds(write_feeds))
+    tables = {file.split("/")[-3] for file in ranking.inputFiles()}
+    assert {"users", "trips", "emissions"} <= tables and "credits" not in tables
